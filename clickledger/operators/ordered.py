@@ -92,15 +92,14 @@ def scan(
     key = F.struct(*keys) if keys else F.lit(0)
     position = F.struct(key.alias("key"), F.struct(*order).alias("order"))
     values = {name: F.col(f"_value_{name}") for name in measures}
-    placed = _with_chunk(rows.withColumn("_position", position)).withColumns(
-        {"_chunk": F.col("_place.chunk")}
-        | {f"_value_{name}": _column(measure.value) for name, measure in measures.items()}
+    placed = _with_chunk(rows, position).withColumns(
+        {f"_value_{name}": _column(measure.value) for name, measure in measures.items()}
     )
 
     across_chunks = Window.partitionBy("_carry_key").orderBy("_carry_chunk")
     carried = (
-        placed.where("_place.is_cut")
-        .groupBy(F.col("_chunk").alias("_carry_chunk"), F.col("_place.key").alias("_carry_key"))
+        placed.where("_is_cut")
+        .groupBy(F.col("_chunk").alias("_carry_chunk"), F.col("_position.key").alias("_carry_key"))
         .agg(*(m.summarize(values[name]).alias(f"_value_{name}") for name, m in measures.items()))
         .select(
             "_carry_chunk",
@@ -134,45 +133,48 @@ def scan(
     )
 
 
-def _with_chunk(rows: DataFrame) -> DataFrame:
-    """Add ``_place``: the row's chunk, its key, and whether a cut next to it has that key."""
+def _with_chunk(rows: DataFrame, position: Column) -> DataFrame:
+    """Add ``_position``, its ``_chunk``, and ``_is_cut``: a cut next to it has the same key.
 
-    def advance(search: Column, step: Column) -> Column:
-        passed = F.get(search["cuts"], search["chunk"] + step - 1) < F.col("_position")
-        chunk = F.when(passed, search["chunk"] + step).otherwise(search["chunk"])
-        return F.struct(search["cuts"].alias("cuts"), chunk.alias("chunk"))
-
-    def describe(search: Column) -> Column:
-        key, chunk = F.col("_position.key"), search["chunk"]
-        before, after = (F.get(search["cuts"], index) for index in (chunk - 1, chunk))
-        is_cut = before["key"].eqNullSafe(key) | after["key"].eqNullSafe(key)
-        return F.struct(chunk.alias("chunk"), key.alias("key"), is_cut.alias("is_cut"))
-
-    # The cuts travel in the accumulator of the binary search. Named only once, they are read
-    # in place instead of being copied into every row.
-    start = F.struct(F.col("_cuts").alias("cuts"), F.lit(0).alias("chunk"))
-    steps = F.lit([2**level for level in reversed(range(_SEARCH_DEPTH))])
+    The binary search is a chain of projections, which compiles into one function that reads the
+    cuts in place. The fences keep the optimizer from breaking that chain up or unrolling it.
+    """
+    search = rows.withColumn("_position", _fenced(position)).withColumns(
+        {"_cuts": _cuts(rows, position), "_passed": F.lit(0)}
+    )
+    for level in reversed(range(_SEARCH_DEPTH)):
+        step = 2**level
+        advance = f"if(get(_cuts, _passed + {step - 1}) < _position, {step}, 0)"
+        search = search.withColumn("_passed", F.expr(f"_passed + {advance}"))
+    is_cut = F.expr(
+        "get(_cuts, _passed - 1).key <=> _position.key OR get(_cuts, _passed).key <=> _position.key"
+    )
+    found = F.struct(F.col("_passed").alias("_chunk"), is_cut.alias("_is_cut"))
     return (
-        rows.withColumn("_cuts", _cuts(rows))
-        .withColumn("_place", F.aggregate(steps, start, advance, describe))
-        .drop("_cuts")
+        search.select(*rows.columns, "_position", found.alias("_found"))
+        .withColumn("_found", _fenced(F.col("_found")))
+        .select(*rows.columns, "_position", "_found.*")
     )
 
 
-def _cuts(rows: DataFrame) -> Column:
+def _cuts(rows: DataFrame, position: Column) -> Column:
     """A sorted array of at most ``MAX_CUTS`` positions, drawn by hash so that retries agree."""
     lowest_hash = -(2**63)
-    drawn = rows.select(F.xxhash64("_position").alias("draw"), "_position").where(
-        F.col("draw") <= lowest_hash + (2**64 - 1) // ROWS_PER_CHUNK
-    )
     return (
-        drawn.groupBy(F.pmod("draw", F.lit(MAX_CUTS)))
-        .agg(F.min(F.struct("draw", "_position"))["_position"].alias("cut"))
+        rows.select(F.xxhash64(position).alias("draw"), position.alias("cut"))
+        .where(F.col("draw") <= lowest_hash + (2**64 - 1) // ROWS_PER_CHUNK)
+        .groupBy(F.pmod("draw", F.lit(MAX_CUTS)))
+        .agg(F.min(F.struct("draw", "cut"))["cut"].alias("cut"))
         .agg(F.sort_array(F.collect_list("cut")))
         .scalar()
     )
 
 
+def _fenced(value: Column) -> Column:
+    """``value`` as a generator of one row, across which no expression is moved or copied."""
+    return F.explode(F.array(value))
+
+
 def _carry_frame(measure: Measure) -> tuple[int, int]:
     return _ALL_ROWS if measure.frame == _ALL_ROWS else _BEFORE_ROW
 
