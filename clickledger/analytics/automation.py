@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.events import count_type, has, is_type
 from clickledger.functions.times import HOUR_MS, MINUTE_MS, bucket_number, floor_time, utc_date
-from clickledger.operators.keyed import join_lookup
+from clickledger.operators.skew import HotKeys
 from clickledger.schemas import ADD_TO_CART, PAGE_VIEW, PRODUCT_VIEW, PURCHASE
 from clickledger.session import materialize
 
@@ -73,18 +73,18 @@ def automated_actors(events: DataFrame, rules: AutomationRules = DEFAULT_RULES)
 def daily_human_traffic(events: DataFrame, rules: AutomationRules = DEFAULT_RULES) -> DataFrame:
     """Each day's users and product views as reported, and without the automated actors."""
     actors = materialize(automated_actors(events, rules).select("actor_field", "actor_id"))
-    activity = (
+    activity = materialize(
         events.where(has("event_timestamp"))
         .groupBy(utc_date("event_timestamp").alias("event_date"), *ACTOR_FIELDS)
         .agg(count_type(PRODUCT_VIEW).alias("views"))
     )
-    human = F.lit(True)
+    marked, human = activity, F.lit(True)
     for field in ACTOR_FIELDS:
         flagged = actors.where(F.col("actor_field") == field).toDF(f"flagged_{field}", field)
-        activity = join_lookup(activity, flagged, field, how="left")
+        marked = HotKeys.of(activity, field).join(marked, flagged, how="left")
         human &= F.isnull(f"flagged_{field}")
     return (
-        activity.groupBy("event_date", "user_id")
+        marked.groupBy("event_date", "user_id")
         .agg(
             F.bool_or(human).alias("human"),
             F.sum("views").alias("views"),

@@ -2,13 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import amount_spent, has, host_of, is_type
 from clickledger.functions.numbers import sum_or_zero
 from clickledger.functions.times import DAY_MS, utc_date
-from clickledger.operators.keyed import join_lookup, stack
+from clickledger.operators.keyed import stack
 from clickledger.operators.ordered import place, previous, running_max, scan, total
 from clickledger.schemas import ADD_TO_CART, PAGE_VIEW, PRODUCT_VIEW, PURCHASE
 from clickledger.session import materialize
@@ -154,14 +154,13 @@ def _counted_members(events: DataFrame) -> DataFrame:
     another combination gets a row of its own, with its id in ``member``.
     """
     ids = F.array("user_id", *(F.when(is_type(kind), F.col("event_id")) for kind in FUNNEL.values()))
-    members = (
+    # After the distinct, even the busiest member has just one row per combination.
+    is_widespread = F.count("*").over(Window.partitionBy("member", "figure")) > 1
+    return (
         events.select(*DIMENSIONS, F.posexplode(ids).alias("figure", "member"))
         .where(has("member"))
         .distinct()
-    )
-    widespread = members.groupBy("figure", "member").count().where("count > 1")
-    return (
-        join_lookup(members, widespread, "figure", "member", how="left")
-        .groupBy(*DIMENSIONS, "figure", F.when(has("count"), F.col("member")).alias("member"))
+        .withColumn("member", F.when(is_widespread, F.col("member")))
+        .groupBy(*DIMENSIONS, "figure", "member")
         .agg(F.count("*").alias("members"))
     )

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.events import has, is_type, page_of
 from clickledger.functions.numbers import or_zero, sum_or_zero
-from clickledger.operators.graphs import shortest_depths
-from clickledger.operators.keyed import join_lookup, stack, top_per_group
+from clickledger.operators.graphs import find_hubs, shortest_depths
+from clickledger.operators.keyed import stack, top_per_group
 from clickledger.operators.linear import solve
 from clickledger.operators.ordered import max_before, place, previous, scan, total
+from clickledger.operators.skew import join_lookup
 from clickledger.schemas import PAGE_VIEW, PURCHASE
 from clickledger.session import materialize
 
@@ -134,12 +135,11 @@ def page_purchase_probability(events: DataFrame) -> DataFrame:
         )
     )
     # Value flows against the direction of travel, from the next page to the one before it.
-    origins = pages.select(F.col("page").alias("came_from"), F.col("node").alias("dst"), "departures")
-    edges = join_lookup(
-        join_lookup(moves.where("came_from <> page"), origins, "came_from"),
-        pages.select("page", F.col("node").alias("src")),
-        "page",
-    ).withColumn("weight", count / F.col("departures"))
+    origins = pages.selectExpr("page AS came_from", "node AS dst", "departures")
+    hubs = find_hubs(moves, "came_from", "page")
+    edges = hubs.on("came_from").join(moves.where("came_from <> page"), origins)
+    edges = hubs.on("page").join(edges, pages.selectExpr("page", "node AS src"))
+    edges = edges.withColumn("weight", count / F.col("departures"))
     constants = pages.withColumn("constant", F.col("bought") / F.col("departures"))
     probability = F.least("value", F.lit(1.0)).alias("purchase_probability")
     return pages.join(solve(constants, edges, PROBABILITY_TOLERANCE), "node").select(
@@ -175,8 +175,9 @@ def _link_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     pages = _numbered(arrivals.select("page").distinct())
     links = arrivals.where("referrer <> page")
+    hubs = find_hubs(links, "referrer", "page")
     for column, end in (("referrer", "src"), ("page", "dst")):
-        links = join_lookup(links, pages.toDF(column, end), column)
+        links = hubs.on(column).join(links, pages.toDF(column, end))
     return pages, links.select("src", "dst", "count")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import BinaryType, DateType
 from clickledger.functions.events import has
 from clickledger.functions.times import monday_of, utc_date
 from clickledger.operators.ordered import place, scan
+from clickledger.operators.skew import join_lookup
 from clickledger.schemas import schema_of
 from clickledger.session import materialize
 from clickledger.sources.tables import AppendTable
@@ -104,10 +105,11 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Each category is reduced to one sketch; only those are paired, one pair per result row.
     """
     categories = catalog.where(has("product_category")).select("product_id", "product_category")
+    contacts = events.where(has("user_id", "product_id")).select(
+        "product_id", _hashed(F.col("user_id")).alias("user")
+    )
     audiences = materialize(
-        events.where(has("user_id"))
-        .select("product_id", _hashed(F.col("user_id")).alias("user"))
-        .join(categories, "product_id")
+        join_lookup(contacts, categories, "product_id")
         .groupBy(F.col("product_category").alias("category"), _merge_group())
         .agg(F.theta_sketch_agg("user", THETA_PRECISION).alias("users"))
         .groupBy("category")

@@ -7,7 +7,8 @@ from clickledger.functions.events import amount_spent, has, is_type
 from clickledger.functions.numbers import sum_or_zero
 from clickledger.functions.times import monday_of, utc_date
 from clickledger.operators.graphs import connected_components
-from clickledger.operators.keyed import join_lookup, stack
+from clickledger.operators.keyed import stack
+from clickledger.operators.skew import join_lookup
 from clickledger.schemas import PURCHASE
 from clickledger.session import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import has, is_type
-from clickledger.functions.numbers import or_zero, sum_or_zero
+from clickledger.functions.numbers import or_zero, sum_without
 from clickledger.functions.times import MINUTE_MS, floor_ms, floor_time, to_ms, utc_date
 from clickledger.operators.ordered import max_before, scan
 from clickledger.schemas import PURCHASE
@@ -31,21 +31,21 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 def redelivery_impact(events: DataFrame) -> DataFrame:
     """Per product, how much of its reported revenue comes from redelivered purchases."""
-    repeated = F.when(F.col("deliveries") > 1, F.col("reported") - F.col("first"))
+    first = F.min_by("total_amount", "log_offset")
     return (
         events.where(is_type(PURCHASE) & has("product_id"))
         .groupBy("product_id", *same_event())
         .agg(
             F.count("*").alias("deliveries"),
-            sum_or_zero("total_amount").alias("reported"),
-            or_zero(F.min_by("total_amount", "log_offset")).alias("first"),
+            or_zero(first).alias("first"),
+            sum_without(F.col("total_amount"), first).alias("repeats"),
         )
         .groupBy("product_id")
         .agg(
             F.sum("deliveries").alias("purchase_rows"),
             F.sum(F.col("deliveries") - 1).alias("repeat_rows"),
-            F.sum("reported").alias("reported_revenue"),
-            sum_or_zero(repeated).alias("repeat_revenue"),
+            F.sum(F.col("first") + F.col("repeats")).alias("reported_revenue"),
+            F.sum("repeats").alias("repeat_revenue"),
             F.sum("first").alias("net_revenue"),
         )
     )

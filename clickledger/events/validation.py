@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.events import is_type
 from clickledger.functions.json_text import explode_field_kinds, with_json_fields
+from clickledger.functions.numbers import is_finite
 from clickledger.functions.times import utc_date
 from clickledger.schemas import (
     COMMON_FIELDS,
@@ -84,10 +85,9 @@ def triage_messages(messages: DataFrame) -> DataFrame:
 
 def purchase_amount_check(events: DataFrame) -> DataFrame:
     """Purchases whose total is half a cent or more away from price times quantity."""
-    finite = (F.abs("price") < float("inf")) & (F.abs("total_amount") < float("inf"))
     expected = F.bround(F.col("price") * F.col("quantity"), 2)
     return (
-        events.where(is_type(PURCHASE) & finite)
+        events.where(is_type(PURCHASE) & is_finite("price") & is_finite("total_amount"))
         .select(
             "log_offset", "order_id", "product_id", "total_amount", expected.alias("expected_amount")
         )

@@ -1,5 +1,7 @@
 """Sums, ratios and money."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,26 @@ def sum_or_zero(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def is_finite(value: Column | str) -> Column:
+    """True for a number that is neither infinite nor NaN."""
+    return F.abs(value) < math.inf
+
+
+def sum_without(value: Column, term: Column) -> Column:
+    """``sum_or_zero(value)`` without one of its terms, which the aggregate ``term`` picks.
+
+    Picking and summing in one aggregate saves a join. Infinities cannot be subtracted again, so
+    they are counted instead; Spark orders NaN above them, which makes it count as both.
+    """
+    finite = sum_or_zero(F.when(is_finite(value), value)) - or_zero(F.when(is_finite(term), term))
+
+    def infinity(sign: int) -> Column:
+        left_out = or_zero((sign * term >= math.inf).cast("int"))
+        return or_zero(F.when(F.count_if(sign * value >= math.inf) > left_out, sign * math.inf))
+
+    return finite + infinity(1) + infinity(-1)
+
+
 def round_cents(amount: Column | str) -> Column:
     """``amount`` rounded to cents, which removes the noise that summing order leaves."""
     return F.round(amount, 2)
@@ -32,4 +54,4 @@ def conversion_rate(converted: Column | str, offered: Column | str) -> Column:
 def log_scale(value: Column | str) -> Column:
     """``ln(1 + value)`` for a heavy-tailed figure; negative, null and non-finite give 0."""
     clipped = F.greatest(value, F.lit(0.0))
-    return F.when(clipped < float("inf"), F.log1p(clipped)).otherwise(0.0)
+    return F.when(is_finite(clipped), F.log1p(clipped)).otherwise(0.0)

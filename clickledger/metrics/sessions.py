@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import amount_spent, count_type, has
-from clickledger.functions.numbers import sum_or_zero
-from clickledger.operators.keyed import join_lookup
+from clickledger.functions.numbers import sum_without
 from clickledger.schemas import ADD_TO_CART, PAGE_VIEW, PRODUCT_VIEW, PURCHASE, SESSIONS
 
 COUNTERS = {
@@ -42,26 +41,18 @@ def session_by_id(events: DataFrame) -> DataFrame:
 
 def session_key_conflicts(events: DataFrame) -> DataFrame:
     """Sessions with several users: who holds the stored row and what the others take with them."""
-    totals = _user_totals(events)
-    contested = (
-        totals.groupBy("session_id")
-        .agg(F.count("*").alias("user_groups"), _holder().alias("holder"))
-        .where("user_groups > 1")
-        .select(
-            "session_id",
-            "user_groups",
-            F.col("holder.user_id").alias("kept_user_id"),
-            F.col("holder.event_rows").alias("kept_rows"),
-        )
-    )
+    holder = _holder("total_spent")
     return (
-        join_lookup(totals, contested, "session_id")
-        .where(~F.col("user_id").eqNullSafe(F.col("kept_user_id")))
-        .groupBy(*contested.columns)
+        _user_totals(events)
+        .groupBy("session_id")
         .agg(
-            F.sum("event_rows").alias("hidden_rows"),
-            sum_or_zero("total_spent").alias("hidden_spent"),
+            F.count("*").alias("user_groups"),
+            holder["user_id"].alias("kept_user_id"),
+            holder["event_rows"].alias("kept_rows"),
+            (F.sum("event_rows") - holder["event_rows"]).alias("hidden_rows"),
+            sum_without(F.col("total_spent"), holder["total_spent"]).alias("hidden_spent"),
         )
+        .where("user_groups > 1")
     )
 
 

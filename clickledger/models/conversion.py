@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clickledger.functions.events import count_type, has, host_of, is_type
 from clickledger.functions.numbers import log_scale, or_zero
 from clickledger.functions.times import instant
-from clickledger.operators.keyed import join_lookup, stack
+from clickledger.operators.keyed import stack
 from clickledger.operators.ordered import scan, sum_before
+from clickledger.operators.skew import join_lookup
 from clickledger.schemas import ADD_TO_CART, PAGE_VIEW, PRODUCT_VIEW, PURCHASE
 from clickledger.session import materialize
 

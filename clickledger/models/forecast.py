@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.analytics.sales import hourly_revenue
-from clickledger.functions.numbers import or_zero
+from clickledger.functions.numbers import is_finite, or_zero
 from clickledger.functions.times import DAY_MS, bucket_number, epoch_ms
 from clickledger.session import materialize
 
@@ -33,7 +33,7 @@ def forecast_revenue(
     hours = materialize(hours.withColumns(calendar))
 
     history = (
-        hours.where((F.col("day") < 0) & (F.abs("revenue") < float("inf")))
+        hours.where((F.col("day") < 0) & is_finite("revenue"))
         .withColumn("day_revenue", F.sum("revenue").over(Window.partitionBy("day")))
         .where("day_revenue > 0")
     )

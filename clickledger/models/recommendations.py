@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from clickledger.functions.events import has, is_type
 from clickledger.functions.numbers import sum_or_zero
 from clickledger.functions.times import instant
-from clickledger.operators.keyed import join_lookup, stack, top_per_group
+from clickledger.operators.keyed import stack, top_per_group
 from clickledger.operators.ordered import place, previous, scan, total
+from clickledger.operators.skew import join_lookup
 from clickledger.schemas import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
 from clickledger.session import materialize
 
@@ -26,6 +27,9 @@ PRIOR_MOVES = 10
 # candidate all the same and is scored by its popularity.
 MIN_CONFIDENCE = 0.02
 
+# The offers to a user who knows very many products are made in blocks, by different tasks.
+_RANKS_PER_BLOCK = 1024
+
 
 def recommend(events: DataFrame, cut: datetime, size: int = 10) -> DataFrame:
     """For each user active before ``cut``, the ``size`` best products that are new to them.
@@ -41,10 +45,11 @@ def recommend(events: DataFrame, cut: datetime, size: int = 10) -> DataFrame:
     known = materialize(interactions.select("user_id", "product_id").distinct())
     popularity = _popularity(known)
 
-    associations = join_lookup(_associations(interactions), popularity, "product_id")
-    associated = known.toDF("user_id", "source").join(associations, "source")
+    associations = join_lookup(materialize(_associations(interactions)), popularity, "product_id")
+    associated = join_lookup(known.toDF("user_id", "source"), associations, "source")
+    popular = _popular_offers(known, popularity, size)
     scores = (
-        stack(associated, _popular_offers(known, popularity, size), known.withColumn("met", F.lit(1)))
+        stack(associated, popular, known.withColumn("met", F.lit(1)))
         .groupBy("user_id", "product_id")
         .agg(
             F.round(sum_or_zero("confidence") + F.max("share"), 12).alias("score"),
@@ -89,7 +94,11 @@ def _associations(interactions: DataFrame) -> DataFrame:
 
 def _popular_offers(known: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
     """For each user the top ``size`` products, and one more for each product that they know."""
-    numbered = scan(known, ["user_id"], ["product_id"], number=place())
-    last = F.col("number") + size
-    ranks = F.sequence(F.when(F.col("number") == 1, 1).otherwise(last), last)
-    return join_lookup(numbered.select("user_id", F.explode(ranks).alias("rank")), popularity, "rank")
+    blocks = materialize(
+        known.groupBy("user_id")
+        .agg((F.count("*") + size).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_BLOCK))))
+        .repartition("user_id", "first")
+    )
+    ranks = F.sequence("first", F.least("last", F.col("first") + (_RANKS_PER_BLOCK - 1)))
+    return join_lookup(blocks.select("user_id", F.explode(ranks).alias("rank")), popularity, "rank")

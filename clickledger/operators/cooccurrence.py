@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.keyed import join_lookup
+from clickledger.operators.skew import HotKeys, join_lookup
 from clickledger.session import materialize
 
 ITEMS_PER_TILE = 256
@@ -28,9 +28,8 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     items = sized.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max("basket").alias("largest")
     )
-    prefixes = materialize(
-        join_lookup(sized.where("basket.size > 1"), items, "item").where("basket < largest")
-    )
+    entries = HotKeys.of(contents, "item").join(sized.where("basket.size > 1"), items)
+    prefixes = materialize(entries.where("basket < largest"))
     candidates = (
         _pair_up(prefixes)
         .groupBy(

@@ -1,18 +1,24 @@
 """Connected components and shortest paths as repeated joins.
 
 Every pass ends in a reliable checkpoint, so a lost executor costs one pass at most. No step
-collects the neighbours of a node: a hub is only a hot key in an aggregate or a lookup join.
+collects the neighbours of a node: a hub is only a hot key in an aggregate or a salted join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.keyed import join_lookup, stack
+from clickledger.operators.keyed import stack
+from clickledger.operators.skew import HotKeys
 from clickledger.session import materialize
 
 HOPS_PER_PASS = 4
 
 
+def find_hubs(edges: DataFrame, *ends: str) -> HotKeys:
+    """The nodes that are hot over the columns ``ends`` together, from a single sample."""
+    return HotKeys.of(edges.select(F.explode(F.array(*ends)).alias("node")), "node")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected ``src, dst`` edges to its ``component``.
 
@@ -26,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        hubs = find_hubs(links, "high", "low")
+        links = materialize(_small_star(_large_star(links, hubs.on("low")), hubs.on("high")))
         if not _any(links, F.col("moved")):
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
@@ -44,13 +51,14 @@ def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             ends.select("src", F.col("src").alias("dst"), F.lit(0).alias("cost")),
         ).distinct()
     )
+    hubs = HotKeys.of(steps, "src")
     reached = sources.select(F.col("node").alias("src"), F.lit(0).alias("depth"))
     horizon = 0
     while True:
         found = reached.where(F.col("depth") == horizon)
         for _ in range(HOPS_PER_PASS):
             found = (
-                join_lookup(steps, found, "src")
+                hubs.join(steps, found)
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.min(F.col("depth") + F.col("cost")).alias("depth"))
             )
@@ -65,18 +73,18 @@ def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand the greater neighbours of each node over to its least neighbour."""
-    return join_lookup(links, _least_neighbours(links, "low"), "low", how="left").select(
+    return hubs.join(links, _least_neighbours(links, "low"), how="left").select(
         "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand the lesser neighbours of each node over to the least of them."""
     moves = F.col("low") != F.col("least")
     return (
-        join_lookup(links, _least_neighbours(links, "high"), "high")
+        hubs.join(links, _least_neighbours(links, "high"))
         .select(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),

@@ -40,17 +40,6 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= size)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a table that has each key once.
-
-    Adaptive execution broadcasts the lookup if it measures small and otherwise splits the hot
-    partition. It can only split when both sides come straight from a shuffle, which a lookup
-    just aggregated by ``keys`` does not. Deriving its keys anew gives it that shuffle.
-    """
-    rekeyed = lookup.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(rekeyed, list(keys), how)
-
-
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``; null is a key value like any other."""
     return _filter_by_keys(rows, others, keys, "left_semi")

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.keyed import join_lookup, stack
+from clickledger.operators.keyed import stack
+from clickledger.operators.skew import HotKeys
 from clickledger.session import materialize
 
 STEPS_PER_PASS = 8
@@ -31,21 +32,22 @@ def solve(constants: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame
     # A weightless edge from each node to itself carries the node's history through the joins.
     loops = constants.select(F.col("node"), F.col("node").alias("dst"), F.lit(True).alias("loop"))
     steps = materialize(stack(edges.select(F.col("src").alias("node"), "dst", "weight"), loops))
+    hubs = HotKeys.of(steps, "node")
     state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("r0"))
     for _ in range(MAX_PASSES):
         for step in range(STEPS_PER_PASS):
-            state = _propagate(state, steps, step)
+            state = _propagate(state, steps, hubs, step)
         state = _extrapolate(materialize(state))
         if state.where(F.abs("r0") > tolerance * F.col("value")).isEmpty():
             return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
     raise RuntimeError(f"no solution within {tolerance} after {MAX_PASSES} passes")
 
 
-def _propagate(state: DataFrame, steps: DataFrame, step: int) -> DataFrame:
+def _propagate(state: DataFrame, steps: DataFrame, hubs: HotKeys, step: int) -> DataFrame:
     """Add the residual of the next iterate, which is ``W`` times that of the last one."""
     history = [name for name in state.columns if name != "node"]
     return (
-        join_lookup(steps, state, "node")
+        hubs.join(steps, state)
         .groupBy(F.col("dst").alias("node"))
         .agg(
             *(F.expr(f"max({name}) FILTER (WHERE loop) AS {name}") for name in history),

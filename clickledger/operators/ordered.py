@@ -1,23 +1,21 @@
 """Running sums, ranks and look-backs over sequences too long for one task.
 
-A plain window sends all rows of a key to one task. ``scan`` instead cuts the rows, ordered by
-key and position, into chunks of similar size. A window runs inside each chunk. The few keys
-that a cut passes through are summarized per chunk, and those summaries tell each chunk what
-came before it. The result equals the plain window's, for one shuffle of the rows.
+A plain window sends all rows of a key to one task. ``scan`` instead cuts the sequence of each
+hot key into chunks of similar size, at positions that a sample gives. A window runs inside each
+chunk, and a summary of each chunk tells the later ones what came before. The result equals the
+plain window's, and the rows are shuffled once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 1024
-
-# Beyond this many cuts the chunks grow instead. It bounds all that is broadcast: the cuts,
-# and at most two summary rows for each of them.
-_SEARCH_DEPTH = 16
-MAX_CUTS = 2**_SEARCH_DEPTH - 1
+from clickledger.operators.skew import HotKeys, draw, key_hash
+from clickledger.session import shuffle_partitions
 
 _THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_ROW = (Window.unboundedPreceding, -1)
@@ -34,7 +32,7 @@ class Measure:
 
     value: Column | str
     frame: tuple[int, int]
-    fold: Callable[[Column], Column]
+    fold: Callable[[Column | str], Column]
     summarize: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -86,97 +84,78 @@ def scan(
     """Add one column per measure, computed along ``order`` within each key.
 
     Without ``keys`` there is one sequence over everything. ``order`` ascends, nulls first, and
-    must tell the rows of a key apart. ``rows`` are read three times and must be the same each
-    time: materialize them first if they are costly or ordered by a floating-point sum.
+    must tell the rows of a key apart. ``rows`` are sampled right away and read up to twice more:
+    materialize them first if they are costly or ordered by a floating-point sum.
     """
-    key = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(key.alias("key"), F.struct(*order).alias("order"))
-    values = {name: F.col(f"_value_{name}") for name in measures}
-    placed = _with_chunk(rows, position).withColumns(
-        {f"_value_{name}": _column(measure.value) for name, measure in measures.items()}
+    fields = (_column(field).alias(f"order_{index}") for index, field in enumerate(order))
+    position = F.struct(key_hash(keys).alias("key"), *fields)
+    drawn = draw(rows, position).select("value.key", F.to_json("value")).collect()
+    hot = HotKeys.among([key for key, _ in drawn], keys, shuffle_partitions(rows.sparkSession))
+    kept = [name for name in rows.columns if name not in measures]
+    if not hot.pieces:
+        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.select(*kept, *(_fold(m, whole_key).alias(name) for name, m in measures.items()))
+
+    chunked = _with_chunk(rows, position, hot, _even_cuts(drawn, hot))
+    within_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    own = {f"_own_{name}": _fold(measure, within_chunk) for name, measure in measures.items()}
+    same_chunk = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in (*keys, "_chunk")]
+    results = (
+        measure.combine(F.col(f"_carry_{name}"), F.col(f"_own_{name}")).alias(name)
+        for name, measure in measures.items()
     )
+    # One row per cut and one per hot key, so the size of the sample bounds the broadcast.
+    carried = F.broadcast(_carried_into_chunks(chunked.where(hot.is_hot()), keys, measures))
+    return chunked.withColumns(own).join(carried, same_chunk, "left").select(*kept, *results)
 
-    across_chunks = Window.partitionBy("_carry_key").orderBy("_carry_chunk")
-    carried = (
-        placed.where("_is_cut")
-        .groupBy(F.col("_chunk").alias("_carry_chunk"), F.col("_position.key").alias("_carry_key"))
-        .agg(*(m.summarize(values[name]).alias(f"_value_{name}") for name, m in measures.items()))
-        .select(
-            "_carry_chunk",
-            "_carry_key",
-            *(
-                m.fold(values[name])
-                .over(across_chunks.rowsBetween(*_carry_frame(m)))
-                .alias(f"_carry_{name}")
-                for name, m in measures.items()
-            ),
-        )
-    )
 
-    within_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    own = {
-        f"_own_{name}": m.fold(values[name]).over(within_chunk.rowsBetween(*m.frame))
-        for name, m in measures.items()
-    }
-    same_piece = [F.col("_chunk") == F.col("_carry_chunk")]
-    same_piece += [F.col(name).eqNullSafe(F.col("_carry_key")[name]) for name in keys]
-    return (
-        placed.withColumns(own)
-        .join(F.broadcast(carried), same_piece, "left")
-        .select(
-            *(name for name in rows.columns if name not in measures),
-            *(
-                m.combine(F.col(f"_carry_{name}"), F.col(f"_own_{name}")).alias(name)
-                for name, m in measures.items()
-            ),
-        )
-    )
+def _even_cuts(drawn: Sequence[Row], hot: HotKeys) -> list[str]:
+    """The positions of the sorted sample that divide each hot key into equal pieces."""
+    cuts = []
+    for key, group in groupby(drawn, key=itemgetter(0)):
+        positions, pieces = [position for _, position in group], hot.pieces.get(key, 1)
+        cuts += [positions[piece * len(positions) // pieces] for piece in range(1, pieces)]
+    return cuts
 
 
-def _with_chunk(rows: DataFrame, position: Column) -> DataFrame:
-    """Add ``_position``, its ``_chunk``, and ``_is_cut``: a cut next to it has the same key.
+def _with_chunk(rows: DataFrame, position: Column, hot: HotKeys, cuts: list[str]) -> DataFrame:
+    """Add ``_position`` and ``_chunk``: how many ``cuts`` lie before it, if its key is hot.
 
-    The binary search is a chain of projections, which compiles into one function that reads the
-    cuts in place. The fences keep the optimizer from breaking that chain up or unrolling it.
+    The cuts are ascending positions as JSON, which carries values of any type back into the plan.
+    Each projection is one step of a binary search and holds only the cuts that this step tests.
     """
-    search = rows.withColumn("_position", _fenced(position)).withColumns(
-        {"_cuts": _cuts(rows, position), "_passed": F.lit(0)}
-    )
-    for level in reversed(range(_SEARCH_DEPTH)):
-        step = 2**level
-        advance = f"if(get(_cuts, _passed + {step - 1}) < _position, {step}, 0)"
-        search = search.withColumn("_passed", F.expr(f"_passed + {advance}"))
-    is_cut = F.expr(
-        "get(_cuts, _passed - 1).key <=> _position.key OR get(_cuts, _passed).key <=> _position.key"
-    )
-    found = F.struct(F.col("_passed").alias("_chunk"), is_cut.alias("_is_cut"))
-    return (
-        search.select(*rows.columns, "_position", found.alias("_found"))
-        .withColumn("_found", _fenced(F.col("_found")))
-        .select(*rows.columns, "_position", "_found.*")
-    )
+    shape, chunk = rows.select(position).dtypes[0][1], F.col("_chunk")
+    rows = rows.withColumns({"_position": position.cast(shape), "_chunk": F.when(hot.is_hot(), 0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        tested = ",".join(cuts[2**power - 1 :: 2 * 2**power])
+        cut = F.get(F.from_json(F.lit(f"[{tested}]"), f"array<{shape}>"), chunk)
+        is_past = F.when(cut < F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn("_chunk", 2 * chunk + is_past)
+    return rows
+
+
+def _carried_into_chunks(
+    chunked: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """For each chunk, what the other chunks of its key contribute to each measure."""
+    across_chunks = Window.partitionBy(*keys).orderBy("_chunk")
 
+    def carried(name: str, measure: Measure) -> Column:
+        frame = _ALL_ROWS if measure.frame == _ALL_ROWS else _BEFORE_ROW
+        return measure.fold(name).over(across_chunks.rowsBetween(*frame))
 
-def _cuts(rows: DataFrame, position: Column) -> Column:
-    """A sorted array of at most ``MAX_CUTS`` positions, drawn by hash so that retries agree."""
-    lowest_hash = -(2**63)
+    values = (_column(measure.value).alias(name) for name, measure in measures.items())
     return (
-        rows.select(F.xxhash64(position).alias("draw"), position.alias("cut"))
-        .where(F.col("draw") <= lowest_hash + (2**64 - 1) // ROWS_PER_CHUNK)
-        .groupBy(F.pmod("draw", F.lit(MAX_CUTS)))
-        .agg(F.min(F.struct("draw", "cut"))["cut"].alias("cut"))
-        .agg(F.sort_array(F.collect_list("cut")))
-        .scalar()
+        chunked.select(*keys, "_chunk", "_position", *values)
+        .groupBy(*keys, "_chunk")
+        .agg(*(measure.summarize(F.col(name)).alias(name) for name, measure in measures.items()))
+        .select(*keys, "_chunk", *(carried(name, measure) for name, measure in measures.items()))
+        .toDF(*(f"_carry_{name}" for name in (*keys, "_chunk", *measures)))
     )
 
 
-def _fenced(value: Column) -> Column:
-    """``value`` as a generator of one row, across which no expression is moved or copied."""
-    return F.explode(F.array(value))
-
-
-def _carry_frame(measure: Measure) -> tuple[int, int]:
-    return _ALL_ROWS if measure.frame == _ALL_ROWS else _BEFORE_ROW
+def _fold(measure: Measure, window: WindowSpec) -> Column:
+    return measure.fold(measure.value).over(window.rowsBetween(*measure.frame))
 
 
 def _column(value: Column | str) -> Column:

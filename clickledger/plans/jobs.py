@@ -17,15 +17,8 @@ from clickledger.serving import panels, versions
 from clickledger.serving.ranges import TimeRange
 from clickledger.session import new_workspace
 from clickledger.sources.files import read_table, stream_table
-from clickledger.streaming import (
-    aggregations,
-    carts,
-    categories,
-    dashboard,
-    deduplication,
-    ingest,
-    windows,
-)
+from clickledger.streaming import aggregations, carts, categories, deduplication, ingest, windows
+from clickledger.streaming.pipeline import run_pipeline
 from clickledger.streaming.runtime import Deployment, Job
 
 
@@ -76,8 +69,9 @@ def messages_to_dashboard(
     spark: SparkSession, data_dir: str, period: TimeRange = LAST_30_DAYS
 ) -> DataFrame:
     """The product panel, fed from JSON events through every stage of the flow."""
-    messages = stream_table(spark, data_dir, "event_messages")
-    served = dashboard.run_product_flow(messages, Deployment.fresh(spark, "product_flow"))
+    deployment = Deployment.fresh(spark, "product_flow")
+    run_pipeline(stream_table(spark, data_dir, "event_messages"), deployment, [PRODUCTS])
+    served = ingest.serving_table(spark, deployment, PRODUCTS).read()
     return panels.product_figures(versions.current(served, PRODUCTS), period)
 
 

@@ -13,7 +13,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Everything at ``path`` from its first file on, then each file that is added.
+    """Everything at or below ``path`` from the first file on, then each file that is added.
 
     ``options`` go to Spark's file source; ``maxFilesPerTrigger`` takes a backlog in portions.
     """
@@ -21,7 +21,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         # The file source takes a folder or a pattern, but not the name of a single file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return reader.options(**options).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -95,7 +95,7 @@ class AppendTable(BatchedTable):
 
     def stream(self) -> DataFrame:
         """All rows so far, then those of each new batch."""
-        return stream_parquet(self.spark, self.path, self.schema, recursiveFileLookup="true")
+        return stream_parquet(self.spark, self.path, self.schema)
 
 
 class SnapshotTable(BatchedTable):

@@ -88,10 +88,16 @@ def start_session_analytics(messages: DataFrame, deployment: Deployment) -> Job:
     return _keep_result(session_by_id(events), SESSIONS, deployment, mode="update")
 
 
+AGGREGATIONS = {
+    ACTIVE_USERS.name: start_active_users,
+    PRODUCTS.name: start_product_analytics,
+    SESSIONS.name: start_session_analytics,
+}
+
+
 def run_event_analytics(messages: DataFrame, deployment: Deployment) -> DataFrame:
     """Run all three aggregations side by side; when they end, report what their tables hold."""
-    starts = (start_active_users, start_product_analytics, start_session_analytics)
-    wait_for(start(messages, deployment).query for start in starts)
+    wait_for(start(messages, deployment).query for start in AGGREGATIONS.values())
     return result_summary(messages.sparkSession, deployment)
 
 

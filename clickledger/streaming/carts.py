@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from clickledger.events.delivery import WATERMARK_DELAY
 from clickledger.functions.events import has, is_type
 from clickledger.functions.times import bucket_number, to_ms
-from clickledger.operators.keyed import join_lookup, stack
+from clickledger.operators.keyed import stack
+from clickledger.operators.skew import join_lookup
 from clickledger.schemas import ADD_TO_CART, INT, LONG, PURCHASE, STRING, TIMESTAMP, schema_of
 from clickledger.sources.tables import AppendTable, SnapshotTable
-from clickledger.streaming.runtime import Deployment, Job, keep_table
+from clickledger.streaming.runtime import Deployment, Job, cached, keep_table
 
 PATIENCE = timedelta(minutes=30)
 
@@ -66,7 +67,7 @@ def start_abandoned_carts(
     pending = SnapshotTable(spark, deployment.table_path(f"{name}_pending"), _PENDING)
     time, wait_ms = F.unix_millis("event_timestamp"), to_ms(patience + delay)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def advance(batch: DataFrame, batch_id: int) -> None:
         rows = stack(pending.read_before(batch_id).withColumn("carried", F.lit(True)), batch)
         newest, newest_before = rows.agg(F.max(time), F.max(F.when(has("carried"), time))).first()
         if newest_before is not None:
@@ -81,4 +82,8 @@ def start_abandoned_carts(
         )
         pending.commit(stack(undecided, clock), batch_id)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            advance(batch, batch_id)
+
     return keep_table(events.select(*_PENDING.names), name, deployment, alerts, write)

@@ -1,4 +1,4 @@
-"""Keeping the dashboard fresh, and feeding it all the way from the event messages."""
+"""Keeping the dashboard fresh while its serving table grows."""
 
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
@@ -10,9 +10,7 @@ from clickledger.schemas import DOUBLE, LONG, PRODUCTS, STRING, TIMESTAMP, schem
 from clickledger.serving.panels import refresh_dashboard
 from clickledger.serving.ranges import TimeRange
 from clickledger.sources.tables import SnapshotTable
-from clickledger.streaming.aggregations import start_product_analytics, update_log
-from clickledger.streaming.ingest import serving_table, start_serving_ingest
-from clickledger.streaming.runtime import Deployment, Job, keep_table, wait_for
+from clickledger.streaming.runtime import Deployment, Job, keep_table
 
 REFRESH_INTERVAL = timedelta(seconds=30)
 
@@ -34,46 +32,25 @@ PANELS = schema_of(
 def start_auto_refresh(
     spark: SparkSession,
     serving_path: str,
-    output: str,
-    checkpoints: str,
-    interval: timedelta | None = REFRESH_INTERVAL,
+    deployment: Deployment,
     preset: str = "last_24h",
     latest_only: bool = False,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> Job:
-    """Recompute all panels every ``interval``, or just once if it is None.
+    """Recompute all panels at the interval of ``deployment``, usually ``REFRESH_INTERVAL``.
 
     The range ends at ``clock()`` and so moves even while no rows arrive, which is why a ticking
     source sets the pace and not the serving table. Each refresh reads the table anew and
     replaces the ``dashboard`` table as a whole.
     """
-    name, deployment = "dashboard", Deployment(output, checkpoints, interval)
+    name = "dashboard"
     table = SnapshotTable(spark, deployment.table_path(name), PANELS)
 
     def refresh(_tick: DataFrame, batch_id: int) -> None:
         now = clock()
-        panels = refresh_dashboard(spark, serving_path, [TimeRange.preset(preset, now)], latest_only)
+        period = TimeRange.preset(preset, now)
+        panels = refresh_dashboard(spark, serving_path, [period], latest_only)
         table.commit(panels.withColumn("refreshed_at", instant(now)), batch_id)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return keep_table(ticks, name, deployment, table, refresh)
-
-
-def run_product_flow(messages: DataFrame, deployment: Deployment) -> DataFrame:
-    """Carry event messages through product totals and keyed updates into the serving table.
-
-    Returns that table once both stages end. Missing names stay null, so that they remain apart
-    from a product that is really called "null".
-    """
-    spark = messages.sparkSession
-    updates = update_log(spark, deployment, PRODUCTS).stream()
-    stages = (
-        lambda: start_product_analytics(messages, deployment),
-        lambda: start_serving_ingest(updates, deployment, PRODUCTS, fill_defaults=False),
-    )
-    if deployment.interval is None:
-        for start in stages:
-            wait_for([start().query])
-    else:
-        wait_for(start().query for start in stages)
-    return serving_table(spark, deployment, PRODUCTS).read()

@@ -12,7 +12,7 @@ from clickledger.serving.updates import of_topic, to_serving_rows
 from clickledger.sources import kafka
 from clickledger.sources.tables import AppendTable
 from clickledger.streaming.deduplication import append_admitted, first_sightings
-from clickledger.streaming.runtime import Deployment, Job, keep_table, start_query
+from clickledger.streaming.runtime import Deployment, Job, cached, keep_table, start_query
 
 ACCEPTED_EVENTS = schema_of(**LOG_FIELDS, **EVENT_FIELDS, event_date=DateType())
 QUARANTINE = schema_of(
@@ -47,13 +47,10 @@ def start_event_ingest(messages: DataFrame, deployment: Deployment) -> Job:
     broken_rules = F.when(F.col("outcome") == INVALID, violations())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             accepted.commit(batch.where(is_accepted), batch_id)
             rejected = batch.where(~is_accepted).withColumn("violations", broken_rules)
             quarantine.commit(rejected, batch_id)
-        finally:
-            batch.unpersist()
 
     triaged = triage_messages(messages).withColumn("payload", F.when(~is_accepted, F.col("payload")))
     return keep_table(triaged, "event_ingest", deployment, accepted, write)

@@ -147,6 +147,16 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch at hand while it is used several times, so that it is decoded once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _settings_for_start(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need only hold that long."""

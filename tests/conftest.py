@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from clickledger.operators import ordered
+from clickledger.operators import skew
 from clickledger.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
@@ -31,9 +31,11 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def tiny_chunks(monkeypatch):
-    """Cut ordered scans every few rows, so that small inputs cross chunks as large ones do."""
-    monkeypatch.setattr(ordered, "ROWS_PER_CHUNK", 4)
+def eager_splitting(monkeypatch, settings):
+    """Treat small inputs like large ones: split their hot keys, and broadcast no join side."""
+    monkeypatch.setattr(skew, "ROWS_PER_DRAW", 2)
+    monkeypatch.setattr(skew, "MIN_HOT_DRAWS", 2)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture
