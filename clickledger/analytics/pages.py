@@ -15,10 +15,10 @@ from clickledger.session import materialize
 
 DAMPING = 0.85
 
-# The relative error of a value is at most the tolerance times the mean length of the paths that
-# make it up. Damping keeps those paths short for importance; the way to a purchase can be long.
-IMPORTANCE_TOLERANCE = 1e-5
-PROBABILITY_TOLERANCE = 1e-6
+# Both aim well below an error of 0.1%. Damping keeps all paths short for importance, whereas the
+# way to a purchase can be far longer in one corner of the shop than the solver's estimate knows.
+IMPORTANCE_TOLERANCE = 1e-4
+PROBABILITY_TOLERANCE = 5e-6
 
 
 def page_views(events: DataFrame) -> DataFrame:

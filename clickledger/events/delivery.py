@@ -1,5 +1,6 @@
 """How the log delivers events: late, out of order and more than once, and what that costs."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from clickledger.schemas import PURCHASE
 # How far behind the newest event time the watermark stays.
 WATERMARK_DELAY = timedelta(seconds=5)
 
+# The delays, in seconds, whose losses ``watermark_tradeoff`` compares.
+CANDIDATE_DELAYS = (0, 5, 30, 60, 300, 3600, 86_400)
+
 # A quantile is off by at most one place in this many.
 _QUANTILE_ACCURACY = 10_000
 
@@ -64,8 +68,7 @@ def with_lateness(events: DataFrame, delay: timedelta = WATERMARK_DELAY) -> Data
         ["log_offset"],
         watermark_ms=max_before(millis - to_ms(delay)),
     )
-    minute_closed = floor_ms(millis, MINUTE_MS) + (MINUTE_MS - 1) <= F.col("watermark_ms")
-    return scanned.withColumn("is_late", minute_closed.eqNullSafe(True))
+    return scanned.withColumn("is_late", _minute_is_closed(F.col("watermark_ms")))
 
 
 def late_event_audit(events: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
@@ -100,6 +103,34 @@ def active_users_late_loss(events: DataFrame, delay: timedelta = WATERMARK_DELAY
     )
 
 
+def watermark_tradeoff(events: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
+    """What the per-minute user counts would lose under each watermark delay, given in seconds.
+
+    ``lost_users`` adds up, over all minutes, the users who have only late rows there. All delays
+    are judged from one ordered pass over the log.
+    """
+    late = {delay: _minute_is_closed(F.col("watermark_ms") - 1000 * delay) for delay in delays}
+    user_minutes = (
+        with_lateness(events, timedelta(0))
+        .groupBy(floor_time("event_timestamp", MINUTE_MS), "user_id")
+        .agg(F.count("*").alias("rows"), *(F.count_if(late[d]).alias(f"late_{d}") for d in delays))
+    )
+
+    def losses(delay: int) -> Column:
+        late_rows = sum_or_zero(f"late_{delay}")
+        lost_users = F.count_if(has("user_id") & (F.col(f"late_{delay}") == F.col("rows")))
+        return F.struct(
+            F.lit(delay).alias("delay_seconds"),
+            late_rows.alias("late_rows"),
+            F.try_divide(late_rows, F.sum("rows")).alias("late_row_share"),
+            lost_users.alias("lost_users"),
+            F.try_divide(lost_users, F.count("user_id")).alias("lost_user_share"),
+        )
+
+    by_delay = user_minutes.agg(F.array(*map(losses, delays)).alias("losses"))
+    return by_delay.select(F.inline("losses"))
+
+
 def approx_arrival_delay(events: DataFrame) -> DataFrame:
     """Per arrival day, estimated percentiles of the time from an event to its arrival."""
     delay = F.unix_millis("arrived_at") - F.unix_millis("event_timestamp")
@@ -114,3 +145,8 @@ def approx_arrival_delay(events: DataFrame) -> DataFrame:
             *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
         )
     )
+
+
+def _minute_is_closed(watermark_ms: Column) -> Column:
+    last_ms = floor_ms(F.unix_millis("event_timestamp"), MINUTE_MS) + (MINUTE_MS - 1)
+    return (last_ms <= watermark_ms).eqNullSafe(True)

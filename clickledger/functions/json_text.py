@@ -1,6 +1,7 @@
 """Reading JSON strictly as to syntax and leniently as to the types of its fields."""
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,35 @@ _TIME = r"\A\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d++)?+\z"
 _LENGTH_TO_MILLISECONDS = len("yyyy-MM-dd HH:mm:ss.SSS")
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
+# Random, so that no message can contain it.
+_END_MARK = secrets.token_hex(8)
 
-def parse_object(text: Column, shape: DataType) -> Column:
-    """A generator of one value: ``text`` read as ``shape``, or null unless it is one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. Reading the text as the head of a
-    two-element array makes it reject that too. Being a generator keeps the optimizer from
-    copying the parse into each filter on its fields, so a message is parsed once.
+def parse_object(text: Column, fields: Iterable[str] | None = None) -> Column:
+    """A generator of one value: the JSON object ``text``, or null if it is anything else.
+
+    The object becomes a struct of ``fields``, or a map without them; all values are text.
+    ``from_json`` ignores whatever follows the first value, so the text is read as the head of an
+    array that must end with a mark of ours. Being a generator keeps the optimizer from copying
+    the parse into each filter on its fields, so a message is parsed once.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    as_map = MapType(STRING, STRING)
+    shape = as_map if fields is None else schema_of(**dict.fromkeys([*fields, "_end"], STRING))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
     values = F.from_json(wrapped, ArrayType(shape), _STRICT_SYNTAX)
-    return F.explode(F.transform(F.array(values), lambda v: F.when(F.size(v) == 2, v[0])))
+
+    def head(array: Column) -> Column:
+        return F.when(F.get(array, 1)["_end"] == _END_MARK, F.get(array, 0))
+
+    return F.explode(F.transform(F.array(values), head))
 
 
 def convert(text: Column, kind: DataType, time_separator: str) -> Column:
     """The text of a JSON value as ``kind``, or null if it cannot be one.
 
     Quoted numbers are numbers, and a whole number may not have a fraction. Times carry no zone;
-    they are read as UTC and cut to milliseconds.
+    they are read as UTC and cut to milliseconds. A fraction that is read as text keeps its value
+    but not its spelling: ``1.50`` gives "1.5".
     """
     if kind == STRING:
         return text
@@ -52,11 +64,10 @@ def with_json_fields(
     Every field is read as text first and converted on its own, so that one bad value leaves
     the rest of the row intact. No row is dropped.
     """
-    as_text = schema_of(**dict.fromkeys(fields, STRING))
     parsed = F.col("_parsed")
     typed = {name: convert(parsed[name], kind, time_separator) for name, kind in fields.items()}
     return (
-        rows.withColumn("_parsed", parse_object(F.col(column), as_text))
+        rows.withColumn("_parsed", parse_object(F.col(column), fields))
         .withColumns({"is_object": parsed.isNotNull(), **typed})
         .drop("_parsed")
     )
@@ -86,7 +97,7 @@ def explode_field_kinds(rows: DataFrame, column: str) -> DataFrame:
     )
     kept = [name for name in rows.columns if name != column]
     return (
-        rows.select(*kept, parse_object(marked, MapType(STRING, STRING)).alias("_parsed"))
+        rows.select(*kept, parse_object(marked).alias("_parsed"))
         .select(*kept, F.inline(entries).alias("_key", "_value"))
         .select(*kept, F.substr("_key", F.lit(2)).alias("field_name"), kind.alias("json_kind"))
     )

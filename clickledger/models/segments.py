@@ -41,7 +41,9 @@ def segment_users(events: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
 
     scaled = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments)]
     points = users.withColumn("features", F.array(*map(or_zero, scaled)))
-    model = KMeans(k=segments, seed=seed, tol=CENTRE_TOLERANCE, maxIter=100).fit(points)
+    # Spark's block solver fails if there are fewer distinct points than segments.
+    learner = KMeans(k=segments, seed=seed, tol=CENTRE_TOLERANCE, maxIter=100, solver="row")
+    model = learner.fit(points)
 
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())

@@ -9,7 +9,7 @@ inner products leaves the executors.
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import stack
@@ -19,26 +19,33 @@ from clickledger.session import materialize
 STEPS_PER_PASS = 8
 MAX_PASSES = 2000
 
+# A blend is taken only if it leaves less than this share of the last iterate's residual. Blends
+# that gain less can undo the progress of a pass, which plain iteration never does.
+REQUIRED_GAIN = 0.5
+
 
 def solve(constants: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
     """The ``value`` of each ``node`` such that value = constant + weighted values flowing in.
 
     ``constants`` has one ``node, constant`` row per node. An edge ``src, dst, weight`` adds
     ``weight`` times the value of ``src`` to ``dst``. Neither may be negative, and repeated
-    multiplication by the weights must die out. On return every node satisfies its equation to
-    within ``tolerance`` times its own value, so small values are as accurate as large ones,
-    and nodes that nothing reaches are exactly 0.
+    multiplication by the weights must die out. ``tolerance`` bounds the estimated error of every
+    node relative to its own value, so small values are as accurate as large ones, and nodes
+    that nothing reaches are exactly 0.
     """
     # A weightless edge from each node to itself carries the node's history through the joins.
     loops = constants.select(F.col("node"), F.col("node").alias("dst"), F.lit(True).alias("loop"))
     steps = materialize(stack(edges.select(F.col("src").alias("node"), "dst", "weight"), loops))
     hubs = HotKeys.of(steps, "node")
     state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("r0"))
+    (inflow,) = constants.agg(F.sum("constant")).first()
+    if not inflow:
+        return state.drop("r0")
     for _ in range(MAX_PASSES):
         for step in range(STEPS_PER_PASS):
             state = _propagate(state, steps, hubs, step)
         state = _extrapolate(materialize(state))
-        if state.where(F.abs("r0") > tolerance * F.col("value")).isEmpty():
+        if _estimated_error(state, inflow) <= tolerance:
             return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
     raise RuntimeError(f"no solution within {tolerance} after {MAX_PASSES} passes")
 
@@ -57,21 +64,19 @@ def _propagate(state: DataFrame, steps: DataFrame, hubs: HotKeys, step: int) ->
 
 
 def _extrapolate(state: DataFrame) -> DataFrame:
-    """Replace the iterates of a pass by the blend of them with the least relative residual."""
+    """Replace the iterates of a pass by the blend of them with the least residual."""
     residuals = [F.col(f"r{step}") for step in range(STEPS_PER_PASS + 1)]
-    shares = _best_blend(_inner_products(state, residuals))
+    shares = _best_blend(_inner_products(state, len(residuals)))
     # Iterate k is the starting value plus the residuals before the k-th.
     value = F.col("value") + sum(r * float(shares[k + 1 :].sum()) for k, r in enumerate(residuals))
     residual = sum(r * float(share) for r, share in zip(residuals, shares))
     return state.select("node", value.alias("value"), residual.alias("r0"))
 
 
-def _inner_products(state: DataFrame, residuals: list[Column]) -> np.ndarray:
-    size = F.abs("value") + sum(F.abs(r) for r in residuals)
-    relative = state.select(*(F.try_divide(r, size).alias(f"r{k}") for k, r in enumerate(residuals)))
-    pairs = list(combinations_with_replacement(range(len(residuals)), 2))
-    sums = relative.selectExpr(*(f"coalesce(sum(r{i} * r{j}), 0)" for i, j in pairs)).first()
-    products = np.zeros((len(residuals), len(residuals)))
+def _inner_products(state: DataFrame, count: int) -> np.ndarray:
+    pairs = list(combinations_with_replacement(range(count), 2))
+    sums = state.selectExpr(*(f"sum(r{i} * r{j})" for i, j in pairs)).first()
+    products = np.zeros((count, count))
     for (i, j), product in zip(pairs, sums):
         products[i, j] = products[j, i] = product
     return products
@@ -80,8 +85,17 @@ def _inner_products(state: DataFrame, residuals: list[Column]) -> np.ndarray:
 def _best_blend(products: np.ndarray) -> np.ndarray:
     """Shares adding up to 1 that minimize the norm of the blended residual."""
     norms = np.sqrt(np.diag(products))
-    if not norms[-1]:
-        return np.eye(len(norms))[-1]
-    cosines = products / np.outer(norms, norms) + 1e-12 * np.eye(len(norms))
+    last_iterate = np.eye(len(norms))[-1]
+    if not norms.all():
+        return last_iterate
+    cosines = products / np.outer(norms, norms) + 1e-14 * np.eye(len(norms))
     shares = np.linalg.solve(cosines, 1 / norms) / norms
-    return shares / shares.sum()
+    shares /= shares.sum()
+    return shares if shares @ products @ shares < (REQUIRED_GAIN * norms[-1]) ** 2 else last_iterate
+
+
+def _estimated_error(state: DataFrame, inflow: float) -> float:
+    """The worst relative residual, times the factor by which the graph amplifies its inflow."""
+    relative = F.try_divide(F.abs("r0"), F.abs("value") + F.abs("r0"))
+    worst, amplified = state.agg(F.max(relative), F.sum("value")).first()
+    return worst * max(1.0, amplified / inflow)

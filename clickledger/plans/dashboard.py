@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.plans.defaults import CUSTOM_DATES, LAST_7_DAYS, LAST_30_DAYS, NOW
 from clickledger.schemas import PRODUCTS
-from clickledger.serving import panels, versions
+from clickledger.serving import panels, updates, versions
 from clickledger.serving.ranges import TimeRange
 from clickledger.sources.files import read_table, table_path
 
@@ -70,6 +70,16 @@ def changelog_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.changelog_overcount(read_table(spark, data_dir, "product_versions"))
 
 
+def stale_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the dashboard understates because an old version was written last."""
+    return versions.stale_products(read_table(spark, data_dir, "product_versions"))
+
+
+def update_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind their events the keyed updates reach the serving side, by topic and day."""
+    return updates.update_freshness(read_table(spark, data_dir, "result_messages"))
+
+
 def daily_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product gained per day, from its running totals."""
     return versions.daily_product_activity(read_table(spark, data_dir, "product_versions"))

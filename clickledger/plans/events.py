@@ -58,6 +58,11 @@ def active_users_late_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.active_users_late_loss(read_events(spark, data_dir))
 
 
+def watermark_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and active users that each of several watermark delays would lose."""
+    return delivery.watermark_tradeoff(read_events(spark, data_dir))
+
+
 def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product's revenue comes from redelivered purchases."""
     return delivery.redelivery_impact(read_events(spark, data_dir))

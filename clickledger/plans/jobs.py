@@ -18,7 +18,7 @@ from clickledger.serving.ranges import TimeRange
 from clickledger.session import new_workspace
 from clickledger.sources.files import read_table, stream_table
 from clickledger.streaming import aggregations, carts, categories, deduplication, ingest, windows
-from clickledger.streaming.pipeline import run_pipeline
+from clickledger.streaming.pipeline import run_pipeline, serving_summary
 from clickledger.streaming.runtime import Deployment, Job
 
 
@@ -75,6 +75,13 @@ def messages_to_dashboard(
     return panels.product_figures(versions.current(served, PRODUCTS), period)
 
 
+def messages_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow for all three results, and what their serving tables say afterwards."""
+    deployment = Deployment.fresh(spark, "pipeline")
+    run_pipeline(stream_table(spark, data_dir, "event_messages"), deployment)
+    return serving_summary(spark, deployment)
+
+
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event stream with each event id once."""
     return _run(deduplication.start_event_deduplication, spark, data_dir, "raw_events")

@@ -1,11 +1,14 @@
 """Keyed update messages: how results travel from the aggregations to the serving tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import has
 from clickledger.functions.json_text import to_json_object, with_json_fields
-from clickledger.schemas import STRING, TIMESTAMP, ResultSpec
+from clickledger.functions.times import to_ms, utc_date
+from clickledger.schemas import ACTIVE_USERS, PRODUCTS, SESSIONS, STRING, TIMESTAMP, ResultSpec
 
 # How times are written in updates: UTC without a zone, to the millisecond.
 UPDATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -14,6 +17,14 @@ UPDATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 TEXT_DEFAULT = "null"
 NUMBER_DEFAULT = 0
 
+# An update is slow if it arrives longer than this after the newest time that it covers.
+FRESHNESS_TARGET = timedelta(seconds=30)
+_COVERS_UNTIL = {
+    ACTIVE_USERS.name: "window_end",
+    PRODUCTS.name: "update_time",
+    SESSIONS.name: "session_end",
+}
+
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -66,3 +77,27 @@ def to_serving_rows(
         .where(has(result.time_column))
         .select("log_offset", *map(stored, result.columns))
     )
+
+
+def update_freshness(messages: DataFrame, target: timedelta = FRESHNESS_TARGET) -> DataFrame:
+    """Per topic and arrival day, how long after the time that they cover updates arrived.
+
+    A repeated row counts once. Deletes and updates without a readable time are left out.
+    """
+    times = dict.fromkeys(_COVERS_UNTIL.values(), TIMESTAMP)
+    topic = F.col("topic")
+    covered = F.coalesce(*(F.when(topic == name, F.col(t)) for name, t in _COVERS_UNTIL.items()))
+    lag = F.unix_millis("arrived_at") - F.unix_millis(covered)
+    return (
+        with_json_fields(messages, "payload", times, time_separator=" ")
+        .select("log_offset", topic, utc_date("arrived_at").alias("arrival_date"), lag.alias("lag"))
+        .where(has("lag"))
+        .distinct()
+        .groupBy("topic", "arrival_date")
+        .agg(
+            F.count("*").alias("updates"),
+            F.count_if(F.col("lag") > to_ms(target)).alias("slow_updates"),
+            F.avg("lag").alias("mean_lag_ms"),
+            F.max("lag").alias("max_lag_ms"),
+        )
+    )

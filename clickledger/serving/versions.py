@@ -33,6 +33,32 @@ def changelog_overcount(product_versions: DataFrame) -> DataFrame:
     )
 
 
+def stale_products(product_versions: DataFrame) -> DataFrame:
+    """Products whose current version is an old one that was sent again, and what it hides.
+
+    Counters never fall, so the version that has counted the most events is the true newest.
+    """
+    figures = {
+        "missing_views": F.col("view_count"),
+        "missing_cart_adds": F.col("cart_adds"),
+        "missing_purchases": F.col("purchases"),
+        "missing_revenue": or_zero("revenue"),
+    }
+    progress = F.struct(F.expr("view_count + cart_adds + purchases"), "log_offset")
+    return (
+        product_versions.groupBy("product_id")
+        .agg(
+            F.max("log_offset").alias("current_offset"),
+            F.max_by("log_offset", progress).alias("newest_offset"),
+            *(
+                (F.max_by(value, progress) - F.max_by(value, "log_offset")).alias(name)
+                for name, value in figures.items()
+            ),
+        )
+        .where("newest_offset <> current_offset")
+    )
+
+
 def daily_product_activity(product_versions: DataFrame) -> DataFrame:
     """What each product gained per day: its closing totals less those of its previous day."""
     dated = product_versions.where(has("update_time")).withColumn(

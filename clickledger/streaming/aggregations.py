@@ -98,21 +98,17 @@ AGGREGATIONS = {
 def run_event_analytics(messages: DataFrame, deployment: Deployment) -> DataFrame:
     """Run all three aggregations side by side; when they end, report what their tables hold."""
     wait_for(start(messages, deployment).query for start in AGGREGATIONS.values())
-    return result_summary(messages.sparkSession, deployment)
+    spark = messages.sparkSession
+    return stack(*(summarize(result_table(spark, deployment, r).read(), r) for r in RESULTS))
 
 
-def result_summary(spark: SparkSession, deployment: Deployment) -> DataFrame:
-    """For each result table, its number of rows and the total of its headline figure."""
-
-    def summary(result: ResultSpec) -> DataFrame:
-        rows = result_table(spark, deployment, result).read()
-        return rows.agg(
-            F.lit(result.name).alias("result_table"),
-            F.count("*").alias("row_count"),
-            sum_or_zero(_HEADLINE_FIGURES[result.name]).cast("double").alias("total"),
-        )
-
-    return stack(*map(summary, RESULTS))
+def summarize(rows: DataFrame, result: ResultSpec) -> DataFrame:
+    """The number of current ``rows`` of ``result`` and the total of their headline figure."""
+    return rows.agg(
+        F.lit(result.name).alias("result_table"),
+        F.count("*").alias("row_count"),
+        sum_or_zero(_HEADLINE_FIGURES[result.name]).cast("double").alias("total"),
+    )
 
 
 def start_approx_product_counts(events: DataFrame, deployment: Deployment) -> Job:

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.operators.keyed import stack
 from clickledger.schemas import RESULTS, ResultSpec
-from clickledger.streaming.aggregations import AGGREGATIONS, update_log
-from clickledger.streaming.ingest import start_kafka_forwarding, start_serving_ingest
+from clickledger.serving.versions import current
+from clickledger.streaming.aggregations import AGGREGATIONS, summarize, update_log
+from clickledger.streaming.ingest import serving_table, start_kafka_forwarding, start_serving_ingest
 from clickledger.streaming.runtime import Deployment, wait_for
 
 
@@ -37,3 +39,12 @@ def run_pipeline(
         wait_for(consumers)
     else:
         wait_for(chain(producers, consumers))
+
+
+def serving_summary(spark: SparkSession, deployment: Deployment) -> DataFrame:
+    """Keys and headline total of each serving table; once caught up, those of its result table."""
+
+    def served(result: ResultSpec) -> DataFrame:
+        return current(serving_table(spark, deployment, result).read(), result)
+
+    return stack(*(summarize(served(result), result) for result in RESULTS))

@@ -5,6 +5,7 @@ import pytest
 
 from clickledger.operators import skew
 from clickledger.session import build_session
+from clickledger.streaming.runtime import Deployment
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -60,3 +61,17 @@ def settings(spark):
 def awkward_dir(tmp_path_factory) -> str:
     """A data folder of small tables full of ties, boundaries and broken values."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def data_dir(request, awkward_dir, data_root) -> str:
+    """Runs a test on the awkward tables, with hot keys split, and on the sample tables."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    request.getfixturevalue("eager_splitting")
+    return awkward_dir
+
+
+@pytest.fixture
+def deployment(tmp_path) -> Deployment:
+    return Deployment(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))

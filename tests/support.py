@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickledger.schemas import RAW_EVENTS, TABLE_SCHEMAS
+from clickledger.sources.files import stream_parquet
 
 START = datetime(2025, 4, 1, 12, tzinfo=UTC)
 
@@ -35,6 +37,12 @@ def event(event_type: str | None, time: datetime | None, **fields: object) -> di
     return {"event_type": event_type, "event_timestamp": time, **fields}
 
 
+def message(event_type: str, time: datetime, **fields: object) -> dict:
+    """A row of the event log as a sender writes it."""
+    written = time.replace(tzinfo=None).isoformat(timespec="microseconds")
+    return {"payload": json.dumps({"event_type": event_type, "event_timestamp": written, **fields})}
+
+
 def logged(rows: list[dict], first_offset: int = 0) -> list[dict]:
     """``rows`` with the log columns that they do not set themselves."""
     return [
@@ -54,10 +62,32 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType = RAW_EVENTS
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder with all standard tables; those not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table(logged(tables.get(name, [])), schema), folder / f"{name}.parquet")
+        rows = logged(tables.get(name, []))
+        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+class GrowingLog:
+    """A folder that stands in for one of the standard logs and gets a file per delivery."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str):
+        self.spark, self.schema, self.folder = spark, TABLE_SCHEMAS[table], folder / table
+        self.folder.mkdir()
+        self._delivered = 0
+
+    def deliver(self, rows: list[dict]) -> DataFrame:
+        """Add ``rows``, and return the whole log as a stream."""
+        table = arrow_table(logged(rows, self._delivered), self.schema)
+        unfinished = self.folder / "_unfinished"
+        pq.write_table(table, unfinished)
+        unfinished.rename(self.folder / f"{self._delivered}.parquet")
+        self._delivered += len(rows)
+        return self.stream()
+
+    def stream(self) -> DataFrame:
+        return stream_parquet(self.spark, str(self.folder), self.schema)
+
+
 def stored_rows(data_dir: Path | str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
