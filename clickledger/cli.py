@@ -19,7 +19,7 @@ from clickledger.schemas import PRODUCT_CATALOG, RESULTS, TABLE_SCHEMAS
 from clickledger.serving.ranges import PRESETS, TimeRange
 from clickledger.session import build_session
 from clickledger.sources import kafka
-from clickledger.sources.files import read_parquet, stream_parquet
+from clickledger.sources.files import read_parquet, stream_lines, stream_parquet
 from clickledger.streaming import aggregations, carts, categories, deduplication, ingest, windows
 from clickledger.streaming.dashboard import REFRESH_INTERVAL, start_auto_refresh
 from clickledger.streaming.pipeline import run_pipeline
@@ -132,8 +132,12 @@ def _plan_parameters(plan: Callable[..., DataFrame], options: argparse.Namespace
 def _source(options: argparse.Namespace, log: str) -> DataFrame:
     """The stream that the options name, with the columns of the standard table ``log``."""
     settings = dict(options.source_option)
-    if not options.kafka:
+    if options.input:
         return stream_parquet(_session(), options.input, TABLE_SCHEMAS[log], **settings)
+    if options.lines:
+        if log != "event_messages":
+            raise SystemExit("only the ingest and the three aggregations read --lines")
+        return stream_lines(_session(), options.lines, **settings)
     if log == "product_versions":
         raise SystemExit("this job reads the product serving table; name it with --input")
     messages = kafka.stream_topic(_session(), *options.kafka, **settings)
@@ -212,6 +216,7 @@ def _source_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     origin = options.add_mutually_exclusive_group(required=True)
     origin.add_argument("--input", help="a folder to which Parquet files are added")
+    origin.add_argument("--lines", help="a folder of text files with one JSON event per line")
     origin.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
     options.add_argument(
         "--source-option",

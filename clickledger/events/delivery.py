@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import has, is_type
-from clickledger.functions.numbers import or_zero, sum_without
+from clickledger.functions.numbers import or_zero, sum_or_zero, sum_without
 from clickledger.functions.times import MINUTE_MS, floor_ms, floor_time, to_ms, utc_date
 from clickledger.operators.ordered import max_before, scan
 from clickledger.schemas import PURCHASE
@@ -19,7 +19,7 @@ WATERMARK_DELAY = timedelta(seconds=5)
 CANDIDATE_DELAYS = (0, 5, 30, 60, 300, 3600, 86_400)
 
 # A quantile is off by at most one place in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 
 
 def same_event() -> list[Column]:

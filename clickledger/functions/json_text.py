@@ -38,6 +38,11 @@ def parse_object(text: Column, fields: Iterable[str] | None = None) -> Column:
     return F.explode(F.transform(F.array(values), head))
 
 
+def may_have_field(text: Column, name: str) -> Column:
+    """False only for JSON that cannot hold the ASCII key ``name``; far cheaper than parsing it."""
+    return text.contains(f'"{name}"') | text.contains("\\u00")
+
+
 def convert(text: Column, kind: DataType, time_separator: str) -> Column:
     """The text of a JSON value as ``kind``, or null if it cannot be one.
 

@@ -9,6 +9,7 @@ from clickledger.functions.numbers import sum_or_zero
 from clickledger.functions.times import utc_date
 from clickledger.operators.keyed import matching, stack
 from clickledger.schemas import DOUBLE, LONG, PURCHASE, schema_of
+from clickledger.session import shuffle_partitions
 from clickledger.sources.tables import KeyedTable
 
 _SUMS = {"first_revenue": DOUBLE, "final_revenue": DOUBLE, "purchase_rows": LONG, "late_rows": LONG}
@@ -51,7 +52,9 @@ class DailyRevenue:
                 F.array_distinct(F.flatten(F.collect_list("restated_on"))).alias("restated_on"),
             )
         )
-        self._table.commit(days, load)
+        # Each day is a folder of its own; left alone, one task would create them all in turn.
+        spread = days.repartition(shuffle_partitions(events.sparkSession), "event_date")
+        self._table.commit(spread, load)
 
     def read(self) -> DataFrame:
         """Each day's first and final revenue, and on how many later days it was restated."""

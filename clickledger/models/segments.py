@@ -1,6 +1,6 @@
 """Segments of users who browse and buy alike."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,10 @@ FIGURES = ("sessions", "views", "cart_adds", "purchases", "total_spent")
 # Fitting stops when no centre moves further than this, in standard deviations.
 CENTRE_TOLERANCE = 0.01
 
+# A start that spends a segment on a few outliers, such as a crawler, is tried again.
+MIN_SEGMENT_SHARE = 0.01
+MAX_STARTS = 4
+
 
 def segment_users(events: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Each user's figures and k-means ``segment``, numbered from the least to the most active.
@@ -41,11 +45,21 @@ def segment_users(events: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
 
     scaled = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments)]
     points = users.withColumn("features", F.array(*map(or_zero, scaled)))
-    # Spark's block solver fails if there are fewer distinct points than segments.
-    learner = KMeans(k=segments, seed=seed, tol=CENTRE_TOLERANCE, maxIter=100, solver="row")
-    model = learner.fit(points)
+    model = _cluster(points, segments, seed)
 
     centres = model.clusterCenters()
     by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
     return model.transform(points).select(*users.columns, segment.cast("int").alias("segment"))
+
+
+def _cluster(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    # Spark's block solver fails if there are fewer distinct points than segments.
+    learner = KMeans(k=segments, tol=CENTRE_TOLERANCE, maxIter=100, solver="row")
+    models = []
+    for start in range(MAX_STARTS):
+        models.append(learner.setSeed(seed + start).fit(points))
+        sizes = models[-1].summary.clusterSizes
+        if min(filter(None, sizes)) >= MIN_SEGMENT_SHARE * sum(sizes):
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)

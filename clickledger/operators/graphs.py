@@ -1,6 +1,6 @@
 """Connected components and shortest paths as repeated joins.
 
-Every pass ends in a reliable checkpoint, so a lost executor costs one pass at most. No step
+Every pass ends in a written table, so a lost executor costs one pass at most. No step
 collects the neighbours of a node: a hub is only a hot key in an aggregate or a salted join.
 """
 
@@ -31,11 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
         .distinct()
     )
-    while True:
+    while not _are_stars(links):
         hubs = find_hubs(links, "high", "low")
         links = materialize(_small_star(_large_star(links, hubs.on("low")), hubs.on("high")))
-        if not _any(links, F.col("moved")):
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return links.toDF("node", "component")
 
 
 def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         horizon += HOPS_PER_PASS
         nearest = stack(reached, found).groupBy("src").agg(F.min("depth").alias("depth"))
         reached = materialize(nearest)
-        if not _any(reached, F.col("depth") == horizon):
+        if reached.where(F.col("depth") == horizon).isEmpty():
             return reached.withColumnRenamed("src", "node")
 
 
@@ -75,25 +74,26 @@ def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand the greater neighbours of each node over to its least neighbour."""
-    return hubs.join(links, _least_neighbours(links, "low"), how="left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-    )
+    joined = hubs.join(links, _least_neighbours(links, "low"), how="left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand the lesser neighbours of each node over to the least of them."""
-    moves = F.col("low") != F.col("least")
+    follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
         hubs.join(links, _least_neighbours(links, "high"))
-        .select(
-            F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("least").alias("low"),
-            (F.col("moved") | moves).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
+        .select(follower.alias("high"), F.col("least").alias("low"))
+        .distinct()
     )
 
 
-def _any(rows: DataFrame, condition: Column) -> bool:
-    return not rows.where(condition).isEmpty()
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other."""
+    return (
+        links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+        .groupBy("node")
+        .agg(F.max("is_high").alias("follows"), F.count("*").alias("neighbours"))
+        .where("follows = 1 AND neighbours > 1")
+        .isEmpty()
+    )

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from clickledger.session import shuffle_partitions
 
 # The sample draws one row in this many, and fewer once it would exceed its greatest size.
-ROWS_PER_DRAW = 4096
+ROWS_PER_DRAW = 512
 MAX_DRAWS = 2**16
 
 # A key is hot if it would fill half a shuffle partition and is drawn at least this often, which
-# takes about 65,000 rows. Splitting a smaller key costs more than it saves.
+# takes about 8,000 rows. Splitting a smaller key costs more than it saves.
 MIN_HOT_DRAWS = 16
 
-# Hot keys are split so finely that each shuffle partition gets about this many pieces.
+# Hot keys are split so finely that each shuffle partition gets about this many pieces, as long as
+# the sample holds a few draws for each piece.
 PIECES_PER_PARTITION = 32
+DRAWS_PER_PIECE = 4
 
 
 def draw(rows: DataFrame, value: Column) -> DataFrame:
@@ -67,7 +69,8 @@ class HotKeys:
         for value, draws in Counter(hashes).items():
             partitions_filled = partitions * draws / len(hashes)
             if draws >= MIN_HOT_DRAWS and partitions_filled >= 0.5:
-                pieces[value] = min(draws, round(partitions_filled * PIECES_PER_PARTITION))
+                wanted = min(partitions_filled * PIECES_PER_PARTITION, draws / DRAWS_PER_PIECE)
+                pieces[value] = max(2, round(wanted))
         return cls(tuple(keys), pieces)
 
     def on(self, *keys: str) -> "HotKeys":

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.sources.filesystem import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Spark drops a checkpoint of this session once no DataFrame refers to it any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and iterations repeat their plans, so their compiled code is worth sharing.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -29,6 +29,11 @@ def build_session(
     return builder.config(map=_DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many partitions the session spreads a shuffle, before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -44,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickledger-"))
     return context.getCheckpointDir()
@@ -56,8 +61,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any lost executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any lost executor.
+
+    Unlike a checkpoint, Parquet is read by column and tells the planner its true size. A
+    checkpoint inherits an estimate, which each pass of an iteration would raise to a power.
+    The files are removed when the application ends.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    path = new_workspace(spark, "intermediate")
+    rows.write.parquet(path)
+    FileSystem(spark, path).remove_on_exit(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,10 @@
-"""Reading Parquet logs and tables with their declared schemas, at once or as a stream."""
+"""Reading logs and tables from files with their declared schemas, at once or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.schemas import TABLE_SCHEMAS
+from clickledger.schemas import LONG, TABLE_SCHEMAS
 from clickledger.sources.filesystem import FileSystem
 
 
@@ -25,6 +26,20 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     return reader.options(**options).parquet(path)
 
 
+def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Text files with one message per line, such as a replay, as a stream of event messages.
+
+    A line has no offset, so this does not serve the jobs and audits that go by delivery order.
+    """
+    lines = spark.readStream.options(**options).text(folder)
+    return lines.select(
+        F.lit(None).cast(LONG).alias("log_offset"),
+        F.lit(0).alias("source_partition"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("payload"),
+    )
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

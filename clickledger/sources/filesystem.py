@@ -52,3 +52,6 @@ class FileSystem:
 
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
+
+    def remove_on_exit(self, path: str) -> None:
+        self._fs.deleteOnExit(self._path(path))

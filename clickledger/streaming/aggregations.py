@@ -6,13 +6,14 @@ them as keyed JSON updates to the log ``updates/<name>``.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.analytics.sketches import distinct_sketch
 from clickledger.events.codec import timed_events
 from clickledger.events.delivery import WATERMARK_DELAY
 from clickledger.functions.events import amount_spent, has, is_type
+from clickledger.functions.json_text import may_have_field
 from clickledger.functions.numbers import sum_or_zero
 from clickledger.metrics import products
 from clickledger.metrics.active_users import WINDOW
@@ -74,7 +75,9 @@ def start_product_analytics(messages: DataFrame, deployment: Deployment) -> Job:
     The ids already counted are state entries of their own rather than a set inside the product's
     row, so a batch costs as much as its events, however popular a product has been.
     """
-    events = timed_events(messages, ["product_id", "event_type", *products.DESCRIPTION, "total_amount"])
+    messages = messages.where(may_have_field(F.col("payload"), "product_id"))
+    fields = ["product_id", "event_type", *products.DESCRIPTION, "total_amount"]
+    events = timed_events(messages, fields)
     counted = products.counted_events(timed_events(messages, products.COUNTED_KEY))
     totals = products.add_up(
         products.delivery_figures(events), products.counter_increments(first_sightings(counted))
@@ -119,10 +122,11 @@ def start_approx_product_counts(events: DataFrame, deployment: Deployment) -> Jo
     name = "approx_product_counts"
     schema = schema_of(product_id=STRING, **dict.fromkeys(products.COUNTERS, LONG), revenue=DOUBLE)
     table = KeyedTable(events.sparkSession, deployment.table_path(name), schema, PRODUCTS.keys)
-    estimates = [
-        F.hll_sketch_estimate(distinct_sketch(F.when(is_type(kind), F.col("event_id")))).alias(column)
-        for column, kind in products.COUNTERS.items()
-    ]
+
+    def estimate(kind: str) -> Column:
+        return F.hll_sketch_estimate(distinct_sketch(F.when(is_type(kind), F.col("event_id"))))
+
+    estimates = (estimate(kind).alias(column) for column, kind in products.COUNTERS.items())
     totals = (
         events.where(has("product_id"))
         .groupBy("product_id")

@@ -5,7 +5,7 @@ functions use aggregates instead, which reduce the copies before the shuffle and
 small entry per key. They need the ``update`` output mode.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import has
@@ -24,17 +24,27 @@ def first_sightings(keys: DataFrame) -> DataFrame:
 
 
 def append_admitted(
-    rows: DataFrame, admitted: DataFrame, name: str, deployment: Deployment, table: AppendTable
+    rows: DataFrame,
+    admitted: DataFrame,
+    name: str,
+    deployment: Deployment,
+    table: AppendTable,
+    offsets_repeat: bool = False,
 ) -> Job:
     """Append one of ``rows`` for each ``log_offset`` that ``admitted`` emits in the same batch.
 
-    The two streams meet only within a batch, so the rows themselves never enter the state.
+    The two streams meet only within a batch, so the rows themselves never enter the state. If
+    ``offsets_repeat``, the copies of a row are reduced before the shuffle, at the cost of a sort.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        matched = batch.groupBy("log_offset").agg(
-            F.first("row", ignorenulls=True).alias("row"), F.bool_or("admitted").alias("admitted")
-        )
+        is_admitted = F.bool_or("admitted")
+        if offsets_repeat:
+            one_copy = F.first("row", ignorenulls=True).alias("row")
+            matched = batch.groupBy("log_offset").agg(one_copy, is_admitted.alias("admitted"))
+        else:
+            same_offset = Window.partitionBy("log_offset")
+            matched = batch.withColumn("admitted", is_admitted.over(same_offset))
         table.commit(matched.where(has("row", "admitted")).select("row.*"), batch_id)
 
     both = stack(

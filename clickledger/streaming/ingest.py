@@ -25,8 +25,9 @@ QUARANTINE = schema_of(
 
 
 def accepted_table(spark: SparkSession, deployment: Deployment) -> AppendTable:
-    """The valid events, typed. It can stand in for ``raw_events`` in every batch job."""
-    return AppendTable(spark, deployment.table_path("accepted_events"), ACCEPTED_EVENTS)
+    """The valid events, typed and partitioned by day. It can stand in for ``raw_events``."""
+    path = deployment.table_path("accepted_events")
+    return AppendTable(spark, path, ACCEPTED_EVENTS, partition_by=["event_date"])
 
 
 def quarantine_table(spark: SparkSession, deployment: Deployment) -> AppendTable:
@@ -48,7 +49,8 @@ def start_event_ingest(messages: DataFrame, deployment: Deployment) -> Job:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            accepted.commit(batch.where(is_accepted), batch_id)
+            # Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
+            accepted.commit(batch.where(is_accepted).hint("rebalance", "event_date"), batch_id)
             rejected = batch.where(~is_accepted).withColumn("violations", broken_rules)
             quarantine.commit(rejected, batch_id)
 
@@ -73,6 +75,7 @@ def start_serving_ingest(
         f"serving_{result.name}",
         deployment,
         serving_table(updates.sparkSession, deployment, result),
+        offsets_repeat=True,
     )
 
 

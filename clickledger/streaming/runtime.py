@@ -11,25 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.functions.times import duration
-from clickledger.session import new_workspace
+from clickledger.session import is_single_machine, new_workspace
 from clickledger.sources.filesystem import FileSystem
 from clickledger.sources.tables import BatchedTable
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 # Spark refuses to chain updating aggregates because a watermark could make the second drop
-# rows of the first. The jobs that chain them have no watermark.
-_REQUIRED_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+# rows of the first. The jobs in update mode have no watermark.
+_UPDATE_MODE_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
-# Used unless the session says otherwise: state on disk rather than on the heap, checkpoints that
-# cost as much as the changes, and visits merged before the shuffle so a hot user stays small.
+# Used unless the session says otherwise.
 _DEFAULT_SETTINGS = {
+    # State on disk rather than on the heap, with checkpoints that cost as much as the changes.
     "spark.sql.streaming.stateStore.providerClass": (
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Visits are merged before the shuffle, so that a hot user stays small.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch is cached for moments only, and compressing it costs as much as decoding it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On a local disk Hadoop already keeps a checksum for each file, and Spark's usual way of
@@ -97,7 +100,7 @@ def keep_table(
     """
     checkpoint = deployment.checkpoint_path(name)
     if table.batch_ids() and not FileSystem(stream.sparkSession, checkpoint).exists(checkpoint):
-        raise ValueError(f"{table.path} holds batches of a query whose checkpoint is not {checkpoint}")
+        raise ValueError(f"{table.path} was filled by a query whose checkpoint is not {checkpoint}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -128,9 +131,12 @@ def start_query(
     else:
         writer = writer.trigger(processingTime=duration(deployment.interval))
 
-    defaults = _DEFAULT_SETTINGS
-    if FileSystem(spark, checkpoint).is_local:
-        defaults = defaults | _LOCAL_DISK_SETTINGS
+    defaults = _DEFAULT_SETTINGS | (_UPDATE_MODE_SETTINGS if mode == "update" else {})
+    if is_single_machine(spark):
+        # Each partition has a state store of its own, and 200 of them overwhelm a few cores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if FileSystem(spark, checkpoint).is_local:
+            defaults |= _LOCAL_DISK_SETTINGS
     with _starting, _settings_for_start(spark, defaults):
         return writer.start()
 
@@ -160,16 +166,11 @@ def cached(batch: DataFrame) -> Iterator[None]:
 @contextmanager
 def _settings_for_start(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need only hold that long."""
-    before = {key: spark.conf.get(key, None) for key in (*defaults, *_REQUIRED_SETTINGS)}
-    applied = {key: value for key, value in defaults.items() if before[key] is None}
-    applied |= _REQUIRED_SETTINGS
+    applied = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in applied.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key in applied:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
+            spark.conf.unset(key)

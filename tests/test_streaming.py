@@ -8,11 +8,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickledger.events.codec import encode_events, write_replay
 from clickledger.functions.times import EPOCH, epoch_ms
+from clickledger.metrics.sessions import session_by_id
 from clickledger.plans import plain_sql
 from clickledger.schemas import ACTIVE_USERS, PRODUCTS, RESULTS, SESSIONS
 from clickledger.serving.versions import current
-from clickledger.sources.files import read_table
+from clickledger.sources.files import read_table, stream_lines
 from clickledger.sources.tables import BatchedTable
 from clickledger.streaming import aggregations, carts, categories, deduplication, ingest, windows
 from clickledger.streaming.dashboard import start_auto_refresh
@@ -20,6 +22,7 @@ from clickledger.streaming.pipeline import run_pipeline
 from tests.support import (
     GrowingLog,
     assert_matches_sql,
+    assert_same_rows,
     at,
     dicts,
     event,
@@ -135,6 +138,21 @@ def test_only_changed_products_are_published_as_json_key_and_value(spark, tmp_pa
     }
 
 
+def test_a_replay_of_stored_events_rebuilds_the_sessions(spark, tmp_path, deployment, awkward_dir):
+    events, replay = read_table(spark, awkward_dir, "raw_events"), str(tmp_path / "replay")
+    write_replay(encode_events(events), replay)
+    rebuilt = aggregations.start_session_analytics(stream_lines(spark, replay), deployment).finish()
+    backfilled = session_by_id(events.where("event_timestamp IS NOT NULL"))
+    assert_same_rows(tuples(rebuilt), tuples(backfilled))
+
+
+def test_a_product_is_found_under_an_escaped_field_name(spark, tmp_path, deployment):
+    payload = '{"event_timestamp": "2025-04-01T12:00:00", "product\\u005fid": "p"}'
+    stream = GrowingLog(spark, tmp_path, "event_messages").deliver([{"payload": payload}])
+    table = aggregations.start_product_analytics(stream, deployment).finish()
+    assert tuples(table, "product_id") == [("p",)]
+
+
 def test_a_second_run_without_new_messages_changes_no_table(spark, tmp_path, deployment):
     log = GrowingLog(spark, tmp_path, "event_messages")
     ids = {"user_id": "u", "session_id": "s", "product_id": "p"}
