@@ -51,7 +51,8 @@ def automated_actors(events: DataFrame, rules: AutomationRules = DEFAULT_RULES)
     ``active_minutes`` is the number of per-minute counts in which an actor appears, and
     ``product_view_share`` its part of all product views.
     """
-    signs = F.array_compact(F.array(*(F.when(holds, name) for name, holds in rules.signs().items())))
+    shown = (F.when(holds, name) for name, holds in rules.signs().items())
+    signs = F.array_compact(F.array(*shown))
     all_views = events.agg(count_type(PRODUCT_VIEW)).scalar()
     return (
         _activity_profiles(events)
@@ -112,7 +113,8 @@ def _activity_profiles(events: DataFrame) -> DataFrame:
             "actor_id",
         )
         .where("actor_id <> ''")
-        .groupBy("actor_field", "actor_id", floor_time("event_timestamp", MINUTE_MS).alias("minute"))
+        .withColumn("minute", floor_time("event_timestamp", MINUTE_MS))
+        .groupBy("actor_field", "actor_id", "minute")
         .agg(
             F.count("*").alias("event_rows"),
             count_type(PAGE_VIEW).alias("page_views"),

@@ -153,7 +153,8 @@ def _counted_members(events: DataFrame) -> DataFrame:
     Figure 0 counts users and the others the funnel's events. A member that also occurs under
     another combination gets a row of its own, with its id in ``member``.
     """
-    ids = F.array("user_id", *(F.when(is_type(kind), F.col("event_id")) for kind in FUNNEL.values()))
+    event_ids = (F.when(is_type(kind), F.col("event_id")) for kind in FUNNEL.values())
+    ids = F.array("user_id", *event_ids)
     # After the distinct, even the busiest member has just one row per combination.
     is_widespread = F.count("*").over(Window.partitionBy("member", "figure")) > 1
     return (

@@ -1,6 +1,6 @@
 """The shop's pages: how they are used, and how visitors move between them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import has, is_type, page_of
@@ -23,7 +23,7 @@ PROBABILITY_TOLERANCE = 5e-6
 
 def page_views(events: DataFrame) -> DataFrame:
     """The page views that name a page, with ``page``: the URL without query and fragment."""
-    return events.where(is_type(PAGE_VIEW)).withColumn("page", page_of("page_url")).where(has("page"))
+    return events.withColumn("page", page_of("page_url")).where(is_type(PAGE_VIEW) & has("page"))
 
 
 def page_engagement(events: DataFrame) -> DataFrame:

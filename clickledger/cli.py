@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickledger.analytics.sketches import DailyUserSketches
 from clickledger.events.codec import decode_events
+from clickledger.loads.compaction import CompactedLog
 from clickledger.loads.current_products import CurrentProducts
 from clickledger.loads.daily_revenue import DailyRevenue
 from clickledger.loads.product_totals import ProductTotals
@@ -104,6 +105,12 @@ def _load(options: argparse.Namespace) -> None:
     table(_session(), options.table).apply(rows, options.number)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Store the last message of each key of an update log, without the deleted keys."""
+    messages = read_parquet(_session(), options.input, TABLE_SCHEMAS["result_messages"])
+    CompactedLog(_session(), options.table).rebuild(messages)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Recompute the dashboard's panels from the product serving table, again and again."""
     interval = None if options.once else options.interval or REFRESH_INTERVAL
@@ -183,11 +190,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_serve, source, deployment).add_argument("result", choices=_RESULTS_BY_NAME)
 
-    load = command(_load)
+    load, compact = command(_load), command(_compact)
     load.add_argument("load", choices=LOADS)
-    load.add_argument("--input", required=True, help="the newly arrived rows, as Parquet")
-    load.add_argument("--table", required=True, help="folder of the stored table")
     load.add_argument("--number", required=True, type=int, help="0 for the first load, and so on")
+    for batch_job in (load, compact):
+        batch_job.add_argument("--input", required=True, help="the rows of the log, as Parquet")
+        batch_job.add_argument("--table", required=True, help="folder of the stored table")
 
     dashboard = command(_dashboard, deployment)
     dashboard.add_argument("--serving", required=True, help="folder of the product serving table")

@@ -88,9 +88,8 @@ def purchase_amount_check(events: DataFrame) -> DataFrame:
     expected = F.bround(F.col("price") * F.col("quantity"), 2)
     return (
         events.where(is_type(PURCHASE) & is_finite("price") & is_finite("total_amount"))
-        .select(
-            "log_offset", "order_id", "product_id", "total_amount", expected.alias("expected_amount")
-        )
+        .withColumn("expected_amount", expected)
+        .select("log_offset", "order_id", "product_id", "total_amount", "expected_amount")
         .where(F.abs(F.col("total_amount") - F.col("expected_amount")) >= AMOUNT_TOLERANCE)
     )
 

@@ -48,7 +48,8 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 def conversion_rate(converted: Column | str, offered: Column | str) -> Column:
     """A percentage as the dashboard shows it: one decimal, halves going to the even digit."""
-    return F.bround(percent(converted, offered), 1)
+    # ``bround`` would see 17 of 2000 as 0.8500000000000001 and miss the tie.
+    return F.rint(percent(converted, offered) * 10) / 10
 
 
 def log_scale(value: Column | str) -> Column:

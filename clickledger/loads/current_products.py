@@ -37,8 +37,8 @@ class CurrentProducts:
 
     def apply(self, messages: DataFrame, load: int) -> None:
         """Merge the load numbered ``load``, counting from 0. Merging it again changes nothing."""
-        newer = newer_than(product_changes(messages), self._table.read(), PRODUCTS.keys, "log_offset")
-        self._table.commit(newer, load)
+        changes, stored = product_changes(messages), self._table.read()
+        self._table.commit(newer_than(changes, stored, PRODUCTS.keys, "log_offset"), load)
 
     def read(self) -> DataFrame:
         """The products that are present now."""

@@ -53,7 +53,6 @@ def forecast_revenue(
         hours.where("day >= 0")
         .join(weekdays, "weekday", "left")
         .join(levels, "time_of_day", "left")
-        .select(
-            "hour_start", F.col("revenue").alias("actual_revenue"), forecast.alias("forecast_revenue")
-        )
+        .select("hour_start", "revenue", forecast)
+        .toDF("hour_start", "actual_revenue", "forecast_revenue")
     )

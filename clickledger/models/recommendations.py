@@ -78,7 +78,8 @@ def _associations(interactions: DataFrame) -> DataFrame:
     pairs = materialize(
         steps.where("before <> product_id")
         .groupBy(
-            F.least("before", "product_id").alias("a"), F.greatest("before", "product_id").alias("b")
+            F.least("before", "product_id").alias("a"),
+            F.greatest("before", "product_id").alias("b"),
         )
         .agg(F.count_distinct("user_id").alias("moves"))
     )

@@ -93,8 +93,8 @@ def scan(
     hot = HotKeys.among([key for key, _ in drawn], keys, shuffle_partitions(rows.sparkSession))
     kept = [name for name in rows.columns if name not in measures]
     if not hot.pieces:
-        whole_key = Window.partitionBy(*keys).orderBy(*order)
-        return rows.select(*kept, *(_fold(m, whole_key).alias(name) for name, m in measures.items()))
+        by_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.select(*kept, *(_fold(m, by_key).alias(name) for name, m in measures.items()))
 
     chunked = _with_chunk(rows, position, hot, _even_cuts(drawn, hot))
     within_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)

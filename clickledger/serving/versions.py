@@ -8,7 +8,7 @@ from clickledger.functions.numbers import or_zero, round_cents, sum_or_zero
 from clickledger.functions.times import MINUTE_MS, date_of_ms, floor_ms
 from clickledger.operators.keyed import latest_by_key
 from clickledger.operators.ordered import running_sum, scan
-from clickledger.schemas import PRODUCTS, SESSIONS, ResultSpec
+from clickledger.schemas import SESSIONS, ResultSpec
 from clickledger.serving.ranges import TimeRange
 from clickledger.session import materialize
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.functions.times import instant
-from clickledger.schemas import DOUBLE, LONG, PRODUCTS, STRING, TIMESTAMP, schema_of
+from clickledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from clickledger.serving.panels import refresh_dashboard
 from clickledger.serving.ranges import TimeRange
 from clickledger.sources.tables import SnapshotTable

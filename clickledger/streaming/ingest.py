@@ -37,7 +37,8 @@ def quarantine_table(spark: SparkSession, deployment: Deployment) -> AppendTable
 
 def serving_table(spark: SparkSession, deployment: Deployment, result: ResultSpec) -> AppendTable:
     """The append-only table of every received version of ``result``."""
-    return AppendTable(spark, deployment.table_path(f"serving/{result.name}"), result.serving_schema)
+    path = deployment.table_path(f"serving/{result.name}")
+    return AppendTable(spark, path, result.serving_schema)
 
 
 def start_event_ingest(messages: DataFrame, deployment: Deployment) -> Job:
@@ -54,7 +55,8 @@ def start_event_ingest(messages: DataFrame, deployment: Deployment) -> Job:
             rejected = batch.where(~is_accepted).withColumn("violations", broken_rules)
             quarantine.commit(rejected, batch_id)
 
-    triaged = triage_messages(messages).withColumn("payload", F.when(~is_accepted, F.col("payload")))
+    rejected_payload = F.when(~is_accepted, F.col("payload"))
+    triaged = triage_messages(messages).withColumn("payload", rejected_payload)
     return keep_table(triaged, "event_ingest", deployment, accepted, write)
 
 

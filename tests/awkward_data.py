@@ -22,8 +22,9 @@ _SHIFTS_MS = [-90_000, -1, 0, 0, 1, 5000, 59_999, 60_000, 64_999, 65_000]
 _SHIFTS_MS += [1_799_999, 1_800_000, 1_800_001, 1_805_000]
 
 # U+FFFD sorts before the emoji by code point but after it in UTF-16.
-_TEXTS = ["", " ", "null", "Mug", "mug", "caf\u00e9", "cafe\u0301", "\ufffd", "\U0001f600", 'a"b\t\\']
-_PAGES = [f"https://shop.example/{path}" for path in ("", "a", "a?x=1", "b#top", "c", "d", "e", "f")]
+_TEXTS = ["", " ", "null", "Mug", "mug", "caf\u00e9", "cafe\u0301", 'a"b\t\\']
+_TEXTS += ["\ufffd", "\U0001f600"]
+_PAGES = [f"https://shop.example/{path}" for path in ("", "a", "a?x=1", "b#top", *"cdef")]
 _OUTSIDE = ["https://Ads.test:8443/r", "http://\u00c9cho.test?to=a://b", "unknown", "x:///", ""]
 _NOT_OBJECTS = [None, "", "  ", "ping", "null", "7", "[{}]", '{"event_id":"e1"', "{} {}", "{}}"]
 

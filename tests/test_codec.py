@@ -44,7 +44,7 @@ def test_only_single_json_objects_give_a_row(spark):
         ),
         (
             "product_name",
-            {'" Mug "': " Mug ", '""': "", r'"café\t\""': 'café\t"', "null": None}
+            {'" Mug "': " Mug ", '""': "", r'"caf\u00e9\t\""': 'café\t"', "null": None}
             | {"42": "42", "9" * 25: "9" * 25, "2.25": "2.25", "1.50": "1.5", "true": "true"},
         ),
         (
@@ -89,7 +89,7 @@ def test_encoded_events_decode_to_the_fields_of_their_type(spark, data_dir):
 
 
 def test_a_replay_holds_one_message_per_line(spark, tmp_path):
-    names = ["two\nlines", "\r\x00 \U0001f600"]
+    names = ["two\nlines", "\r\x00\u2028\U0001f600"]
     events = frame(spark, [event("product_view", at(0.12), product_name=name) for name in names])
     write_replay(encode_events(events), str(tmp_path / "replay"))
 

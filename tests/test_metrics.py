@@ -45,7 +45,7 @@ def test_the_last_version_in_the_changelog_holds_the_totals(spark, data_dir):
     assert_same_rows(tuples(last), tuples(product_analytics(events).drop("update_time")))
 
 
-def test_product_totals_read_only_their_columns_and_do_not_multiply_rows(spark, data_root, settings):
+def test_product_totals_prune_the_scan_and_do_not_multiply_rows(spark, data_root, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(product_analytics(read_events(spark, str(data_root / "sf0.001"))))
     assert "IsNotNull(product_id)" in plan

@@ -135,7 +135,7 @@ def test_suggestions_are_the_exact_top_of_all_new_products(
     monkeypatch.setattr(recommendations, "_RANKS_PER_BLOCK", 7)
     before, _ = products_by_user(awkward_dir)
     products = set().union(*before.values())
-    top, everything = (suggestions_by_user(spark, awkward_dir, size) for size in (10, len(products)))
+    top, everything = (suggestions_by_user(spark, awkward_dir, n) for n in (10, len(products)))
     assert top.keys() <= before.keys()
     for user, known in before.items():
         ranked = everything[user]

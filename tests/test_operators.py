@@ -68,7 +68,7 @@ def test_a_scan_equals_a_plain_window(spark, eager_splitting, keys, first):
                 pick([True, None]),
                 pick([None, at(0), at(0.0004), at(0.0005), at(days=-30_000)]),
                 pick([None, -0.0, 0.0, 1.5, math.inf, math.nan]),
-                pick([None, "", 'a"\\', "�", "\U0001f600"]),
+                pick([None, "", 'a"\\', "\ufffd", "\U0001f600"]),
                 row,
                 pick([None] * 8 + [-3, 1, 8]),
             )

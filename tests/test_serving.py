@@ -44,11 +44,13 @@ def test_rates_round_half_to_even_and_are_null_without_a_divisor(spark):
         spark,
         {"product_name": "a", "view_count": 400, "cart_adds": 1, "purchases": 3},
         {"product_name": "b", "view_count": 0, "cart_adds": 0, "purchases": 1},
+        {"product_name": "c", "view_count": 2000, "cart_adds": 17, "purchases": 0},
     )
     table = panels.product_performance(rows, EVERYTHING)
     assert tuples(table, "product_name", "view_to_cart", "cart_to_purchase") == [
         ("a", 0.2, 300.0),
         ("b", None, None),
+        ("c", 0.8, 0.0),
     ]
 
 

@@ -178,7 +178,9 @@ def test_the_pipeline_resumes_and_serves_every_version(spark, tmp_path, deployme
         sale = message("purchase", at(second), total_amount=3, **ids)
         run_pipeline(log.deliver([sale]), deployment)
 
-    minutes, products, sessions = (ingest.serving_table(spark, deployment, r).read() for r in RESULTS)
+    minutes, products, sessions = (
+        ingest.serving_table(spark, deployment, result).read() for result in RESULTS
+    )
     assert tuples(minutes, "window_start", "active_users") == [(epoch_ms(at(0)), 1)]
     assert tuples(products, "update_time", "revenue") == [
         (epoch_ms(at(0)), 3.0),
@@ -229,7 +231,8 @@ def test_a_visit_survives_a_pause_of_exactly_the_gap(spark, tmp_path, deployment
 
 def test_estimated_counters_ignore_a_redelivery_after_a_restart(spark, tmp_path, deployment):
     log = GrowingLog(spark, tmp_path, "raw_events")
-    sales = [event("purchase", None, event_id=e, product_id="p", total_amount=1.0) for e in ("", "e")]
+    sale = event("purchase", None, product_id="p", total_amount=1.0)
+    sales = [sale | {"event_id": event_id} for event_id in ("", "e")]
     for _ in range(2):
         table = aggregations.start_approx_product_counts(log.deliver(sales), deployment).finish()
     assert tuples(table) == [("p", 0, 0, 2, 4.0)]

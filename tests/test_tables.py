@@ -53,10 +53,10 @@ def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path, rows, monk
 @pytest.mark.parametrize("compact_every", [2, 32])
 def test_upserts_keep_the_last_row_of_each_key(spark, tmp_path, rows, compact_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=compact_every)
-    batches = [[("a", 1), (None, 1), ("b", 1)], [(None, 2)], [], [("a", None), ("c", 4)], [("c", 5)]]
+    batches = [{"a": 1, None: 1, "b": 1}, {None: 2}, {}, {"a": None, "c": 4}, {"c": 5}]
     expected = {}
     for number, batch in enumerate(batches):
-        table.commit(rows(*batch), number)
+        table.commit(rows(*batch.items()), number)
         expected.update(batch)
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
     assert tuples(table.read_before(2)) == [(None, 2), ("a", 1), ("b", 1)]
