@@ -22,7 +22,7 @@ HASHED_FEATURES = 4096
 REGULARIZATION = 0.002
 MAX_ITERATIONS = 30
 
-_USER_HISTORY = {"past_views": PRODUCT_VIEW, "past_carts": ADD_TO_CART, "past_purchases": PURCHASE}
+_USER_HISTORY = {"past_views": PRODUCT_VIEW, "past_purchases": PURCHASE}
 
 
 def score_carts(events: DataFrame, cut: datetime) -> DataFrame:

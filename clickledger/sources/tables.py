@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clickledger.operators.keyed import latest_by_key, not_matching
 from clickledger.schemas import LONG
-from clickledger.sources.files import stream_parquet
+from clickledger.sources.files import read_parquet, stream_parquet
 from clickledger.sources.filesystem import FileSystem
 
 BATCH = "batch"
@@ -91,10 +91,10 @@ class AppendTable(BatchedTable):
     """A table to which each batch adds rows. Any Parquet reader can read its folder."""
 
     def read(self) -> DataFrame:
-        return self._read(self.batch_ids()).drop(BATCH)
+        return read_parquet(self.spark, self.path, self.schema)
 
     def stream(self) -> DataFrame:
-        """All rows so far, then those of each new batch."""
+        """All rows so far, then those of each new batch. Partition columns read as null."""
         return stream_parquet(self.spark, self.path, self.schema)
 
 

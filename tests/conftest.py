@@ -16,6 +16,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC and not on a full hour, to expose anything that depends on the zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

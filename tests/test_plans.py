@@ -1,5 +1,7 @@
 """Every named query against the plain SQL that states its result."""
 
+from pathlib import Path
+
 import pytest
 
 from clickledger.plans import all_plans, plain_sql
@@ -11,6 +13,11 @@ STATED = [name for name in PLANS if plain_sql(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in PLANS if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_matches_its_sql_on_the_sample(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")

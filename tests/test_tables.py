@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger.schemas import LONG, RESULT_MESSAGES, STRING, schema_of
-from clickledger.session import CHECKPOINT_DIR, new_workspace, shared_folder
+from clickledger.session import CHECKPOINT_DIR, materialize, new_workspace, shared_folder
 from clickledger.sources import kafka
 from clickledger.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from tests.support import at, frame, tuples
+from tests.support import at, frame, physical_plan, tuples
 
 SCHEMA = schema_of(key=STRING, value=LONG)
 
@@ -80,6 +80,13 @@ def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
     assert Path(first).is_relative_to(spark.conf.get(CHECKPOINT_DIR, None) or shared_folder(spark))
 
 
+def test_materialized_rows_are_read_back_from_the_shared_folder(spark):
+    stored = materialize(spark.range(100).select(F.expr("uuid()").alias("drawn")))
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
+    assert "uuid" not in physical_plan(stored)
+    assert stored.distinct().count() == 100
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
