@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import has
@@ -14,17 +14,15 @@ WINDOW = timedelta(minutes=1)
 
 def active_users(events: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Distinct known users in each window that holds an event, however late it arrived."""
-    size_ms = to_ms(window)
-    return (
-        events.where(has("event_timestamp"))
-        .groupBy(floor_ms(F.unix_millis("event_timestamp"), size_ms).alias("start_ms"))
-        .agg(F.count_distinct("user_id").alias("active_users"))
-        .select(
-            F.timestamp_millis("start_ms").alias("window_start"),
-            F.timestamp_millis(F.col("start_ms") + size_ms).alias("window_end"),
-            "active_users",
-        )
-    )
+    start = floor_ms(F.unix_millis("event_timestamp"), to_ms(window))
+    return _count_users(events.where(has("event_timestamp")), start, to_ms(window))
+
+
+def sliding_active_users(user_minutes: DataFrame, minutes: int) -> DataFrame:
+    """Distinct known users of each span of ``minutes``, from rows of ``user_id, minute_ms``."""
+    minute = F.col("minute_ms")
+    starts = F.sequence(minute - (minutes - 1) * MINUTE_MS, minute, F.lit(MINUTE_MS))
+    return _count_users(user_minutes, F.explode(starts), minutes * MINUTE_MS)
 
 
 def peak_active_users(events: DataFrame, period: TimeRange) -> DataFrame:
@@ -46,3 +44,16 @@ def peak_active_users(events: DataFrame, period: TimeRange) -> DataFrame:
             F.avg("active_users").alias("mean_users"),
         )
     )
+
+
+def _count_users(rows: DataFrame, start_ms: Column, size_ms: int) -> DataFrame:
+    return (
+        rows.select("user_id", start_ms.alias("start_ms"))
+        .groupBy("start_ms")
+        .agg(F.count_distinct("user_id").alias("active_users"))
+        .select(
+            F.timestamp_millis("start_ms").alias("window_start"),
+            F.timestamp_millis(F.col("start_ms") + size_ms).alias("window_end"),
+            "active_users",
+        )
+    )

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from clickledger.events.delivery import WATERMARK_DELAY
 from clickledger.functions.events import amount_spent, count_type, has
 from clickledger.functions.numbers import sum_or_zero
-from clickledger.functions.times import duration
-from clickledger.metrics.active_users import WINDOW
+from clickledger.functions.times import MINUTE_MS, duration, floor_ms
+from clickledger.metrics.active_users import WINDOW, sliding_active_users
+from clickledger.operators.keyed import stack
 from clickledger.schemas import ACTIVE_USERS, DOUBLE, LONG, PURCHASE, STRING, TIMESTAMP, schema_of
-from clickledger.sources.tables import AppendTable
-from clickledger.streaming.runtime import Deployment, Job, keep_table
+from clickledger.sources.tables import AppendTable, SnapshotTable
+from clickledger.streaming.runtime import Deployment, Job, cached, keep_table
 
-SLIDING_WINDOW = timedelta(minutes=5)
+SLIDING_MINUTES = 5
 VISIT_GAP = timedelta(minutes=30)
 VISITS = schema_of(
     user_id=STRING,
@@ -24,6 +25,7 @@ VISITS = schema_of(
     purchases=LONG,
     total_spent=DOUBLE,
 )
+_USER_MINUTES = schema_of(user_id=STRING, minute_ms=LONG)
 
 # Spark's first watermark is the epoch, which would drop events from clocks that were reset to
 # just before 1970. Watermarks therefore run, and are reported, exactly 2000 years ahead.
@@ -31,19 +33,15 @@ _CLOCK_LEAD_MICROS = timedelta(days=730_485) // timedelta(microseconds=1)
 
 
 def windowed_active_users(
-    events: DataFrame,
-    size: timedelta = WINDOW,
-    slide: timedelta | None = None,
-    delay: timedelta = WATERMARK_DELAY,
+    events: DataFrame, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
 ) -> DataFrame:
     """Distinct known users of each closed window; events of closed windows are dropped.
 
     The state has one entry per open window and user, so a busy minute is spread over all tasks.
     """
-    window = F.window("clock", duration(size), duration(slide or size))
     return (
         _with_clock(events, delay)
-        .groupBy(window, "user_id")
+        .groupBy(F.window("clock", duration(size)), "user_id")
         .count()
         .groupBy("window")
         .agg(F.count("user_id").alias("active_users"))
@@ -77,12 +75,40 @@ def visits(
 
 
 def start_sliding_active_users(
-    events: DataFrame, deployment: Deployment, size: timedelta = SLIDING_WINDOW
+    events: DataFrame,
+    deployment: Deployment,
+    minutes: int = SLIDING_MINUTES,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> Job:
-    """Append, for every minute, the distinct users of the window of ``size`` that ends then."""
-    name = "sliding_active_users"
-    table = AppendTable(events.sparkSession, deployment.table_path(name), ACTIVE_USERS.schema)
-    return keep_table(windowed_active_users(events, size, slide=WINDOW), name, deployment, table)
+    """Append, for every minute, the distinct users of the so many ``minutes`` that end then.
+
+    State per window and user would hold each user once per overlapping window. Here the state
+    has one row per window and only signals that it has closed. The users of the recent minutes
+    are carried in a table, once per minute, and are counted when that signal comes.
+    """
+    name, spark = "sliding_active_users", events.sparkSession
+    counts = AppendTable(spark, deployment.table_path(name), ACTIVE_USERS.schema)
+    recent = SnapshotTable(spark, deployment.table_path(f"{name}_recent"), _USER_MINUTES)
+    closings = (
+        _with_clock(events, delay)
+        .groupBy(F.window("clock", duration(minutes * WINDOW), duration(WINDOW)))
+        .count()
+        .select(F.unix_millis(_event_time("window.start")).alias("closed_ms"))
+    )
+    user_minutes = events.where(has("event_timestamp")).select(
+        "user_id", floor_ms(F.unix_millis("event_timestamp"), MINUTE_MS).alias("minute_ms")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = stack(recent.read_before(batch_id), batch).distinct()
+        with cached(rows):
+            first, last = rows.agg(F.min("closed_ms"), F.max("closed_ms")).first()
+            is_closed = F.unix_millis("window_start").between(first, last)
+            counts.commit(sliding_active_users(rows, minutes).where(is_closed), batch_id)
+            is_needed = has("minute_ms") if last is None else F.col("minute_ms") > last
+            recent.commit(rows.where(is_needed), batch_id)
+
+    return keep_table(stack(user_minutes, closings), name, deployment, counts, write)
 
 
 def start_visits(events: DataFrame, deployment: Deployment, gap: timedelta = VISIT_GAP) -> Job:

@@ -1,13 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from clickledger.operators import skew
 from clickledger.session import build_session
 from clickledger.streaming.runtime import Deployment
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import changed_settings, splitting_small_keys, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,29 +33,16 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def eager_splitting(monkeypatch, settings):
-    """Treat small inputs like large ones: split their hot keys, and broadcast no join side."""
-    monkeypatch.setattr(skew, "ROWS_PER_DRAW", 2)
-    monkeypatch.setattr(skew, "MIN_HOT_DRAWS", 2)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def eager_splitting(spark):
+    with splitting_small_keys(spark):
+        yield
 
 
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture(scope="session")

@@ -2,8 +2,11 @@
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickledger.operators import skew
 from clickledger.schemas import RAW_EVENTS, TABLE_SCHEMAS
 from clickledger.sources.files import stream_parquet
 
@@ -28,6 +32,28 @@ _SQL_TYPES = {
 }
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def splitting_small_keys(spark: SparkSession) -> Iterator[None]:
+    """Treat small inputs like large ones: split their hot keys, and broadcast no join side."""
+    with (
+        mock.patch.multiple(skew, ROWS_PER_DRAW=2, MIN_HOT_DRAWS=2, DRAWS_PER_PIECE=1),
+        changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 def at(seconds: float = 0, **later: float) -> datetime:
     """A time relative to ``START``."""
     return START + timedelta(seconds=seconds, **later)

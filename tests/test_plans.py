@@ -1,11 +1,13 @@
 """Every named query against the plain SQL that states its result."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from clickledger.plans import all_plans, plain_sql
-from tests.support import assert_matches_sql, physical_plan, write_tables
+from tests.support import assert_matches_sql, physical_plan, splitting_small_keys, write_tables
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if plain_sql(name)]
@@ -13,31 +15,60 @@ STATED = [name for name in PLANS if plain_sql(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def test_the_readme_describes_every_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
-    assert [name for name in PLANS if f"| `{name}` |" not in readme] == []
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_the_sample(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
+def compare(spark, name: str, data_dir: str) -> None:
     result = PLANS[name](spark, data_dir)
     assert_matches_sql(result, data_dir, plain_sql(name))
     assert not any(operator in physical_plan(result) for operator in UNSCALABLE_OPERATORS)
 
 
+def check_together(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Check the queries of the selected tests several at a time, as one leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, data_root):
+    return check_together(request, lambda name: compare(spark, name, str(data_root / "sf0.01")))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    with splitting_small_keys(spark):
+        return check_together(request, lambda name: compare(spark, name, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"))
+
+    def check(name: str) -> None:
+        if name in STATED:
+            compare(spark, name, data_dir)
+        else:
+            forecast_hours = 7 * 24 if name == "revenue_forecast" else 0
+            assert PLANS[name](spark, data_dir).count() == forecast_hours
+
+    return check_together(request, check)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_matches_its_sql_on_the_sample(sample_checks, name):
+    sample_checks[name].result()
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_awkward_rows_with_hot_keys_split(
-    spark, awkward_dir, eager_splitting, name
-):
-    assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, plain_sql(name))
+def test_matches_its_sql_on_awkward_rows_with_hot_keys_split(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_runs_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    result = PLANS[name](spark, data_dir)
-    if name in STATED:
-        assert_matches_sql(result, data_dir, plain_sql(name))
-    else:
-        assert result.count() == (7 * 24 if name == "revenue_forecast" else 0)
+def test_runs_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()
+
+
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in PLANS if f"| `{name}` |" not in readme] == []

@@ -116,6 +116,15 @@ def test_a_closed_minute_never_changes(spark, tmp_path, deployment):
     assert aggregations.update_log(spark, deployment, ACTIVE_USERS).read().count() == 2
 
 
+def test_a_late_event_counts_only_in_sliding_windows_still_open(spark, tmp_path, deployment):
+    log = GrowingLog(spark, tmp_path, "raw_events")
+    for seconds_by_user in ({"first": 0, None: 65}, {"late": 30, "hopeless": -90, None: 600}):
+        rows = [event(None, at(second), user_id=user) for user, second in seconds_by_user.items()]
+        job = windows.start_sliding_active_users(log.deliver(rows), deployment, minutes=2)
+        counts = tuples(job.finish(), "window_start", "active_users")
+    assert counts == [(at(-60), 1), (at(0), 2), (at(60), 0)]
+
+
 def test_only_changed_products_are_published_as_json_key_and_value(spark, tmp_path, deployment):
     log = GrowingLog(spark, tmp_path, "event_messages")
     sale = message("purchase", at(0.12), event_id="e", product_id="p", total_amount=2.5)
