@@ -30,7 +30,8 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 def plain_sql(name: str) -> str | None:
     """What a plan returns with its default parameters, in DuckDB's SQL; None if SQL cannot say.
 
-    The statements are naive on purpose and serve to check the plans. A first line
+    The statements are naive on purpose and serve to check the plans. ``cart_decisions`` and
+    ``user_figures`` state the exact columns of two learned results. A first line
     ``-- uses: a, b`` brings in the common table expressions of ``sql/_a.sql`` and ``sql/_b.sql``.
     """
     folder = resources.files(__name__) / "sql"

@@ -14,33 +14,11 @@ from clickledger.models import recommendations
 from clickledger.models.conversion import score_carts
 from clickledger.models.forecast import forecast_revenue
 from clickledger.models.segments import FIGURES, segment_users
+from clickledger.plans import plain_sql
 from clickledger.plans.defaults import CUT
 from clickledger.sources.files import read_events
 from tests.support import assert_matches_sql, event, frame, stored_rows, tuples
 
-CART_DECISIONS_SQL = """
-SELECT session_id,
-       make_timestamp(epoch_us(min(event_timestamp) FILTER (event_type = 'add_to_cart')))
-           AS decided_at,
-       coalesce(epoch_us(max(event_timestamp) FILTER (event_type = 'purchase'))
-                >= epoch_us(decided_at), false) AS bought
-FROM raw_events
-WHERE session_id IS NOT NULL
-GROUP BY session_id
-HAVING decided_at >= '2025-04-07'
-"""
-
-USER_FIGURES_SQL = """
-SELECT user_id, count(DISTINCT session_id) AS sessions,
-       count(*) FILTER (event_type = 'product_view') AS views,
-       count(*) FILTER (event_type = 'add_to_cart') AS cart_adds,
-       count(*) FILTER (event_type = 'purchase') AS purchases,
-       coalesce(sum(total_amount) FILTER (event_type = 'purchase'), 0) AS total_spent
-FROM raw_events
-WHERE user_id IS NOT NULL
-GROUP BY user_id
-"""
-
 
 @pytest.fixture
 def large_dir(data_root) -> str:
@@ -56,7 +34,7 @@ def test_buyers_get_higher_probabilities_than_others(spark, large_dir):
 
 def test_every_awkward_session_after_the_cut_is_scored(spark, awkward_dir, eager_splitting):
     scored = score_carts(read_events(spark, awkward_dir), CUT)
-    assert_matches_sql(scored.drop("probability"), awkward_dir, CART_DECISIONS_SQL)
+    assert_matches_sql(scored.drop("probability"), awkward_dir, plain_sql("cart_decisions"))
     assert all(0 <= probability <= 1 for (probability,) in tuples(scored, "probability"))
 
 
@@ -88,7 +66,7 @@ def test_segments_are_tight_and_users_are_nearest_to_their_own(spark, large_dir)
 
 def test_every_awkward_user_gets_a_segment(spark, awkward_dir):
     users = segment_users(read_events(spark, awkward_dir))
-    assert_matches_sql(users.drop("segment"), awkward_dir, USER_FIGURES_SQL)
+    assert_matches_sql(users.drop("segment"), awkward_dir, plain_sql("user_figures"))
     assert set(tuples(users, "segment")) <= {(0,), (1,), (2,), (3,)}
 
 

@@ -2,6 +2,7 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
@@ -65,6 +66,13 @@ REQUIRED_ORDER = {
 }
 
 
+def wait_until(read, expected: list[tuple]) -> None:
+    deadline = time.monotonic() + 180
+    while (found := read()) != expected:
+        assert time.monotonic() < deadline, found
+        time.sleep(0.1)
+
+
 def crash_after_first_write(monkeypatch, run) -> None:
     """Let ``run`` die when it has stored a batch, but before Spark records the batch as done."""
     commit = BatchedTable.commit
@@ -198,6 +206,22 @@ def test_the_pipeline_resumes_and_serves_every_version(spark, tmp_path, deployme
     assert tuples(current(sessions, SESSIONS), "purchases", "total_spent") == [(2, 6.0)]
 
 
+def test_a_running_pipeline_serves_messages_as_they_arrive(spark, tmp_path, deployment):
+    log = GrowingLog(spark, tmp_path, "event_messages")
+    served = ingest.serving_table(spark, deployment, PRODUCTS)
+    running = replace(deployment, interval=timedelta(milliseconds=200))
+    with ThreadPoolExecutor() as pool:
+        pipeline = pool.submit(run_pipeline, log.stream(), running, [PRODUCTS])
+        try:
+            for versions in ([(3.0,)], [(3.0,), (6.0,)]):
+                log.deliver([message("purchase", at(), product_id="p", total_amount=3)])
+                wait_until(lambda: tuples(served.read(), "revenue"), versions)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    pipeline.result()
+
+
 def test_quarantine_keeps_the_payload_and_the_reason(spark, tmp_path, deployment):
     # Both faulty messages are made up for the test.
     rows = [{"payload": "ping"}, message("refund", at())]
@@ -262,9 +286,8 @@ def test_a_running_dashboard_follows_the_table_and_the_clock(spark, tmp_path, de
     job = start_auto_refresh(spark, str(serving.folder), running, clock=lambda: now)
 
     def wait_for_revenue(expected: float) -> None:
-        deadline = time.monotonic() + 120
-        while tuples(job.table.read().where("panel = 'totals'"), "revenue") != [(expected,)]:
-            assert job.query.isActive and time.monotonic() < deadline
+        totals = "panel = 'totals'"
+        wait_until(lambda: tuples(job.table.read().where(totals), "revenue"), [(expected,)])
 
     try:
         wait_for_revenue(1.0)
