@@ -78,3 +78,15 @@ def test_a_load_can_be_repeated(spark, tmp_path):
     for _ in range(2):
         main(["load", "product_totals", f"--input={log.folder}", f"--table={table}", "--number=0"])
     assert tuples(ProductTotals(spark, table).read(), "purchases", "revenue") == [(1, 4.0)]
+
+
+def test_an_update_log_can_be_served_and_compacted(spark, tmp_path, deployment, locations):
+    log, compacted = GrowingLog(spark, tmp_path, "result_messages"), str(tmp_path / "compacted")
+    payloads = [f'{{"window_start": "1970-01-01 00:01:00", "active_users": {n}}}' for n in (1, 2)]
+    log.deliver([{"topic": "active_users", "message_key": "k", "payload": p} for p in payloads])
+    main(["serve", "active_users", f"--input={log.folder}", *locations])
+    main(["compact", f"--input={log.folder}", f"--table={compacted}"])
+
+    served = spark.read.parquet(deployment.table_path("serving/active_users"))
+    assert tuples(served, "window_start", "active_users") == [(60_000, 1), (60_000, 2)]
+    assert tuples(spark.read.parquet(compacted), "payload", "versions") == [(payloads[1], 2)]

@@ -64,6 +64,14 @@ def test_segments_are_tight_and_users_are_nearest_to_their_own(spark, large_dir)
     assert ((points - centres[segments]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("seed", [2, 3])
+def test_no_segment_is_spent_on_the_crawler_alone(spark, data_root, seed):
+    users = segment_users(read_events(spark, str(data_root / "sf0.01")), seed=seed)
+    sizes = Counter(tuples(users, "segment"))
+    assert len(sizes) == 4
+    assert min(sizes.values()) >= 0.01 * sizes.total()
+
+
 def test_every_awkward_user_gets_a_segment(spark, awkward_dir):
     users = segment_users(read_events(spark, awkward_dir))
     assert_matches_sql(users.drop("segment"), awkward_dir, plain_sql("user_figures"))
