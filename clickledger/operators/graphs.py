@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import stack
 from clickledger.operators.skew import HotKeys
-from clickledger.session import materialize
+from clickledger.session import materialize, release, supersede
 
 HOPS_PER_PASS = 4
 
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while not _are_stars(links):
         hubs = find_hubs(links, "high", "low")
-        links = materialize(_small_star(_large_star(links, hubs.on("low")), hubs.on("high")))
+        shortened = _small_star(_large_star(links, hubs.on("low")), hubs.on("high"))
+        links = supersede(links, shortened)
     return links.toDF("node", "component")
 
 
@@ -63,8 +64,9 @@ def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             )
         horizon += HOPS_PER_PASS
         nearest = stack(reached, found).groupBy("src").agg(F.min("depth").alias("depth"))
-        reached = materialize(nearest)
+        reached = supersede(reached, nearest)
         if reached.where(F.col("depth") == horizon).isEmpty():
+            release(steps)
             return reached.withColumnRenamed("src", "node")
 
 

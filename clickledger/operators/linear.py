@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import stack
 from clickledger.operators.skew import HotKeys
-from clickledger.session import materialize
+from clickledger.session import materialize, release, supersede
 
 STEPS_PER_PASS = 8
 MAX_PASSES = 2000
@@ -33,19 +33,22 @@ def solve(constants: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame
     node relative to its own value, so small values are as accurate as large ones, and nodes
     that nothing reaches are exactly 0.
     """
-    # A weightless edge from each node to itself carries the node's history through the joins.
-    loops = constants.select(F.col("node"), F.col("node").alias("dst"), F.lit(True).alias("loop"))
-    steps = materialize(stack(edges.select(F.col("src").alias("node"), "dst", "weight"), loops))
-    hubs = HotKeys.of(steps, "node")
     state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("r0"))
     (inflow,) = constants.agg(F.sum("constant")).first()
     if not inflow:
         return state.drop("r0")
+    # A weightless edge from each node to itself carries the node's history through the joins.
+    loops = constants.select(F.col("node"), F.col("node").alias("dst"), F.lit(True).alias("loop"))
+    steps = materialize(stack(edges.select(F.col("src").alias("node"), "dst", "weight"), loops))
+    hubs = HotKeys.of(steps, "node")
+    iterates = state
     for _ in range(MAX_PASSES):
         for step in range(STEPS_PER_PASS):
             state = _propagate(state, steps, hubs, step)
-        state = _extrapolate(materialize(state))
+        iterates = supersede(iterates, state)
+        state = _extrapolate(iterates)
         if _estimated_error(state, inflow) <= tolerance:
+            release(steps)
             return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
     raise RuntimeError(f"no solution within {tolerance} after {MAX_PASSES} passes")
 

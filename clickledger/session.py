@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# The folder that ``materialize`` made for each DataFrame that it returned.
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,10 +69,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet is read by column and tells the planner its true size. A
     checkpoint inherits an estimate, which each pass of an iteration would raise to a power.
-    The files are removed when the application ends.
+    The files are removed by ``release``, or else when the application ends.
     """
     spark = rows.sparkSession
     path = new_workspace(spark, "intermediate")
     rows.write.parquet(path)
     FileSystem(spark, path).remove_on_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _MATERIALIZED[written] = path
+    return written
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, so the first pass of an iteration needs no special case.
+    """
+    for rows in results:
+        if path := _MATERIALIZED.pop(rows, None):
+            FileSystem(rows.sparkSession, path).remove(path)
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of an iteration, then release the pass that it was made from."""
+    written = materialize(rows)
+    release(previous)
+    return written

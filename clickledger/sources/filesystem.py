@@ -52,6 +52,7 @@ class FileSystem:
 
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
+        self._fs.cancelDeleteOnExit(self._path(path))
 
     def remove_on_exit(self, path: str) -> None:
         self._fs.deleteOnExit(self._path(path))
