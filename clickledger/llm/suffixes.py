@@ -97,6 +97,8 @@ def _merge(
     low, passed = np.repeat(lows, counts), np.zeros(len(right), np.int64)
     for step in (*(width >> shift for shift in range(1, width.bit_length())), 1):
         passed += step * ~text.precedes(right, suffixes[low + passed + step - 1])
+    # After a collision these counts may fall within a run, but every suffix still needs a slot.
+    passed = np.maximum.accumulate(low + passed) - low
     merged_right = ranges(bounds_of(highs - lows)[:-1], counts) + passed
     slots = ranges(lows, highs - lows)
     suffixes[slots[merged_right]] = right
