@@ -62,7 +62,7 @@ class Matching:
 
     def __post_init__(self):
         if self.shingle_words < 1 or self.radius < 0 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, the radius a sign, and the threshold is a share")
+            raise ValueError("the shingle size, the radius or the threshold is out of range")
         if self.blocks < 1 or FINGERPRINT_BITS % self.blocks:
             raise ValueError(f"the blocks must divide {FINGERPRINT_BITS} bits evenly")
 
@@ -81,7 +81,7 @@ def find_passages(
 def contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per document: whether it is ``contaminated``, its ``item_ids`` and the best ``similarity``."""
+    """Whether each document is ``contaminated``, its ``item_ids`` and the best ``similarity``."""
     texts = texts_of(docs)
     found = (
         _passages(texts, benchmark, matching)
@@ -151,7 +151,7 @@ def _passages(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Dat
     promising = settle(_promising_tiles(texts, weights, matching))
     tiles = settle(_words_of_tiles(texts, promising))
     candidates = within_radius(_windows(tiles, items), items, matching)
-    passages = settle(_verified(candidates, tiles, items, weights, matching))
+    passages = settle(_verified(candidates, tiles, weights, matching))
     release(items, weights, promising, tiles)
     return passages
 
@@ -220,7 +220,7 @@ def _item_parts(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
     """The ``share`` that each ``shingle`` has in the weight of each ``part``."""
-    held = items.select("part", "stride", F.explode("shingles").alias("shingle"))
+    held = items.select("item_id", "part", "stride", F.explode("shingles").alias("shingle"))
     rarity = held.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("part"))
     return join_lookup(held, rarity, "shingle").withColumn("share", share).drop("weight")
@@ -284,33 +284,23 @@ def _windows(tiles: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _verified(
-    candidates: DataFrame,
-    tiles: DataFrame,
-    items: DataFrame,
-    weights: DataFrame,
-    matching: Matching,
+    candidates: DataFrame, tiles: DataFrame, weights: DataFrame, matching: Matching
 ) -> DataFrame:
-    weighted = F.sort_array(F.collect_list(F.struct("shingle", "share")))
-    parts = weights.groupBy("part").agg(weighted.alias("weighted"))
-    parts = parts.join(items.select("part", "item_id"), "part")
-    window = F.slice("words", F.col("start") + 1, F.col("size"))
-    found = F.filter("weighted", lambda entry: F.array_contains("held", entry["shingle"]))
-    similarity = F.round(F.aggregate(found["share"], F.lit(0.0), lambda a, b: a + b), 12)
-    best = F.struct(
-        (-F.col("similarity")).alias("negated"),
-        "distance",
-        (F.col("tile") * F.col("stride") + F.col("start")).cast("long").alias("first_word"),
-        F.col("size").alias("n_words"),
-    )
+    """Weigh the shingles that each candidate has in common with its part, and keep the best."""
+    first_word = (F.col("tile") * F.col("stride") + F.col("start")).cast("long")
+    window = ("doc_id", "part", "distance", "first_word", "size")
+    best = F.struct(-F.col("similarity"), "distance", "first_word", F.col("size").alias("n_words"))
     return (
         candidates.join(tiles, list(_TILE))
-        .withColumn("words", window)
-        .withColumn("held", _shingles(F.col("words"), matching))
-        .join(broadcast_if_small(parts, 2 * F.size("weighted") + 2), "part")
-        .withColumn("similarity", similarity)
-        .groupBy("doc_id", "item_id")
-        .agg(F.min(best).alias("best"))
-        .select("doc_id", "item_id", (-F.col("best.negated")).alias("similarity"), "best.*")
+        .withColumn("first_word", first_word)
+        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
+        .select(*window, F.explode(_shingles(F.col("words"), matching)).alias("shingle"))
+        .join(broadcast_if_small(weights.drop("stride")), ["part", "shingle"])
+        .groupBy("item_id", *window)
+        .agg(F.round(F.sum("share"), 12).alias("similarity"))
         .where(F.col("similarity") >= matching.threshold - _ROUNDING)
-        .drop("negated")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("similarity").alias("similarity"), F.min(best).alias("best"))
+        .select("*", "best.distance", "best.first_word", "best.n_words")
+        .drop("best")
     )
