@@ -147,7 +147,7 @@ def unpacked(rows: pa.Table | pa.RecordBatch, name: str, dtype: type) -> np.ndar
 
 
 def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts hashed ``keys`` into so many buckets, and their buckets in that order."""
+    """The order that sorts hashed ``keys`` into so many buckets, and their buckets by it."""
     numbers = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     numbers = numbers.astype(np.min_scalar_type(buckets))
     order = np.argsort(numbers, kind="stable")

@@ -108,7 +108,8 @@ def _gram_hits(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     grams = constant_rows(docs.sparkSession, listed, _GRAMS)
     grams = grams.withColumn("hash", _gram_hash("gram", F.lit(0), F.size("gram")))
     widths = constant(sorted({len(entry["gram"]) for entry in listed}), "array<int>")
-    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
     last_place = F.greatest(F.size("words") - 1, F.lit(0))
     is_hit = F.col("gram") == F.slice("words", F.col("place") + 1, F.col("width"))
     return (

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickledger.llm.frames import identified, own_columns, settle
+from clickledger.llm.frames import constant, identified, own_columns, settle
 from clickledger.operators.ordered import scan, sum_before
 from clickledger.operators.skew import join_lookup
 from clickledger.session import release
@@ -129,7 +129,7 @@ def _least_exponent(totals: DataFrame, is_high_enough: Callable[[Row], bool]) ->
     power = F.pow("tokens", "exponent")
     for _ in range(PASSES):
         step = (high - low) / intervals
-        midpoints = F.transform(F.sequence(F.lit(1), F.lit(intervals - 1)), lambda i: i * step + low)
+        midpoints = constant([low + step * n for n in range(1, intervals)], "array<double>")
         trials = sorted(
             totals.withColumn("exponent", F.explode(midpoints))
             .groupBy("exponent")

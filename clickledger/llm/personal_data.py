@@ -23,9 +23,6 @@ from clickledger.llm.labelers import KINDS, Kind
 
 CONTEXT_CHARACTERS = 32
 
-# Nothing shorter is a candidate; the shortest e-mail address has five characters.
-MIN_CHARACTERS = 5
-
 # The pattern for cards matches every number. Only those of about the right length are candidates.
 _CARD_LENGTH = "^[0-9](?:[ -]?[0-9]){11,18}$"
 
@@ -64,8 +61,10 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     texts = texts_of(docs)
     candidates = settle(candidate_spans(texts))
     judged = candidates.withColumn("probability", SpanModel.fit(candidates).probability())
-    accepted = _apart_from_base(judged.where(F.col("is_base") | (F.col("probability") >= threshold)))
-    ordered = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "is_base", "probability")))
+    is_likely = F.col("probability") >= threshold
+    accepted = _apart_from_base(judged.where(F.col("is_base") | is_likely))
+    fields = F.struct("start", "kind", "end", "is_base", "probability")
+    ordered = F.sort_array(F.collect_list(fields))
     names = F.array(*(F.lit(kind.name) for kind in KINDS))
     named = F.transform(ordered, lambda span: span.withField("kind", names[span["kind"]]))
     found = accepted.groupBy("doc_id").agg(named.alias("spans"))
@@ -102,7 +101,7 @@ def candidate_spans(texts: DataFrame) -> DataFrame:
     is_base = labelers.by_kind(lambda kind: F.lit(kind.is_base)) & F.col("is_valid")
     return (
         matches.withColumn("end", end)
-        .where((F.length("value") >= MIN_CHARACTERS) & (~is_card | F.col("value").rlike(_CARD_LENGTH)))
+        .where(~is_card | F.col("value").rlike(_CARD_LENGTH))
         .withColumn("is_valid", labelers.is_valid())
         .select(
             "doc_id",

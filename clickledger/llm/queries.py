@@ -24,7 +24,7 @@ SHARDS = 40
 
 
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each use of a document in a mixture that evens out the sources and keeps the corpus's size."""
+    """Each use of a document in a mixture of the corpus's size that evens out the sources."""
     return mixture_schedule(read_corpus_table(spark, data_dir, "documents"))
 
 

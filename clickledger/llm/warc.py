@@ -58,8 +58,8 @@ def page_chunks(
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES``, that with the least ``page_id``
     is a response and the others are revisits of it, which hold no payload. Null html is empty. A
     null ``url`` becomes ``about:blank``, and line breaks in one are percent-encoded. No other
-    column is read. Rows without an id are left out, of rows that share one the greatest html counts,
-    and an empty table gives no records.
+    column is read. Rows without an id are left out, of rows that share one the greatest html
+    counts, and an empty table gives no records.
     """
     pages = identified(pages.select("page_id", "url", "html"), "page_id", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
