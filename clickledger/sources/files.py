@@ -7,6 +7,15 @@ from pyspark.sql.types import StructType
 from clickledger.schemas import LONG, TABLE_SCHEMAS
 from clickledger.sources.filesystem import FileSystem
 
+# Spark would silently skip an added file that is over a week older than the newest one it has seen.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer removes from any plan."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """What the file or folder at ``path`` holds now."""
@@ -23,7 +32,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return reader.options(**options).parquet(path)
+    return reader.options(**_FILES_OF_ANY_AGE | options).parquet(path)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -31,7 +40,7 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
     A line has no offset, so this does not serve the jobs and audits that go by delivery order.
     """
-    lines = spark.readStream.options(**options).text(folder)
+    lines = spark.readStream.options(**_FILES_OF_ANY_AGE | options).text(folder)
     return lines.select(
         F.lit(None).cast(LONG).alias("log_offset"),
         F.lit(0).alias("source_partition"),
