@@ -1,7 +1,7 @@
 """Reading JSON strictly as to syntax and leniently as to the types of its fields."""
 
 import secrets
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ _NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
 _TIME = r"\A\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d++)?+\z"
 _LENGTH_TO_MILLISECONDS = len("yyyy-MM-dd HH:mm:ss.SSS")
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
+_NUMBER_TOKEN = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_ESCAPED_NAME = r"\w*+(?:\\u\w++)++"
 
 # Random, so that no message can contain it.
 _END_MARK = secrets.token_hex(8)
@@ -43,12 +45,23 @@ def may_have_field(text: Column, name: str) -> Column:
     return text.contains(f'"{name}"') | text.contains("\\u00")
 
 
+def quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """JSON ``text`` with quotes around each number that is the value of one of the keys ``names``.
+
+    Spark's reader would respell such a number: ``1.50`` as "1.5" and ``0.0001`` as "1.0E-4".
+    Within a string the quote that ends a key would be escaped, so strings stay as they are.
+    """
+    if not names:
+        return text
+    key = rf'"(?:{"|".join(names)}|{_ESCAPED_NAME})"\s*+:\s*+'
+    return F.regexp_replace(text, f"({key})({_NUMBER_TOKEN})", '$1"$2"')
+
+
 def convert(text: Column, kind: DataType, time_separator: str) -> Column:
     """The text of a JSON value as ``kind``, or null if it cannot be one.
 
     Quoted numbers are numbers, and a whole number may not have a fraction. Times carry no zone;
-    they are read as UTC and cut to milliseconds. A fraction that is read as text keeps its value
-    but not its spelling: ``1.50`` gives "1.5".
+    they are read as UTC and cut to milliseconds.
     """
     if kind == STRING:
         return text
@@ -71,8 +84,9 @@ def with_json_fields(
     """
     parsed = F.col("_parsed")
     typed = {name: convert(parsed[name], kind, time_separator) for name, kind in fields.items()}
+    text = quote_numbers(F.col(column), [name for name, kind in fields.items() if kind == STRING])
     return (
-        rows.withColumn("_parsed", parse_object(F.col(column), fields))
+        rows.withColumn("_parsed", parse_object(text, fields))
         .withColumns({"is_object": parsed.isNotNull(), **typed})
         .drop("_parsed")
     )

@@ -21,6 +21,7 @@ def test_only_single_json_objects_give_a_row(spark):
     others = [None, "", " ", "ping", "7", "null", '"text"', "[]", "[{}]", '{"user_id": "u"']
     others += ["{} {}", "{},{}", "{}}", "{} x", "{'user_id': 'u'}", '{"price": NaN}', '{"a": 1,}']
     others += ["{},null]", "{},{}] x", '{},{"_end": ""}]']
+    others += ['{"user_id": 01}', '{"user_id": 1.}', '{"user_id": 1.5.2}']
     decoded = decode(spark, objects + others)
     assert [(row["log_offset"], row["user_id"]) for row in decoded] == [
         (0, None),
@@ -45,7 +46,9 @@ def test_only_single_json_objects_give_a_row(spark):
         (
             "product_name",
             {'" Mug "': " Mug ", '""': "", r'"caf\u00e9\t\""': 'café\t"', "null": None}
-            | {"42": "42", "9" * 25: "9" * 25, "2.25": "2.25", "1.50": "1.5", "true": "true"},
+            | {"42": "42", "9" * 25: "9" * 25, "2.25": "2.25", "true": "true"}
+            | {number: number for number in ("1.50", "12345678.5", "0.0001", "-0", "1E+2")}
+            | {r'"\"product_name\": 1.50"': '"product_name": 1.50'},
         ),
         (
             "event_timestamp",
