@@ -20,7 +20,9 @@ from clickledger.session import materialize
 # Devices and referring hosts are hashed, so the model's size does not depend on how many occur.
 HASHED_FEATURES = 4096
 REGULARIZATION = 0.002
-MAX_ITERATIONS = 30
+
+# The tolerance ends a fit. One that is still going after so many iterations has failed.
+MAX_ITERATIONS = 1000
 
 _USER_HISTORY = {"past_views": PRODUCT_VIEW, "past_purchases": PURCHASE}
 
@@ -42,7 +44,10 @@ def score_carts(events: DataFrame, cut: datetime) -> DataFrame:
         learner = LogisticRegression(
             regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-5
         )
-        to_score = learner.fit(training).transform(to_score)
+        model = learner.fit(training)
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise RuntimeError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
+        to_score = model.transform(to_score)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((buyers + 1) / (sessions + 2))

@@ -5,24 +5,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.analytics.sales import hourly_revenue
-from clickledger.functions.numbers import is_finite, or_zero
-from clickledger.functions.times import DAY_MS, bucket_number, epoch_ms
+from clickledger.analytics.sales import hourly_revenue, purchases
+from clickledger.functions.numbers import is_finite, or_zero, sum_or_zero
+from clickledger.functions.times import DAY_MS, HOUR_MS, bucket_number, epoch_ms, floor_ms, instant
+from clickledger.operators.keyed import stack
 from clickledger.session import materialize
 
 # A few weeks say little about a weekday, so only this part of its deviation is believed.
 WEEKDAY_TRUST = 0.5
 
 
-def forecast_revenue(
-    events: DataFrame, cut: datetime, horizon_days: int = 7, history_days: int = 35
-) -> DataFrame:
-    """Forecast and actual revenue of each hour from ``cut`` on, learned from the days before it.
+def forecast_revenue(events: DataFrame, cut: datetime, horizon_days: int = 7) -> DataFrame:
+    """Forecast and actual revenue of each hour from ``cut`` on, learned from all days before it.
 
     The forecast is the level of the time of day times the factor of the weekday. Both are
     medians, which a promotion or an outage does not move. Days without sales are left out.
     """
-    hours = hourly_revenue(events, cut - timedelta(history_days), cut + timedelta(horizon_days))
+    future = hourly_revenue(events, cut, cut + timedelta(horizon_days))
+    hours = stack(_past_hours(events, cut), future)
     since_cut = F.unix_millis("hour_start") - epoch_ms(cut)
     day = bucket_number(since_cut, DAY_MS)
     calendar = {
@@ -56,3 +56,18 @@ def forecast_revenue(
         .select("hour_start", "revenue", forecast)
         .toDF("hour_start", "actual_revenue", "forecast_revenue")
     )
+
+
+def _past_hours(events: DataFrame, cut: datetime) -> DataFrame:
+    """The ``revenue`` of all 24 hours of each day with a sale, counting days back from ``cut``."""
+    hour = floor_ms(F.unix_millis("event_timestamp") - epoch_ms(cut), HOUR_MS).alias("hour")
+    sales = purchases(events, "event_timestamp").where(F.col("event_timestamp") < instant(cut))
+    day = floor_ms(F.col("hour"), DAY_MS)
+    hours_of_day = F.sequence(day, day + (DAY_MS - HOUR_MS), F.lit(HOUR_MS))
+    return (
+        sales.groupBy(hour)
+        .agg(F.sum("total_amount").alias("sold"))
+        .withColumn("other", F.explode(hours_of_day))
+        .groupBy(F.timestamp_millis(F.col("other") + epoch_ms(cut)).alias("hour_start"))
+        .agg(sum_or_zero(F.when(F.col("other") == F.col("hour"), F.col("sold"))).alias("revenue"))
+    )

@@ -2,7 +2,7 @@
 
 Two products are associated by the users who turned from one straight to the other. That takes
 one pair per interaction, however many products a user has seen. A product's score for a user is
-its share of overall popularity plus its associations with the products that the user knows.
+its share of overall popularity plus its strongest association with a product that the user knows.
 """
 
 from datetime import datetime
@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import has, is_type
-from clickledger.functions.numbers import sum_or_zero
 from clickledger.functions.times import instant
 from clickledger.operators.keyed import stack, top_per_group
 from clickledger.operators.ordered import place, previous, scan, total
-from clickledger.operators.skew import join_lookup
+from clickledger.operators.skew import HotKeys, join_lookup
 from clickledger.schemas import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
 from clickledger.session import materialize
 
@@ -23,19 +22,19 @@ from clickledger.session import materialize
 # this many more, so that little evidence gives little confidence.
 PRIOR_MOVES = 10
 
-# Below this confidence a move is chance rather than an association. The product stays a
-# candidate all the same and is scored by its popularity.
-MIN_CONFIDENCE = 0.02
-
 # The offers to a user who knows very many products are made in blocks, by different tasks.
 _RANKS_PER_BLOCK = 1024
 
+_SCORE_DIGITS = 12
+
 
 def recommend(events: DataFrame, cut: datetime, size: int = 10) -> DataFrame:
     """For each user active before ``cut``, the ``size`` best products that are new to them.
 
-    The result is the exact top of all candidates: one without an association is scored by its
-    popularity alone, so it can only win if it is among the most popular that the user has not met.
+    Every association counts, and the result is the exact top of all candidates. A winner has its
+    score from one list: the associations of one known product, or the popular products. Only
+    other winners and known products can stand before it there, so each list is read no further
+    than that, however many neighbours a product has.
     """
     interactions = events.where(
         is_type(PRODUCT_VIEW, ADD_TO_CART, PURCHASE)
@@ -46,15 +45,13 @@ def recommend(events: DataFrame, cut: datetime, size: int = 10) -> DataFrame:
     popularity = _popularity(known)
 
     associations = join_lookup(materialize(_associations(interactions)), popularity, "product_id")
-    associated = join_lookup(known.toDF("user_id", "source"), associations, "source")
-    popular = _popular_offers(known, popularity, size)
+    wanted = materialize(known.groupBy("user_id").agg((F.count("*") + size).alias("last")))
+    associated = _associated_offers(known, wanted, associations)
+    popular = _popular_offers(wanted, popularity)
     scores = (
         stack(associated, popular, known.withColumn("met", F.lit(1)))
         .groupBy("user_id", "product_id")
-        .agg(
-            F.round(sum_or_zero("confidence") + F.max("share"), 12).alias("score"),
-            F.count("met").alias("met"),
-        )
+        .agg(F.max("score").alias("score"), F.count("met").alias("met"))
         .where("met = 0")
     )
     order = [F.desc("score"), "product_id"]
@@ -86,20 +83,31 @@ def _associations(interactions: DataFrame) -> DataFrame:
     moves = pairs.union(pairs.select("b", "a", "moves")).toDF("source", "product_id", "moves")
     totals = moves.groupBy("source").agg(F.sum("moves").alias("all_moves"))
     confidence = F.col("moves") / (F.col("all_moves") + PRIOR_MOVES)
-    return (
-        join_lookup(moves, totals, "source")
-        .select("source", "product_id", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    joined = join_lookup(moves, totals, "source")
+    return joined.select("source", "product_id", confidence.alias("confidence"))
+
+
+def _associated_offers(known: DataFrame, wanted: DataFrame, associations: DataFrame) -> DataFrame:
+    """For each product that a user knows, its best associations up to the user's ``last`` rank."""
+    score = F.round(F.col("confidence") + F.col("share"), _SCORE_DIGITS).alias("score")
+    scored = materialize(associations.select("source", "product_id", score))
+    ranked = scan(scored, ["source"], [-F.col("score"), "product_id"], rank=place())
+    degrees = scored.groupBy("source").agg(F.count("*").alias("degree"))
+    sources = join_lookup(known.toDF("user_id", "source"), wanted, "user_id")
+    ranks = F.sequence(F.lit(1), F.least("last", "degree"))
+    asked = materialize(
+        HotKeys.of(known, "product_id")
+        .on("source")
+        .join(sources, degrees)
+        .select("user_id", "source", F.explode(ranks).alias("rank"))
     )
+    return join_lookup(asked, ranked, "source", "rank")
 
 
-def _popular_offers(known: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
-    """For each user the top ``size`` products, and one more for each product that they know."""
-    blocks = materialize(
-        known.groupBy("user_id")
-        .agg((F.count("*") + size).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_BLOCK))))
-        .repartition("user_id", "first")
-    )
+def _popular_offers(wanted: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each user, the most popular products up to their ``last`` rank."""
+    firsts = F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_BLOCK)))
+    blocks = materialize(wanted.withColumn("first", firsts).repartition("user_id", "first"))
     ranks = F.sequence("first", F.least("last", F.col("first") + (_RANKS_PER_BLOCK - 1)))
-    return join_lookup(blocks.select("user_id", F.explode(ranks).alias("rank")), popularity, "rank")
+    scored = popularity.withColumn("score", F.round("share", _SCORE_DIGITS))
+    return join_lookup(blocks.select("user_id", F.explode(ranks).alias("rank")), scored, "rank")

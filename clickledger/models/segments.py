@@ -1,5 +1,7 @@
 """Segments of users who browse and buy alike."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ FIGURES = ("sessions", "views", "cart_adds", "purchases", "total_spent")
 # Fitting stops when no centre moves further than this, in standard deviations.
 CENTRE_TOLERANCE = 0.01
 
+# A fit that is still going after so many iterations has failed.
+MAX_ITERATIONS = 1000
+
 # A start that spends a segment on a few outliers, such as a crawler, is tried again.
 MIN_SEGMENT_SHARE = 0.01
 MAX_STARTS = 4
@@ -55,11 +60,15 @@ def segment_users(events: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
 
 def _cluster(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     # Spark's block solver fails if there are fewer distinct points than segments.
-    learner = KMeans(k=segments, tol=CENTRE_TOLERANCE, maxIter=100, solver="row")
-    models = []
+    learner = KMeans(k=segments, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
+    rejected = []
     for start in range(MAX_STARTS):
-        models.append(learner.setSeed(seed + start).fit(points))
-        sizes = models[-1].summary.clusterSizes
+        model = learner.setSeed(seed + start).fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
+        sizes = model.summary.clusterSizes
         if min(filter(None, sizes)) >= MIN_SEGMENT_SHARE * sum(sizes):
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+            return model
+        rejected.append(model)
+    warnings.warn(f"all {MAX_STARTS} starts gave a few users a segment of their own", stacklevel=3)
+    return min(rejected, key=lambda model: model.summary.trainingCost)

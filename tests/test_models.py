@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clickledger.analytics.sales import hourly_revenue
 from clickledger.functions.times import instant
-from clickledger.models import recommendations
+from clickledger.models import conversion, recommendations
+from clickledger.models import segments as segmentation
 from clickledger.models.conversion import score_carts
 from clickledger.models.forecast import forecast_revenue
 from clickledger.models.segments import FIGURES, segment_users
@@ -148,3 +149,36 @@ def test_the_forecast_covers_every_hour_and_ignores_the_future(spark, data_dir):
     assert list(full) == [CUT + timedelta(hours=hour) for hour in range(7 * 24)]
     assert all(0 <= value < math.inf for value in full.values())
     assert full == pytest.approx(blind)
+
+
+def test_the_forecast_learns_from_sales_however_old(spark):
+    times = (CUT - timedelta(days=days, hours=1) for days in (40, 20_000))
+    sales = frame(spark, [event("purchase", time, total_amount=6.0) for time in times])
+    hours = tuples(forecast_revenue(sales, CUT, horizon_days=1), "hour_start", "forecast_revenue")
+    assert [forecast for _, forecast in hours] == [0.0] * 23 + [6.0]
+
+
+def test_a_fit_that_does_not_converge_raises(spark, awkward_dir, monkeypatch):
+    events = read_events(spark, awkward_dir)
+    for module in (conversion, segmentation):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    for fit in (lambda: score_carts(events, CUT), lambda: segment_users(events)):
+        with pytest.raises(RuntimeError, match="did not converge"):
+            fit()
+
+
+def test_weak_associations_of_a_hot_product_count_at_linear_cost(spark, monkeypatch):
+    def views(user: str, *products: str) -> list[dict]:
+        time = CUT - timedelta(days=1)
+        return [event("product_view", time, user_id=user, product_id=p) for p in products]
+
+    rows = [row for n in range(200) for row in views(f"mover {n}", "hot", f"next {n:03}")]
+    rows += views("asker", "hot") + views("a", "popular") + views("b", "popular")
+    offers, offer = [], recommendations._associated_offers
+    monkeypatch.setattr(
+        recommendations, "_associated_offers", lambda *a: offers.append(offer(*a)) or offers[0]
+    )
+    suggested = recommendations.recommend(frame(spark, rows), CUT, size=2)
+    asked = suggested.where("user_id = 'asker'")
+    assert tuples(asked, "product_id") == [("next 000",), ("next 001",)]
+    assert offers[0].count() < 3 * len(rows)
