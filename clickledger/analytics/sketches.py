@@ -6,16 +6,17 @@ from pyspark.sql.types import BinaryType, DateType
 
 from clickledger.functions.events import has
 from clickledger.functions.times import monday_of, utc_date
-from clickledger.operators.ordered import place, scan
 from clickledger.operators.skew import join_lookup
 from clickledger.schemas import schema_of
-from clickledger.session import materialize
+from clickledger.session import materialize, shuffle_partitions
 from clickledger.sources.tables import AppendTable
 
 # Sketch sizes as powers of two: standard errors of 0.8% (at most 16 KB) and 0.4% (512 KB).
 HLL_PRECISION = 14
 THETA_PRECISION = 16
 
+CATEGORIES_PER_TILE = 32
+
 HOT_KEY_FIELDS = ("product_id", "user_id", "session_id", "page_url")
 HOT_KEY_SHARE = 0.01
 
@@ -102,7 +103,8 @@ def hot_keys(
 def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each two catalog categories, the estimated users of either and of both.
 
-    Each category is reduced to one sketch; only those are paired, one pair per result row.
+    Each category is reduced to one sketch; only those are paired. Categories are dealt into tiles
+    and each two tiles meet in some task, so a sketch is copied once per tile and not per pair.
     """
     categories = catalog.where(has("product_category")).select("product_id", "product_category")
     contacts = events.where(has("user_id", "product_id")).select(
@@ -115,18 +117,25 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.theta_union_agg("users", THETA_PRECISION).alias("users"))
     )
-    numbered = scan(audiences, [], ["category"], number=place())
-    with_earlier = numbered.where("number > 1").withColumn(
-        "number", F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    )
+    tiles = audiences.count() // CATEGORIES_PER_TILE + 1
+    own_tile = F.pmod(F.xxhash64("category"), F.lit(tiles))
+    partitions = shuffle_partitions(events.sparkSession)
+
+    def copies(own: str, other: str, other_tiles: Column) -> DataFrame:
+        placed = audiences.withColumn(own, own_tile).withColumn(other, F.explode(other_tiles))
+        return placed.repartition(partitions, "low", "high").hint("merge")
+
+    lows = copies("low", "high", F.sequence(own_tile, F.lit(tiles - 1)))
+    highs = copies("high", "low", F.sequence(F.lit(0), own_tile))
     either = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", THETA_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
     return (
-        numbered.alias("a")
-        .join(with_earlier.alias("b"), "number")
+        lows.alias("a")
+        .join(highs.alias("b"), ["low", "high"])
+        .where("low < high OR a.category < b.category")
         .select(
-            F.col("a.category").alias("category_a"),
-            F.col("b.category").alias("category_b"),
+            F.least("a.category", "b.category").alias("category_a"),
+            F.greatest("a.category", "b.category").alias("category_b"),
             either.alias("users_either"),
             both.alias("users_both"),
         )

@@ -12,7 +12,7 @@ from clickledger.analytics import sketches
 from clickledger.functions.times import epoch_ms
 from clickledger.metrics.products import COUNTERS
 from clickledger.plans import events, jobs, reports
-from tests.support import at, dicts, event, frame, stored_rows, tuples
+from tests.support import at, dicts, event, frame, physical_plan, stored_rows, tuples
 
 
 def test_active_users_are_close_for_every_period(spark, data_dir):
@@ -107,3 +107,13 @@ def test_estimates_hold_when_the_ids_far_outnumber_a_sketch(spark, tmp_path):
 
     hot = tuples(sketches.hot_keys(many, ("user_id", "session_id")))
     assert hot == [("session_id", "-1", pytest.approx(9000, abs=0.002 * 900_000))]
+
+
+def test_many_categories_are_paired_in_many_tasks_and_never_broadcast(spark):
+    categories = spark.range(400).selectExpr("string(id) product_id", "string(id) product_category")
+    contacts = spark.range(10**6).selectExpr("string(id % 400) product_id", "string(id) user_id")
+    pairs = sketches.audience_overlap(contacts, categories)
+    assert "Broadcast" not in physical_plan(pairs) and "SinglePartition" not in physical_plan(pairs)
+    tasks = tuples(pairs.groupBy(F.spark_partition_id(), "users_either", "users_both").count())
+    assert len(tasks) == 8 and {task[1:3] for task in tasks} == {(5_000, 0)}
+    assert sum(task[3] for task in tasks) == 79_800
