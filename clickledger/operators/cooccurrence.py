@@ -1,14 +1,18 @@
 """Exact counts of item pairs that share at least two baskets, for baskets of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.operators.keyed import stack
 from clickledger.operators.skew import HotKeys, join_lookup
-from clickledger.session import materialize
+from clickledger.session import materialize, release
 
 ITEMS_PER_TILE = 256
 MAX_TILES = 1024
 
+# So many of the largest baskets may be treated as giants. This only chooses how pairs are found.
+MAX_GIANTS = 4096
+
 
 def repeated_pairs(contents: DataFrame) -> DataFrame:
     """Pairs from distinct ``basket, item`` rows that occur together at least twice.
@@ -18,50 +22,100 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     This is a set-overlap join with a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). With
     baskets ordered by size, two items that share two baskets also share one that is the largest
     of neither. So each item is left out of its largest basket when pairs are formed, and that
-    basket is settled afterwards by one lookup per pair. The largest basket of all yields no
-    pairs, and the next one only pairs that belong to the result.
+    basket is settled afterwards by one lookup per pair. Giant baskets are not paired up at all:
+    only their intersections with each other are, in which every pair belongs to the result.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = join_lookup(contents, sizes, "basket").select(
-        "item", F.struct("size", F.col("basket").alias("id")).alias("basket")
-    )
+    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    sized = join_lookup(contents, sizes, "basket")
+    by_size = F.struct("size", F.col("basket").alias("id"))
     items = sized.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.max("basket").alias("largest")
-    )
-    entries = HotKeys.of(contents, "item").join(sized.where("basket.size > 1"), items)
-    prefixes = materialize(entries.where("basket < largest"))
-    candidates = (
-        _pair_up(prefixes)
-        .groupBy(
-            F.col("a.item").alias("item_a"),
-            F.col("b.item").alias("item_b"),
-            F.col("a.baskets").alias("baskets_a"),
-            F.col("b.baskets").alias("baskets_b"),
-            # Of the two largest baskets, only the lesser can hold the other item as well.
-            F.least("a.largest", "b.largest")["id"].alias("open_basket"),
-            F.expr("if(a.largest < b.largest, b.item, a.item)").alias("open_item"),
-        )
-        .agg(F.count("*").alias("in_prefixes"))
+        F.count("*").alias("baskets"), F.max(by_size).alias("largest")
     )
-    members = contents.select(
-        F.col("basket").alias("open_basket"), F.col("item").alias("open_item")
-    ).withColumn("in_open", F.lit(1))
+    hot_items, giants = HotKeys.of(contents, "item"), _giants(contents, sizes)
+    # There are at most ``MAX_GIANTS``.
+    ordinary = sized.join(F.broadcast(giants), "basket", "left_anti") if giants else sized
+    prefixes = hot_items.join(ordinary.where("size > 1"), items).where(by_size < F.col("largest"))
+    pairs = _pair_up(materialize(prefixes)).withColumn("together", F.lit(1))
+    if giants:
+        memberships = materialize(_memberships(contents, giants))
+        meetings = materialize(_meetings(memberships.join(items, "item")))
+        meeting_sizes = meetings.groupBy("basket").agg(F.count("*").alias("size"))
+        pairs = stack(pairs, _pair_up(join_lookup(meetings, meeting_sizes, "basket")))
+
+    together = F.count("together").alias("baskets_both")
+    candidates = materialize(pairs.groupBy(*pairs.drop("together").columns).agg(together))
+    members = ordinary.selectExpr("basket AS open_basket", "item AS open_item", "1 AS in_open")
+    counted = join_lookup(candidates, members, "open_basket", "open_item", how="left")
+    both = F.col("baskets_both") + F.coalesce("in_open", F.lit(0))
+    if giants:
+        for item, listed in (("item_a", "giants_a"), ("item_b", "giants_b")):
+            lookup = memberships.toDF(item, listed)
+            counted = HotKeys.of(candidates, item).join(counted, lookup, how="left")
+        both += F.coalesce(F.array_size(F.array_intersect("giants_a", "giants_b")), F.lit(0))
     return (
-        candidates.join(members, ["open_basket", "open_item"], "left")
-        .withColumn("baskets_both", F.col("in_prefixes") + F.coalesce("in_open", F.lit(0)))
+        counted.withColumn("baskets_both", both)
         .where("baskets_both >= 2")
         .select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
     )
 
 
-def _pair_up(prefixes: DataFrame) -> DataFrame:
-    """Join what is left of each basket to itself, spreading a large one over many tasks."""
-    tiles = F.least(F.ceil(F.col("basket.size") / ITEMS_PER_TILE), F.lit(MAX_TILES))
-    entries = prefixes.withColumn("basket_id", F.col("basket.id"))
+def _giants(contents: DataFrame, sizes: DataFrame) -> DataFrame | None:
+    """The largest baskets, numbered, if their intersections have fewer pairs than they do."""
+    order = F.desc("size"), F.desc("basket")
+    giants = materialize(
+        sizes.where(F.col("size") > ITEMS_PER_TILE)
+        .orderBy(*order)
+        .limit(MAX_GIANTS)
+        .withColumn("giant", F.row_number().over(Window.orderBy(*order)))
+        .where("giant <= size")
+    )
+    if giants.count() > 2:
+        memberships = _memberships(contents, giants)
+        prefixes = memberships.select(F.explode(F.slice("giants", 2, MAX_GIANTS)).alias("basket"))
+        if _count_pairs(_meetings(memberships)) < _count_pairs(prefixes):
+            return giants
+    release(giants)
+    return None
+
+
+def _memberships(contents: DataFrame, giants: DataFrame) -> DataFrame:
+    """Each ``item`` with the ascending numbers of the ``giants`` that hold it."""
+    held = contents.join(F.broadcast(giants), "basket")
+    return held.groupBy("item").agg(F.sort_array(F.collect_list("giant")).alias("giants"))
+
+
+def _meetings(memberships: DataFrame) -> DataFrame:
+    """The contents of the intersection of each two giants, as a ``basket`` of its own."""
+    return (
+        memberships.withColumn("one", F.explode("giants"))
+        .withColumn("other", F.explode("giants"))
+        .where("one < other")
+        .withColumn("basket", F.col("one") * MAX_GIANTS + F.col("other"))
+        .drop("giants", "one", "other")
+    )
+
+
+def _count_pairs(contents: DataFrame) -> float:
+    counts = contents.groupBy("basket").count()
+    return counts.selectExpr("coalesce(sum(count / 2 * (count - 1)), 0)").first()[0]
+
+
+def _pair_up(entries: DataFrame) -> DataFrame:
+    """Join the entries of each basket to each other, spreading a large one over many tasks."""
+    tiles = F.least(F.ceil(F.col("size") / ITEMS_PER_TILE), F.lit(MAX_TILES))
     in_one_tile = entries.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
     in_every_tile = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return (
         in_one_tile.alias("a")
-        .join(in_every_tile.alias("b"), ["basket_id", "tile"])
+        .join(in_every_tile.alias("b").hint("merge"), ["basket", "tile"])
         .where("a.item < b.item")
+        .select(
+            F.col("a.item").alias("item_a"),
+            F.col("b.item").alias("item_b"),
+            F.col("a.baskets").alias("baskets_a"),
+            F.col("b.baskets").alias("baskets_b"),
+            # Of the two largest baskets, only the lesser can hold the other item as well.
+            F.least("a.largest", "b.largest")["id"].alias("open_basket"),
+            F.expr("if(a.largest < b.largest, b.item, a.item)").alias("open_item"),
+        )
     )

@@ -157,3 +157,22 @@ def test_repeated_pairs_equal_counting_all_pairs(spark, eager_splitting, monkeyp
     found = cooccurrence.repeated_pairs(spark.createDataFrame(contents, "basket int, item int"))
     expected = [(a, b, both, items[a], items[b]) for (a, b), both in pairs.items() if both > 1]
     assert_same_rows(tuples(found), expected)
+
+
+def test_many_giant_baskets_form_hardly_more_pairs_than_the_result_has(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ITEMS_PER_TILE", 16)
+    dice, formed, pair_up = random.Random(1), [], cooccurrence._pair_up
+    baskets = [sorted(dice.sample(range(900), size)) for size in [100] * 12 + [6] * 60]
+    baskets += [basket[:3] for basket in baskets[::5]]
+    pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+
+    def counting(entries):
+        formed.append(pair_up(entries).count())
+        return pair_up(entries)
+
+    monkeypatch.setattr(cooccurrence, "_pair_up", counting)
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = cooccurrence.repeated_pairs(spark.createDataFrame(contents, "basket int, item int"))
+    expected = sorted((*pair, both) for pair, both in pairs.items() if both > 1)
+    assert tuples(found, "item_a", "item_b", "baskets_both") == expected
+    assert sum(formed) < 1.4 * len(expected)
