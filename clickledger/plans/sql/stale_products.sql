@@ -1,8 +1,14 @@
 -- uses: ranges, current_products
-WITH newest AS (
-    SELECT * FROM product_versions
+WITH contents AS (
+    SELECT * EXCLUDE (log_offset), min(log_offset) AS first_offset, max(log_offset) AS log_offset
+    FROM product_versions
+    GROUP BY ALL
+), newest AS (
+    SELECT * FROM contents
     QUALIFY row_number() OVER (
-        PARTITION BY product_id ORDER BY view_count + cart_adds + purchases DESC, log_offset DESC) = 1
+        PARTITION BY product_id
+        ORDER BY view_count + cart_adds + purchases DESC, update_time DESC NULLS LAST,
+                 first_offset DESC) = 1
 )
 SELECT product_id, shown.log_offset AS current_offset, newest.log_offset AS newest_offset,
        newest.view_count - shown.view_count AS missing_views,

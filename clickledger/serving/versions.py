@@ -8,7 +8,7 @@ from clickledger.functions.numbers import or_zero, round_cents, sum_or_zero
 from clickledger.functions.times import MINUTE_MS, date_of_ms, floor_ms
 from clickledger.operators.keyed import latest_by_key
 from clickledger.operators.ordered import running_sum, scan
-from clickledger.schemas import SESSIONS, ResultSpec
+from clickledger.schemas import PRODUCTS, SESSIONS, ResultSpec
 from clickledger.serving.ranges import TimeRange
 from clickledger.session import materialize
 
@@ -36,7 +36,8 @@ def changelog_overcount(product_versions: DataFrame) -> DataFrame:
 def stale_products(product_versions: DataFrame) -> DataFrame:
     """Products whose current version is an old one that was sent again, and what it hides.
 
-    Counters never fall, so the version that has counted the most events is the true newest.
+    Counters and times never fall, so the true newest has counted the most events, then has the
+    latest time, and then is the one whose content was first stored last.
     """
     figures = {
         "missing_views": F.col("view_count"),
@@ -44,9 +45,11 @@ def stale_products(product_versions: DataFrame) -> DataFrame:
         "missing_purchases": F.col("purchases"),
         "missing_revenue": or_zero("revenue"),
     }
-    progress = F.struct(F.expr("view_count + cart_adds + purchases"), "log_offset")
+    progress = F.struct(F.expr("view_count + cart_adds + purchases"), "update_time", "first_offset")
     return (
-        product_versions.groupBy("product_id")
+        product_versions.groupBy(*PRODUCTS.columns)
+        .agg(F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("log_offset"))
+        .groupBy("product_id")
         .agg(
             F.max("log_offset").alias("current_offset"),
             F.max_by("log_offset", progress).alias("newest_offset"),
