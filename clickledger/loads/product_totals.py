@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickledger.metrics import products
 from clickledger.operators.keyed import matching, not_matching, stack
 from clickledger.schemas import PRODUCTS, STRING, schema_of
-from clickledger.sources.tables import AppendTable, KeyedTable
+from clickledger.sources.tables import KeyedTable, KeySet
 
 _COUNTED_SCHEMA = schema_of(**dict.fromkeys(products.COUNTED_KEY, STRING))
 
@@ -15,7 +15,7 @@ class ProductTotals:
     """The totals per product, and the ids of the events that they already count."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._counted = AppendTable(spark, f"{path}/counted_events", _COUNTED_SCHEMA)
+        self._counted = KeySet(spark, f"{path}/counted_events", _COUNTED_SCHEMA)
         self._totals = KeyedTable(spark, f"{path}/totals", PRODUCTS.schema, PRODUCTS.keys)
 
     def apply(self, events: DataFrame, load: int) -> None:
@@ -25,12 +25,7 @@ class ProductTotals:
         between the two writes can simply be repeated. Earlier loads are never read again.
         """
         self._totals.require_next(load)
-        new_ids = (
-            products.counted_events(events)
-            .distinct()
-            .join(self._counted.read(), list(products.COUNTED_KEY), "left_anti")
-        )
-        self._counted.commit(new_ids, load)
+        self._counted.commit(self._counted.unseen(products.counted_events(events)), load)
 
         delivered = products.delivery_totals(events)
         touched = matching(self._totals.read_before(load), delivered, PRODUCTS.keys)

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ _DEFAULT_SETTINGS = {
 # The folder that ``materialize`` made for each DataFrame that it returned.
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# What has been materialized within the innermost ``releasing`` block of this thread.
+_TO_RELEASE: ContextVar[list[DataFrame]] = ContextVar("to_release")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -77,6 +82,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     FileSystem(spark, path).remove_on_exit(path)
     written = spark.read.schema(rows.schema).parquet(path)
     _MATERIALIZED[written] = path
+    _TO_RELEASE.get([]).append(written)
     return written
 
 
@@ -95,3 +101,28 @@ def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
     written = materialize(rows)
     release(previous)
     return written
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Release all that the block materializes, so that a long-lived application does not pile up.
+
+    Results must be written or collected inside the block.
+    """
+    written: list[DataFrame] = []
+    token = _TO_RELEASE.set(written)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        release(*written)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch at hand while it is used several times, so that it is decoded once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

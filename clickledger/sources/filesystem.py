@@ -16,6 +16,9 @@ class FileSystem:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -47,6 +50,7 @@ class FileSystem:
         """Give a finished file or folder its final name, which must still be free."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(staged), self._path(target)):
             raise OSError(f"could not rename {staged} to {target}")
 

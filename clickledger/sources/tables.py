@@ -8,45 +8,86 @@ needs a file system on which renaming is atomic.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clickledger.operators.keyed import latest_by_key, not_matching
 from clickledger.schemas import LONG
-from clickledger.sources.files import read_parquet, stream_parquet
+from clickledger.session import shuffle_partitions
+from clickledger.sources.files import no_rows, read_parquet, stream_parquet
 from clickledger.sources.filesystem import FileSystem
 
 BATCH = "batch"
 
 
-class BatchedTable:
-    """What all kinds of table share: a declared schema and the committing of batches."""
+class Table(ABC):
+    """What all kinds of table share: a declared schema and numbered batches."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         """Open the table at ``path``, creating it if it is missing."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._partition_by = list(partition_by)
         self._files = FileSystem(spark, path)
-        self._declare_schema()
+        if StructType.fromJson(json.loads(self._declare("_schema.json", schema.json()))) != schema:
+            raise ValueError(f"the table at {self.path} was created with another schema")
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        raise NotImplementedError
 
-    def batch_ids(self) -> list[int]:
+    @abstractmethod
+    def batch_ids(self) -> Sequence[int]:
         """The numbers of the stored batches, in ascending order."""
+
+    @abstractmethod
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch is stored."""
+
+    @abstractmethod
+    def commit(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store ``rows`` as this batch. Returns False, computing nothing, if it is there."""
+
+    def require_next(self, batch_id: int) -> None:
+        """Fail unless the batch before this one is stored."""
+        if batch_id and not self.has(batch_id - 1):
+            raise ValueError(f"{self.path} lacks batch {batch_id - 1}, so cannot take {batch_id}")
+
+    def _staging_path(self) -> str:
+        return f"{self.path}/_staging/{uuid.uuid4().hex}"
+
+    def _create(self, path: str, text: str) -> None:
+        staged = self._staging_path()
+        self._files.create_text(staged, text)
+        self._files.publish(staged, path)
+
+    def _declare(self, name: str, text: str) -> str:
+        """What the table's file ``name`` says, which is ``text`` if it did not exist."""
+        declaration = f"{self.path}/{name}"
+        if self._files.exists(declaration):
+            return self._files.read_text(declaration)
+        self._create(declaration, text)
+        return text
+
+
+class BatchedTable(Table):
+    """A table that keeps each batch in a folder of its own."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, schema)
+        self._partition_by = list(partition_by)
+
+    def batch_ids(self) -> list[int]:
         folders = (name.partition("=") for name in self._files.names(self.path))
         return sorted(int(number) for label, _, number in folders if label == BATCH)
 
     def has(self, batch_id: int) -> bool:
-        """Whether this batch is stored."""
         return self._files.exists(self._folder(batch_id))
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -54,38 +95,27 @@ class BatchedTable:
         return self._read([batch_id]).drop(BATCH)
 
     def commit(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store ``rows`` as this batch. Returns False, computing nothing, if it is there."""
         if self.has(batch_id):
             return False
         staged = self._staging_path()
-        rows.to(self.schema).write.partitionBy(self._partition_by).parquet(staged)
+        self._write(rows.to(self.schema), staged)
         self._files.publish(staged, self._folder(batch_id))
         return True
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(self._partition_by).parquet(folder)
+
     def _read(self, batch_ids: Iterable[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LONG)])
         folders = [self._folder(batch_id) for batch_id in batch_ids]
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
 
-    def _staging_path(self) -> str:
-        return f"{self.path}/_staging/{uuid.uuid4().hex}"
-
-    def _declare_schema(self) -> None:
-        declaration = f"{self.path}/_schema.json"
-        if not self._files.exists(declaration):
-            staged = self._staging_path()
-            self._files.create_text(staged, self.schema.json())
-            self._files.publish(staged, declaration)
-        elif StructType.fromJson(json.loads(self._files.read_text(declaration))) != self.schema:
-            raise ValueError(f"the table at {self.path} was created with another schema")
-
 
 class AppendTable(BatchedTable):
     """A table to which each batch adds rows. Any Parquet reader can read its folder."""
@@ -98,6 +128,48 @@ class AppendTable(BatchedTable):
         return stream_parquet(self.spark, self.path, self.schema)
 
 
+class KeySet(AppendTable):
+    """A growing set of rows, bucketed by their hash so that looking some up never shuffles it.
+
+    The number of buckets is that of the shuffle partitions when the table is created.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        self._buckets = int(self._declare("_buckets", str(shuffle_partitions(spark))))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` that the set does not hold. They may have no null values."""
+        keys, offered = self.schema.names, rows.select(*self.schema.names).distinct()
+        if not self.batch_ids():
+            return offered
+        with self._catalog_entry(rows.sparkSession) as name:
+            rows.sparkSession.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet"
+                f" OPTIONS (recursiveFileLookup true, path {self._files.absolute(self.path)!r})"
+                f" CLUSTERED BY ({', '.join(keys)}) INTO {self._buckets} BUCKETS"
+            )
+            stored = rows.sparkSession.table(name)
+        seen = stored.join(offered.hint("shuffle_hash"), keys, "left_semi")
+        return offered.join(seen, keys, "left_anti")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        keys = self.schema.names
+        writer = rows.repartition(self._buckets, *keys).write.bucketBy(self._buckets, *keys)
+        with self._catalog_entry(rows.sparkSession) as name:
+            writer.saveAsTable(name, format="parquet", path=self._files.absolute(folder))
+
+    @staticmethod
+    @contextmanager
+    def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+        """Spark knows buckets only by its catalog. Dropping an external table keeps its files."""
+        name = f"clickledger_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class SnapshotTable(BatchedTable):
     """A table that each batch replaces as a whole.
 
@@ -184,8 +256,3 @@ class KeyedTable(BatchedTable):
         if batch_id - max(self._snapshots.batch_ids(), default=0) >= self._compact_every:
             self._snapshots.commit(self.read_before(batch_id + 1), batch_id)
         return True
-
-    def require_next(self, batch_id: int) -> None:
-        """Fail unless the batch before this one is stored."""
-        if batch_id and not self.has(batch_id - 1):
-            raise ValueError(f"{self.path} lacks batch {batch_id - 1}, so cannot take {batch_id}")
