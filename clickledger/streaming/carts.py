@@ -11,8 +11,9 @@ from clickledger.functions.times import bucket_number, to_ms
 from clickledger.operators.keyed import stack
 from clickledger.operators.skew import join_lookup
 from clickledger.schemas import ADD_TO_CART, INT, LONG, PURCHASE, STRING, TIMESTAMP, schema_of
+from clickledger.session import cached
 from clickledger.sources.tables import AppendTable, SnapshotTable
-from clickledger.streaming.runtime import Deployment, Job, cached, keep_table
+from clickledger.streaming.runtime import Deployment, Job, keep_table
 
 PATIENCE = timedelta(minutes=30)
 
@@ -59,19 +60,22 @@ def start_abandoned_carts(
 
     A stream-to-stream join would pair every cart add with every purchase of its key. Instead the
     cart adds and purchases that still matter are carried from batch to batch in a table, along
-    with the newest event time. A cart add that arrives after its deadline is dropped, because
-    the purchases that could have answered it are gone by then.
+    with the newest event time. A cart add that arrives after its deadline cannot be judged, because
+    the purchases that could have answered it are gone. It goes to ``abandoned_carts_overdue``.
     """
     name, spark = "abandoned_carts", events.sparkSession
     alerts = AppendTable(spark, deployment.table_path(name), ALERTS)
     pending = SnapshotTable(spark, deployment.table_path(f"{name}_pending"), _PENDING)
+    overdue = AppendTable(spark, deployment.table_path(f"{name}_overdue"), _PENDING)
     time, wait_ms = F.unix_millis("event_timestamp"), to_ms(patience + delay)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         rows = stack(pending.read_before(batch_id).withColumn("carried", F.lit(True)), batch)
         newest, newest_before = rows.agg(F.max(time), F.max(F.when(has("carried"), time))).first()
         if newest_before is not None:
-            rows = rows.where(time >= newest_before - wait_ms)
+            in_time = time >= newest_before - wait_ms
+            overdue.commit(batch.where(is_type(ADD_TO_CART) & ~in_time), batch_id)
+            rows = rows.where(in_time)
         newest = F.lit(newest).cast(LONG)
         decided = F.unix_millis("added_at") < newest - wait_ms
         alerts.commit(unanswered_carts(rows, patience).where(decided), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType
 from clickledger.analytics.catalog import SALES_FIGURES, hourly_category_sales
 from clickledger.analytics.sales import purchases
 from clickledger.functions.numbers import round_cents, sum_or_zero
-from clickledger.operators.keyed import matching, newer_than, stack
+from clickledger.operators.keyed import matching, newer_than, not_matching, stack
 from clickledger.schemas import DOUBLE, LONG, PRODUCTS, STRING, TIMESTAMP, schema_of
 from clickledger.serving.versions import current
 from clickledger.sources.tables import KeyedTable, SnapshotTable
@@ -16,6 +16,9 @@ from clickledger.streaming.runtime import Deployment, Job, keep_table
 # Revenue is added and withdrawn again without end, so it is kept in a type that does not drift.
 _EXACT_MONEY = DecimalType(38, 8)
 
+# Sums of smaller amounts always fit that type. The others, and NaN, are added up anew each time.
+_OUTSIZED = 1e18
+
 HOURLY_SALES = schema_of(
     hour_start=TIMESTAMP, product_category=STRING, purchase_rows=LONG, units=LONG, revenue=DOUBLE
 )
@@ -62,6 +65,7 @@ def start_category_totals(product_versions: DataFrame, deployment: Deployment) -
     contributing = KeyedTable(
         spark, deployment.table_path(f"{name}_versions"), PRODUCTS.serving_schema, PRODUCTS.keys
     )
+    outsized = SnapshotTable(spark, deployment.table_path(f"{name}_outsized"), contributing.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         before = contributing.read_before(batch_id)
@@ -70,7 +74,10 @@ def start_category_totals(product_versions: DataFrame, deployment: Deployment) -
         added = contributing.read_batch(batch_id)
         withdrawn = matching(before, added, PRODUCTS.keys)
         changes = stack(_contribution(added, sign=1), _contribution(withdrawn, sign=-1))
-        totals.commit(_apply(totals.read_before(batch_id), changes), batch_id)
+        remaining = not_matching(outsized.read_before(batch_id), added, PRODUCTS.keys)
+        outsized.commit(stack(remaining, added.where(F.abs("revenue") >= _OUTSIZED)), batch_id)
+        updated = _apply(totals.read_before(batch_id), changes, outsized.read_batch(batch_id))
+        totals.commit(updated, batch_id)
 
     return keep_table(product_versions, name, deployment, totals, write)
 
@@ -81,18 +88,19 @@ def _contribution(versions: DataFrame, sign: int) -> DataFrame:
         "views": F.col("view_count"),
         "cart_adds": F.col("cart_adds"),
         "purchases": F.col("purchases"),
-        "exact_revenue": F.col("revenue").try_cast(_EXACT_MONEY),
+        "exact_revenue": F.when(F.abs("revenue") < _OUTSIZED, F.col("revenue").cast(_EXACT_MONEY)),
     }
     signed = ((value if sign > 0 else -value).alias(name) for name, value in figures.items())
     return versions.select("product_category", *signed)
 
 
-def _apply(totals: DataFrame, changes: DataFrame) -> DataFrame:
+def _apply(totals: DataFrame, changes: DataFrame, outsized: DataFrame) -> DataFrame:
+    changes = stack(changes, outsized.selectExpr("product_category", "revenue AS outsized"))
     figures = changes.drop("product_category").columns
     return (
         stack(totals, changes)
         .groupBy("product_category")
         .agg(*(sum_or_zero(name).alias(name) for name in figures))
         .where("products > 0")
-        .withColumn("revenue", round_cents("exact_revenue").cast(DOUBLE))
+        .withColumn("revenue", round_cents("exact_revenue").cast(DOUBLE) + F.col("outsized"))
     )
