@@ -25,7 +25,8 @@ def examples(spark, vocabulary, rows, **options):
     found = dicts(chat.rotate_perspectives(messages, vocabulary=vocabulary, **options))
     encoding = chat.chat_encoding(chat.read_ranks(vocabulary))
     for row in found:
-        learned = [token for token, on in zip(row["token_ids"], row["loss_mask"], strict=True) if on]
+        masked = zip(row["token_ids"], row["loss_mask"], strict=True)
+        learned = [token for token, is_learned in masked if is_learned]
         row["learned"] = [row["text"][span["start"] : span["end"]] for span in row["loss_spans"]]
         assert encoding.decode(row["token_ids"]) == row["text"]
         assert encoding.decode(learned) == "".join(row["learned"])
@@ -33,7 +34,8 @@ def examples(spark, vocabulary, rows, **options):
 
 
 def test_each_participant_becomes_the_assistant_once(spark, vocabulary):
-    said = [("system", "Be brief"), ("ann", "hello 😀"), ("bo b", "hey"), ("cy", "hi"), ("ann", "bye")]
+    said = [("system", "Be brief"), ("ann", "hello 😀"), ("bo b", "hey")]
+    said += [("cy", "hi"), ("ann", "bye")]
     found = examples(spark, vocabulary, [(7, n, *pair) for n, pair in enumerate(said)][::-1])
     assert found.keys() == {(7, 0, "ann"), (7, 0, "bo b"), (7, 0, "cy")}
     assert found[7, 0, "ann"]["text"] == (
@@ -76,7 +78,7 @@ def test_nulls_ties_and_repeated_rows(spark, vocabulary):
     assert examples(spark, vocabulary, []) == {}
 
 
-def test_a_huge_conversation_is_cut_into_parts_that_lose_nothing(spark, vocabulary, eager_splitting):
+def test_a_huge_conversation_is_cut_up_and_loses_nothing(spark, vocabulary, eager_splitting):
     rows = [(1, turn, "abc"[turn % 3], f"message {turn}") for turn in range(900)]
     found = examples(spark, vocabulary, rows, part_bytes=1_000)
     assert max(row["n_messages"] for row in found.values()) < 40

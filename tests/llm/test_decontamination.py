@@ -69,7 +69,8 @@ def planted_texts():
 def test_planted_items_are_found_with_their_exact_similarity(spark, as_if_large):
     texts = planted_texts()
     ignored = [(1, ITEMS[1]), (20, None), (21, "too short"), (None, text(40, 77))]
-    found = dicts(find_passages(documents(spark, texts), benchmark(spark, [*ITEMS.items(), *ignored])))
+    items = benchmark(spark, [*ITEMS.items(), *ignored])
+    found = dicts(find_passages(documents(spark, texts), items))
     similarities = {(row["doc_id"], row["item_id"]): row["similarity"] for row in found}
     assert similarities == pytest.approx(best_similarities(texts, ITEMS))
     for row in found:
@@ -85,7 +86,7 @@ def test_skipping_tiles_changes_nothing(spark):
     def every_tile(texts, *_):
         last = F.expr("int(size(split(text, '[ \\n]')) div stride)")
         strided = texts.withColumn("stride", F.explode(F.lit([8, 16, 32, 64, 128])))
-        return strided.select("doc_id", "stride", F.explode(F.sequence(F.lit(0), last)).alias("tile"))
+        return strided.withColumn("tile", F.explode(F.sequence(F.lit(0), last))).drop("text")
 
     screened = tuples(find_passages(docs, items, loose))
     with mock.patch.object(decontamination, "_promising_tiles", every_tile):
@@ -99,7 +100,7 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, blo
     flips = (sum(1 << bit for bit in rng.sample(range(60), n % 14)) for n in range(700))
     seen = [rng.choice(wanted) ^ flip for flip in flips]
     windows, items = (
-        table(spark, enumerate(values), f"{key} long, fingerprint long").withColumn("size", F.lit(9))
+        table(spark, enumerate(values), f"{key} long, fingerprint long").selectExpr("*", "9 size")
         for key, values in (("start", seen), ("part", wanted))
     )
     near = decontamination.within_radius(windows, items, Matching(radius=radius, blocks=blocks))
@@ -122,7 +123,8 @@ def test_without_a_benchmark_everything_is_clean(spark):
 def test_the_query_finds_the_items_in_the_sample(spark, sample_dir, sample_texts, assert_native):
     result = queries.benchmark_contamination(spark, sample_dir)
     assert_native(result)
-    items = {r["item_id"]: " ".join(words_of(r["text"])) for r in stored_rows(sample_dir, "benchmark")}
+    stored = stored_rows(sample_dir, "benchmark")
+    items = {row["item_id"]: " ".join(words_of(row["text"])) for row in stored}
     rows = by_id(result)
     for doc_id, body in sample_texts.items():
         normalized = " ".join(words_of(body))

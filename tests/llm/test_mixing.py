@@ -47,7 +47,8 @@ def test_a_budget_beyond_the_limit_is_refused(spark):
 
 
 def test_quotas_are_filled_epoch_by_epoch_in_permuted_blocks(spark, eager_splitting):
-    rows = [(n, "hot" if n % 10 < 8 else [None, "b"][n % 2], "x" * (5 + n % 11)) for n in range(900)]
+    sources = [*["hot"] * 8, None, "b"]
+    rows = [(n, sources[n % 10], "x" * (5 + n % 11)) for n in range(900)]
     docs, recipe = table(spark, rows, DOCS), Recipe(target_entropy=0.97, block_tokens=100)
     schedule = mixture_schedule(docs, recipe, F.length("text"))
     uses, total = defaultdict(list), sum(len(row[2]) for row in rows)

@@ -98,7 +98,8 @@ def test_reliabilities_are_recovered_and_the_classifier_beats_a_majority_vote():
     patterns, counts = np.unique(votes[::2], axis=0, return_counts=True)
     estimate = supervision.reliabilities(patterns, counts)
     assert estimate == pytest.approx(reliability, abs=0.02)
-    weights = supervision.fit_classifier(patterns, supervision.posterior(patterns, estimate), counts)
+    targets = supervision.posterior(patterns, estimate)
+    weights = supervision.fit_classifier(patterns, targets, counts)
     learned, majority = (np.sign(votes[1::2] @ w + 1e-9) == truth[1::2] for w in (weights, [1] * 4))
     assert learned.mean() > majority.mean() + 0.05
 

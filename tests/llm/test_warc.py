@@ -59,7 +59,8 @@ def test_pages_survive_the_round_trip_in_chunks(spark, tmp_path, as_if_large):
 
 def test_foreign_archives_are_verified_and_can_be_copied_through_a_shuffle(spark, tmp_path):
     payload = text(100, 1).encode()
-    digest = "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    sha1 = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = f"WARC-Payload-Digest: sha1:{sha1}"
     (tmp_path / "plain.warc").write_bytes(
         record(payload, "WARC-Record-ID: <a>", digest, "Note: folded\r\n over two lines")
         + record(payload + b"!", "WARC-Record-ID: <b>", digest)
@@ -92,7 +93,8 @@ def test_a_huge_record_is_streamed_in_little_memory(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "damaged", [record(b"payload")[:-8], record(b"x")[:20], b"junk\r\n", b"WARC/1.1\r\nA: b\r\n\r\n"]
+    "damaged",
+    [record(b"payload")[:-8], record(b"x")[:20], b"junk\r\n", b"WARC/1.1\r\nA: b\r\n\r\n"],
 )
 def test_damaged_archives_raise(damaged):
     with pytest.raises(MalformedArchive):
