@@ -14,15 +14,22 @@ from clickledger.loads.compaction import CompactedLog
 from clickledger.loads.current_products import CurrentProducts
 from clickledger.loads.daily_revenue import DailyRevenue
 from clickledger.loads.product_totals import ProductTotals
+from clickledger.loads.serving_days import ServingDays
 from clickledger.plans import all_plans
 from clickledger.plans.defaults import NOW
-from clickledger.schemas import PRODUCT_CATALOG, RESULTS, TABLE_SCHEMAS
+from clickledger.schemas import PRODUCT_CATALOG, PRODUCTS, RESULTS, TABLE_SCHEMAS
 from clickledger.serving.ranges import PRESETS, TimeRange
+from clickledger.serving.table import stream_served
+from clickledger.serving.topics import SEED_TABLES, TOPICS, TopicLog, seed_messages
 from clickledger.session import build_session
 from clickledger.sources import kafka
-from clickledger.sources.files import read_parquet, stream_lines, stream_parquet
+from clickledger.sources.files import read_parquet, read_table, stream_lines, stream_parquet
 from clickledger.streaming import aggregations, carts, categories, deduplication, ingest, windows
-from clickledger.streaming.dashboard import REFRESH_INTERVAL, start_auto_refresh
+from clickledger.streaming.dashboard import (
+    REFRESH_INTERVAL,
+    start_auto_refresh,
+    start_live_dashboard,
+)
 from clickledger.streaming.pipeline import run_pipeline
 from clickledger.streaming.runtime import Deployment
 
@@ -47,6 +54,7 @@ LOADS = {
     "daily_revenue": ("raw_events", DailyRevenue),
     "user_sketches": ("raw_events", DailyUserSketches),
     "current_products": ("result_messages", CurrentProducts),
+    "serving_tables": ("result_messages", ServingDays),
 }
 
 _RESULTS_BY_NAME = {result.name: result for result in RESULTS}
@@ -78,7 +86,7 @@ def _run(options: argparse.Namespace) -> None:
 def _pipeline(options: argparse.Namespace) -> None:
     """Carry event messages through all three aggregations into the serving tables."""
     messages = _source(options, "event_messages")
-    run_pipeline(messages, _deployment(options), forward_to=options.forward_to)
+    run_pipeline(messages, _deployment(options), RESULTS, _broker(options), _topics(options))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -115,9 +123,32 @@ def _dashboard(options: argparse.Namespace) -> None:
     """Recompute the dashboard's panels from the product serving table, again and again."""
     interval = None if options.once else options.interval or REFRESH_INTERVAL
     deployment = Deployment(options.output, options.checkpoints, interval)
-    start_auto_refresh(
-        _session(), options.serving, deployment, options.range, options.latest_only
-    ).finish()
+    ranges = [*options.range, *([TimeRange.custom(*options.dates)] if options.dates else [])]
+    ranges = ranges or ["last_24h"]
+    if options.latest_only:
+        versions = stream_served(_session(), options.serving, PRODUCTS)
+        start_live_dashboard(versions, deployment, ranges, interval=interval).finish()
+    else:
+        start_auto_refresh(_session(), options.serving, deployment, ranges).finish()
+
+
+def _republish(options: argparse.Namespace) -> None:
+    """Seed the three result topics from a data folder, at a broker or in a log."""
+    if bool(options.forward_to) == bool(options.log):
+        raise SystemExit("name one destination: --forward-to or --log")
+    tables = (read_table(_session(), options.data, name) for name in SEED_TABLES)
+    destination = _broker(options) or TopicLog(options.log)
+    destination.send(seed_messages(*tables, _topics(options)))
+
+
+def _broker(options: argparse.Namespace) -> kafka.Broker | None:
+    return options.forward_to and kafka.Broker(options.forward_to, dict(options.producer_option))
+
+
+def _topics(options: argparse.Namespace) -> dict[str, str]:
+    if unknown := sorted(dict(options.topic).keys() - TOPICS.keys()):
+        raise SystemExit(f"there is no result named {', '.join(unknown)}")
+    return TOPICS | dict(options.topic)
 
 
 def _plan_parameters(plan: Callable[..., DataFrame], options: argparse.Namespace) -> dict:
@@ -139,6 +170,8 @@ def _plan_parameters(plan: Callable[..., DataFrame], options: argparse.Namespace
 def _source(options: argparse.Namespace, log: str) -> DataFrame:
     """The stream that the options name, with the columns of the standard table ``log``."""
     settings = dict(options.source_option)
+    if options.input and log == "product_versions":
+        return stream_served(_session(), options.input, PRODUCTS, **settings)
     if options.input:
         return stream_parquet(_session(), options.input, TABLE_SCHEMAS[log], **settings)
     if options.lines:
@@ -181,8 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_run_options(command(_run))
 
     source, deployment = _source_options(), _deployment_options()
-    pipeline = command(_pipeline, source, deployment)
-    pipeline.add_argument("--forward-to", metavar="SERVERS", help="also send the updates to Kafka")
+    command(_pipeline, source, deployment, _forwarding_options())
+
+    republish = command(_republish, _forwarding_options())
+    republish.add_argument("--data", required=True, help="folder of the standard tables")
+    republish.add_argument("--log", help="write the messages to this new folder instead of Kafka")
 
     stream = command(_stream, source, deployment)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -199,7 +235,8 @@ def _parser() -> argparse.ArgumentParser:
 
     dashboard = command(_dashboard, deployment)
     dashboard.add_argument("--serving", required=True, help="folder of the product serving table")
-    dashboard.add_argument("--range", choices=PRESETS, default="last_24h")
+    dashboard.add_argument("--range", choices=PRESETS, action="append", default=[])
+    dashboard.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     dashboard.add_argument("--latest-only", action="store_true", help="one version per product")
     dashboard.add_argument("--once", action="store_true", help="do not repeat every 30 seconds")
     return parser
@@ -237,6 +274,15 @@ def _source_options() -> argparse.ArgumentParser:
     return options
 
 
+def _forwarding_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--forward-to", metavar="SERVERS", help="send the updates to Kafka")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    options.add_argument("--topic", **pairs, metavar=("RESULT", "TOPIC"), help="another topic")
+    options.add_argument("--producer-option", **pairs, metavar=("NAME", "VALUE"))
+    return options
+
+
 def _deployment_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--output", required=True, help="folder of the tables")

@@ -21,7 +21,7 @@ DESCRIPTION = ("product_name", "product_category")
 
 def counted_events(events: DataFrame) -> DataFrame:
     """The ``COUNTED_KEY`` of each delivery that one of the counters would count."""
-    return events.where(_is_counted()).select(*COUNTED_KEY)
+    return events.where(is_counted()).select(*COUNTED_KEY)
 
 
 def counter_increments(distinct_events: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def product_changelog(events: DataFrame) -> DataFrame:
     is unique, so an event that is delivered very often is no hot key.
     """
     firsts = (
-        events.where(_is_counted())
+        events.where(is_counted())
         .groupBy(*COUNTED_KEY)
         .agg(F.min("log_offset").alias("log_offset"))
         .select("log_offset", F.col("event_type").alias("counted_as"))
@@ -114,5 +114,6 @@ def product_changelog(events: DataFrame) -> DataFrame:
     ).drop("counted_as")
 
 
-def _is_counted() -> Column:
+def is_counted() -> Column:
+    """Whether one of the counters would count a delivery."""
     return has("product_id", "event_id") & is_type(*COUNTERS.values())

@@ -80,6 +80,11 @@ def update_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.update_freshness(read_table(spark, data_dir, "result_messages"))
 
 
+def serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that are deleted but still served, or whose last update was never loaded."""
+    return updates.reconcile(read_table(spark, data_dir, "result_messages"))
+
+
 def daily_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product gained per day, from its running totals."""
     return versions.daily_product_activity(read_table(spark, data_dir, "product_versions"))

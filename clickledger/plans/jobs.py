@@ -1,7 +1,7 @@
 """Jobs that write tables. Each runs once in a fresh workspace and returns what it stored."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,16 @@ from clickledger.loads.compaction import CompactedLog
 from clickledger.loads.current_products import CurrentProducts
 from clickledger.loads.daily_revenue import DailyRevenue, arrived_after_its_day
 from clickledger.loads.product_totals import ProductTotals
-from clickledger.plans.defaults import CUT, LAST_30_DAYS
+from clickledger.loads.serving_days import ServingDays
+from clickledger.plans.defaults import CUSTOM_DATES, CUT, LAST_30_DAYS, NOW
 from clickledger.schemas import ACTIVE_USERS, PRODUCTS, SESSIONS
 from clickledger.serving import panels, versions
-from clickledger.serving.ranges import TimeRange
+from clickledger.serving.ranges import PRESETS, TimeRange
+from clickledger.serving.topics import SEED_TABLES, TopicLog, seed_messages
 from clickledger.session import new_workspace
 from clickledger.sources.files import read_table, stream_table
 from clickledger.streaming import aggregations, carts, categories, deduplication, ingest, windows
+from clickledger.streaming.dashboard import start_live_dashboard
 from clickledger.streaming.pipeline import run_pipeline, serving_summary
 from clickledger.streaming.runtime import Deployment, Job
 
@@ -119,6 +122,32 @@ def approx_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(aggregations.start_approx_product_counts, spark, data_dir, "raw_events")
 
 
+def live_dashboard_job(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, dates: tuple[date, date] = CUSTOM_DATES
+) -> DataFrame:
+    """The complete dashboard for each preset and for custom dates, kept from product versions."""
+    ranges = [*PRESETS, TimeRange.custom(*dates)]
+    arriving = stream_table(spark, data_dir, "product_versions")
+    deployment = Deployment.fresh(spark, "live_dashboard")
+    job = start_live_dashboard(arriving, deployment, ranges, clock=lambda: now, interval=None)
+    return job.finish().drop("refreshed_at")
+
+
+def serving_table_maintenance(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
+    """Each day of the serving tables, after the updates from the cut on were added and merged."""
+    tables = ServingDays(spark, new_workspace(spark, "serving"))
+    for number, load in enumerate(_split(read_table(spark, data_dir, "result_messages"), cut)):
+        tables.apply(load, number)
+    return tables.days(load=1)
+
+
+def republish_result_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that seed the three result topics from stored data, written to a log."""
+    log = TopicLog(new_workspace(spark, "topics"))
+    log.send(seed_messages(*(read_table(spark, data_dir, name) for name in SEED_TABLES)))
+    return log.read(spark)
+
+
 def compact_result_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update logs reduced to the last message of each key that is not deleted."""
     log = CompactedLog(spark, new_workspace(spark, "compacted_log"))

@@ -83,6 +83,7 @@ class ResultSpec:
     columns: dict[str, DataType]
     keys: tuple[str, ...]
     time_column: str
+    measure: str
 
     @property
     def schema(self) -> StructType:
@@ -101,6 +102,7 @@ ACTIVE_USERS = ResultSpec(
     columns={"window_start": TIMESTAMP, "window_end": TIMESTAMP, "active_users": LONG},
     keys=("window_start", "window_end"),
     time_column="window_start",
+    measure="active_users",
 )
 PRODUCTS = ResultSpec(
     name="product_analytics",
@@ -116,6 +118,7 @@ PRODUCTS = ResultSpec(
     },
     keys=("product_id",),
     time_column="update_time",
+    measure="revenue",
 )
 SESSIONS = ResultSpec(
     name="user_sessions",
@@ -132,6 +135,7 @@ SESSIONS = ResultSpec(
     },
     keys=("session_id",),
     time_column="session_start",
+    measure="total_spent",
 )
 RESULTS = (ACTIVE_USERS, PRODUCTS, SESSIONS)
 

@@ -13,17 +13,40 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import conversion_rate, percent, round_cents, sum_or_zero
 from clickledger.functions.times import MINUTE_MS, floor_ms
 from clickledger.operators.keyed import stack
-from clickledger.operators.ordered import place, scan, total
+from clickledger.operators.ordered import place, scan
 from clickledger.schemas import PRODUCTS
 from clickledger.serving.ranges import TimeRange
+from clickledger.serving.table import read_served
 from clickledger.serving.versions import current
 from clickledger.session import materialize
-from clickledger.sources.files import read_parquet
 
 PRODUCT = ("product_name", "product_category")
 FUNNEL_STAGES = ("views", "cart_adds", "purchases")
 FIGURES = (*FUNNEL_STAGES, "revenue")
 
+# The four panels of one range. The row of zeros gives an empty range its totals.
+PANELS_SQL = """
+WITH members AS (
+    SELECT product_name, product_category, update_time - pmod(update_time, 60000) AS time_bucket,
+           view_count, cart_adds, purchases, revenue, 1 AS records
+    FROM {products}
+    WHERE update_time BETWEEN :start_ms AND :end_ms
+    UNION ALL
+    SELECT NULL, NULL, NULL, 0, 0, 0, 0, 0
+), sums AS (
+    SELECT CASE WHEN grouping(product_name) = 0 THEN 'products'
+                WHEN grouping(product_category) = 0 THEN 'categories'
+                WHEN grouping(time_bucket) = 0 THEN 'trend' ELSE 'totals' END AS panel,
+           product_name, product_category, time_bucket,
+           coalesce(sum(view_count), 0) AS views, coalesce(sum(cart_adds), 0) AS cart_adds,
+           coalesce(sum(purchases), 0) AS purchases, coalesce(sum(revenue), 0) AS revenue,
+           sum(records) AS record_count
+    FROM members
+    GROUP BY GROUPING SETS ((), (product_name, product_category), (product_category), (time_bucket))
+)
+SELECT * FROM sums WHERE record_count > 0 OR panel = 'totals'
+"""
+
 
 def key_metrics(products: DataFrame, periods: Sequence[TimeRange]) -> DataFrame:
     """The headline totals for each of ``periods``, in one pass; zeros for an empty one."""
@@ -43,7 +66,10 @@ def product_figures(products: DataFrame, period: TimeRange) -> DataFrame:
 def product_performance(
     products: DataFrame, period: TimeRange, limit: int | None = None
 ) -> DataFrame:
-    """Figures and conversion rates per name and category, ranked by revenue."""
+    """Figures and conversion rates per name and category, ranked by revenue.
+
+    The figures are written out to be ranked; a caller that asks again and again uses ``releasing``.
+    """
     groups = materialize(product_figures(products, period))
     ranked = scan(groups, [], _by_revenue(*PRODUCT), revenue_rank=place()).select(
         *PRODUCT,
@@ -71,7 +97,7 @@ def revenue_trend(
     A product's whole revenue falls into one bucket; ``revenue_per_minute`` tells when it was
     earned.
     """
-    buckets = materialize(
+    buckets = (
         _within(products, period)
         .groupBy(_time_bucket(bucket_ms))
         .agg(*_sums("revenue"), F.count("*").alias("record_count"))
@@ -90,20 +116,16 @@ def revenue_by_category(
     products: DataFrame, period: TimeRange, limit: int | None = None
 ) -> DataFrame:
     """Revenue, purchases and the share of all revenue per category, ranked by revenue."""
-    categories = materialize(
-        _within(products, period).groupBy("product_category").agg(*_sums("revenue", "purchases"))
-    )
-    ranked = scan(
-        categories,
-        [],
-        _by_revenue("product_category"),
-        total_revenue=total("revenue"),
-        revenue_rank=place(),
-    ).select(
-        *categories.columns,
-        "total_revenue",
-        percent("revenue", "total_revenue").alias("share_pct"),
-        F.col("revenue_rank").cast("int"),
+    sums = _sums("revenue", "purchases")
+    by_revenue = Window.orderBy(*_by_revenue("product_category"))
+    # Only one row per category is left to rank.
+    ranked = (
+        _within(products, period)
+        .groupBy("product_category")
+        .agg(*sums)
+        .withColumn("total_revenue", F.sum("revenue").over(Window.partitionBy()))
+        .withColumn("share_pct", percent("revenue", "total_revenue"))
+        .withColumn("revenue_rank", F.row_number().over(by_revenue))
     )
     return _in_order(ranked, "revenue_rank", limit)
 
@@ -166,10 +188,38 @@ def refresh_dashboard(
 
     Every stored version counts, unless ``latest_only`` asks for one version per product.
     """
-    versions = read_parquet(spark, serving_path, PRODUCTS.serving_schema)
+    versions = read_served(spark, serving_path, PRODUCTS, None if latest_only else _span(periods))
     return all_panels(current(versions, PRODUCTS) if latest_only else versions, periods)
 
 
+def panels_in_range(products: DataFrame, period: TimeRange) -> DataFrame:
+    """The rows of ``all_panels`` for one period, by ``PANELS_SQL``."""
+    sums = run_sql(products.sparkSession, PANELS_SQL, period, products=products)
+    return sums.select(F.lit(period.name).alias("range_name"), "*")
+
+
+def with_derived_figures(sums: DataFrame) -> DataFrame:
+    """Add to the rows of ``all_panels`` what the dashboard shows beside the sums.
+
+    That is the range's ``total_revenue``, the ``revenue_rank`` of products and categories, the
+    conversion rates and ``top_ten`` of products, and the ``share_pct`` of categories.
+    """
+    sums, panel = materialize(sums), F.col("panel")
+    totals = sums.where(panel == "totals").selectExpr("range_name", "revenue AS total_revenue")
+    ranked = scan(sums, ["range_name", "panel"], _by_revenue(*PRODUCT), place=place())
+    is_product, is_category = panel == "products", panel == "categories"
+    # The totals have one row per range.
+    return ranked.join(F.broadcast(totals), "range_name").select(
+        *sums.columns,
+        "total_revenue",
+        F.when(is_product, conversion_rate("cart_adds", "views")).alias("view_to_cart"),
+        F.when(is_product, conversion_rate("purchases", "cart_adds")).alias("cart_to_purchase"),
+        F.when(is_product, F.col("place") <= 10).alias("top_ten"),
+        F.when(is_category, percent("revenue", "total_revenue")).alias("share_pct"),
+        F.when(is_product | is_category, F.col("place")).alias("revenue_rank"),
+    )
+
+
 def run_sql(spark: SparkSession, text: str, period: TimeRange, **tables: DataFrame) -> DataFrame:
     """A panel of one's own in SQL.
 
@@ -184,13 +234,16 @@ def _within(products: DataFrame, period: TimeRange) -> DataFrame:
     return in_range.withColumnRenamed("view_count", "views")
 
 
+def _span(periods: Sequence[TimeRange]) -> TimeRange:
+    return TimeRange("span", min(p.start_ms for p in periods), max(p.end_ms for p in periods))
+
+
 def _with_periods(products: DataFrame, periods: Sequence[TimeRange]) -> DataFrame:
     """The rows near any of ``periods``, each with the array of those that hold it."""
-    span = TimeRange("span", min(p.start_ms for p in periods), max(p.end_ms for p in periods))
     holding = F.filter(
         _period_array(periods), lambda p: F.col("update_time").between(p["start_ms"], p["end_ms"])
     )
-    return _within(products, span).withColumn("periods", holding)
+    return _within(products, _span(periods)).withColumn("periods", holding)
 
 
 def _period_array(periods: Sequence[TimeRange]) -> Column:

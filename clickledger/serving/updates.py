@@ -1,5 +1,6 @@
 """Keyed update messages: how results travel from the aggregations to the serving tables."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from clickledger.functions.events import has
 from clickledger.functions.json_text import to_json_object, with_json_fields
 from clickledger.functions.times import to_ms, utc_date
-from clickledger.schemas import ACTIVE_USERS, PRODUCTS, SESSIONS, STRING, TIMESTAMP, ResultSpec
+from clickledger.schemas import (
+    ACTIVE_USERS,
+    PRODUCTS,
+    RESULTS,
+    SESSIONS,
+    STRING,
+    TIMESTAMP,
+    ResultSpec,
+)
 
 # How times are written in updates: UTC without a zone, to the millisecond.
 UPDATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -41,6 +50,13 @@ def encode_updates(rows: DataFrame, result: ResultSpec, first_offset: int) -> Da
         (turn + first_offset).alias("log_offset"),
         F.lit(result.name).alias("topic"),
         F.current_timestamp().alias("arrived_at"),
+        *key_and_payload(result),
+    )
+
+
+def key_and_payload(result: ResultSpec) -> tuple[Column, Column]:
+    """A row of ``result`` as the JSON objects ``message_key`` and ``payload``."""
+    return (
         to_json_object(result.keys, UPDATE_TIME_FORMAT).alias("message_key"),
         to_json_object(tuple(result.columns), UPDATE_TIME_FORMAT).alias("payload"),
     )
@@ -82,15 +98,13 @@ def to_serving_rows(
 def update_freshness(messages: DataFrame, target: timedelta = FRESHNESS_TARGET) -> DataFrame:
     """Per topic and arrival day, how long after the time that they cover updates arrived.
 
-    A repeated row counts once. Deletes and updates without a readable time are left out.
+    A repeated row counts once. Deletes and updates without a readable time are left out. A few
+    resends dominate the mean, so percentiles are given too, to one rank in 10,000.
     """
-    times = dict.fromkeys(_COVERS_UNTIL.values(), TIMESTAMP)
-    topic = F.col("topic")
-    covered = F.coalesce(*(F.when(topic == name, F.col(t)) for name, t in _COVERS_UNTIL.items()))
-    lag = F.unix_millis("arrived_at") - F.unix_millis(covered)
+    lag = (F.unix_millis("arrived_at") - F.col("time_ms")).alias("lag")
     return (
-        with_json_fields(messages, "payload", times, time_separator=" ")
-        .select("log_offset", topic, utc_date("arrived_at").alias("arrival_date"), lag.alias("lag"))
+        _with_time(messages, _COVERS_UNTIL)
+        .select("log_offset", "topic", utc_date("arrived_at").alias("arrival_date"), lag)
         .where(has("lag"))
         .distinct()
         .groupBy("topic", "arrival_date")
@@ -98,6 +112,45 @@ def update_freshness(messages: DataFrame, target: timedelta = FRESHNESS_TARGET)
             F.count("*").alias("updates"),
             F.count_if(F.col("lag") > to_ms(target)).alias("slow_updates"),
             F.avg("lag").alias("mean_lag_ms"),
+            F.percentile_approx("lag", 0.5).alias("p50_lag_ms"),
+            F.percentile_approx("lag", 0.95).alias("p95_lag_ms"),
             F.max("lag").alias("max_lag_ms"),
         )
     )
+
+
+def reconcile(messages: DataFrame) -> DataFrame:
+    """The keys whose last message is not what the serving tables show, and why.
+
+    ``deleted_but_served``: serving ignores deletes. ``outdated``: the last update is unreadable,
+    so an earlier one is served. ``missing``: it is unreadable and nothing is served.
+    """
+    loaded_offset = F.when(has("time_ms"), F.col("log_offset"))
+    is_served = has("served_offset")
+    problem = (
+        F.when(F.col("is_deleted"), F.when(is_served, "deleted_but_served"))
+        .when(~is_served, "missing")
+        .when(F.col("served_offset") < F.col("last_offset"), "outdated")
+    )
+    return (
+        _with_time(messages, {result.name: result.time_column for result in RESULTS})
+        .groupBy("topic", "message_key")
+        .agg(
+            F.max_by(F.isnull("payload"), "log_offset").alias("is_deleted"),
+            F.max("log_offset").alias("last_offset"),
+            F.max(loaded_offset).alias("served_offset"),
+            F.max_by("time_ms", loaded_offset).alias("served_ms"),
+        )
+        .withColumn("problem", problem)
+        .where(has("problem"))
+        .select("topic", "message_key", "problem", "last_offset", "served_offset", "served_ms")
+    )
+
+
+def _with_time(messages: DataFrame, field_by_topic: Mapping[str, str]) -> DataFrame:
+    """The messages of these topics, with their topic's time field as ``time_ms``."""
+    topic, fields = F.col("topic"), dict.fromkeys(field_by_topic.values(), TIMESTAMP)
+    time = F.coalesce(*(F.when(topic == name, F.col(f)) for name, f in field_by_topic.items()))
+    known = messages.where(topic.isin(*field_by_topic))
+    parsed = with_json_fields(known, "payload", fields, time_separator=" ")
+    return parsed.withColumn("time_ms", F.unix_millis(time))

@@ -1,5 +1,8 @@
 """Kafka topics as message logs. Needs Spark's ``spark-sql-kafka-0-10`` package."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +35,32 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_records(updates: DataFrame) -> DataFrame:
-    """Keyed updates as Kafka records, one per key, because tasks send in no particular order."""
-    latest = latest_by_key(updates, ["topic", "message_key"], "log_offset")
-    return latest.select(
+def to_records(messages: DataFrame) -> DataFrame:
+    """Keyed messages as Kafka records.
+
+    Of messages with a ``log_offset`` only each key's last is kept, because tasks send in no
+    particular order.
+    """
+    if "log_offset" in messages.columns:
+        messages = latest_by_key(messages, ["topic", "message_key"], "log_offset")
+    return messages.select(
         "topic", F.col("message_key").alias("key"), F.col("payload").alias("value")
     )
 
 
-def send_updates(updates: DataFrame, servers: str) -> None:
-    """Send keyed updates to the topics that they name."""
-    to_records(updates).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+@dataclass(frozen=True)
+class Broker:
+    """Kafka ``servers`` as a destination, with ``producer`` options such as ``acks``."""
+
+    servers: str
+    producer: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
+        settings = {"bootstrap.servers": self.servers, **self.producer}
+        return {f"kafka.{name.removeprefix('kafka.')}": value for name, value in settings.items()}
+
+    def send(self, messages: DataFrame) -> None:
+        """Send keyed messages to the topics that they name."""
+        to_records(messages).write.format("kafka").options(**self.options).save()

@@ -1,13 +1,16 @@
 """The continuous aggregations: active users, product totals and session totals.
 
-Each reads JSON event messages, upserts its changed rows into ``results/<name>`` and publishes
-them as keyed JSON updates to the log ``updates/<name>``.
+Each reads JSON event messages, or the events that ``decoding`` made of them, upserts its changed
+rows into ``results/<name>`` and publishes them as keyed JSON updates to the log ``updates/<name>``.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.analytics.sketches import distinct_sketch
 from clickledger.events.codec import timed_events
@@ -15,8 +18,9 @@ from clickledger.events.delivery import WATERMARK_DELAY
 from clickledger.functions.events import amount_spent, has, is_type
 from clickledger.functions.json_text import may_have_field
 from clickledger.functions.numbers import sum_or_zero
+from clickledger.functions.times import floor_ms, to_ms
 from clickledger.metrics import products
-from clickledger.metrics.active_users import WINDOW
+from clickledger.metrics.active_users import WINDOW, active_users
 from clickledger.metrics.sessions import session_by_id
 from clickledger.operators.keyed import stack
 from clickledger.schemas import (
@@ -33,18 +37,14 @@ from clickledger.schemas import (
 )
 from clickledger.serving.updates import encode_updates
 from clickledger.sources.tables import AppendTable, KeyedTable
-from clickledger.streaming.deduplication import first_sightings
-from clickledger.streaming.runtime import Deployment, Job, keep_table, wait_for
-from clickledger.streaming.windows import windowed_active_users
+from clickledger.streaming.decoding import NEWEST_BEFORE, decoded_events, start_decoding
+from clickledger.streaming.runtime import Deployment, Job, keep_table, run_stages
+from clickledger.streaming.windows import users_of_closed_windows
 
 # Each batch numbers its updates in a range of its own, so a replay needs no stored counter.
 OFFSETS_PER_BATCH = 2**36
 
-_HEADLINE_FIGURES = {
-    ACTIVE_USERS.name: "active_users",
-    PRODUCTS.name: "revenue",
-    SESSIONS.name: "total_spent",
-}
+_EVENT_KEY = ("event_type", "event_id")
 
 
 def result_table(spark: SparkSession, deployment: Deployment, result: ResultSpec) -> KeyedTable:
@@ -65,29 +65,63 @@ def start_active_users(
     delay: timedelta = WATERMARK_DELAY,
 ) -> Job:
     """Keep the distinct users of each closed minute."""
-    counts = windowed_active_users(timed_events(messages, ["user_id"]), window, delay=delay)
-    return _keep_result(counts, ACTIVE_USERS, deployment, mode="append")
+    events = _events(messages, ["user_id"])
+    if NEWEST_BEFORE in events.columns:
+        end = floor_ms(F.unix_millis("event_timestamp"), to_ms(window)) + to_ms(window)
+        events = events.where(F.isnull(NEWEST_BEFORE) | (end > F.col(NEWEST_BEFORE) - to_ms(delay)))
+    users = users_of_closed_windows(events, window, delay)
+    count = partial(active_users, window=window)
+    return _keep_result(users, ACTIVE_USERS, deployment, mode="append", finish=count)
 
 
 def start_product_analytics(messages: DataFrame, deployment: Deployment) -> Job:
-    """Keep each product's totals. No event is too late and no product expires.
+    """Keep each product's totals. No event is too late and no product expires."""
+    if "payload" in messages.columns:
+        messages = messages.where(may_have_field(F.col("payload"), "product_id"))
+    events = _events(messages, [*products.COUNTED_KEY, *products.DESCRIPTION, "total_amount"])
+    return _keep_result(running_product_totals(events), PRODUCTS, deployment, mode="update")
+
 
-    The ids already counted are state entries of their own rather than a set inside the product's
-    row, so a batch costs as much as its events, however popular a product has been.
+def running_product_totals(events: DataFrame) -> DataFrame:
+    """The totals of each product that a batch changes, from one pass over a stream of events.
+
+    Each event goes to two state entries: that of its id, which only remembers when the id first
+    came, and that of its product's deliveries. The ids are no set inside the product's row, so a
+    batch costs as much as its events, however popular a product has been.
     """
-    messages = messages.where(may_have_field(F.col("payload"), "product_id"))
-    fields = ["product_id", "event_type", *products.DESCRIPTION, "total_amount"]
-    events = timed_events(messages, fields)
-    counted = products.counted_events(timed_events(messages, products.COUNTED_KEY))
-    totals = products.add_up(
-        products.delivery_figures(events), products.counter_increments(first_sightings(counted))
+    delivery = {
+        **{name: F.col(name) for name in products.DESCRIPTION},
+        "update_time": F.col("event_timestamp"),
+    }
+    is_id = F.col("is_id")
+    entries = (
+        events.where(has("product_id"))
+        .withColumn("is_id", F.explode(F.array(F.lit(False), F.lit(True))))
+        .where(~is_id | products.is_counted())
+        # On a stream this is the time of the batch, which a replay reads from the checkpoint.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("product_id", *(F.when(is_id, F.col(n)).alias(n) for n in _EVENT_KEY))
+        .agg(
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            *(F.max(F.when(~is_id, value)).alias(name) for name, value in delivery.items()),
+            F.sum(F.when(~is_id, amount_spent())).alias("revenue"),
+            F.count_if(~is_id).alias("deliveries"),
+        )
+    )
+    counters = (
+        F.count_if(F.col("is_new") & is_type(kind)).alias(name)
+        for name, kind in products.COUNTERS.items()
+    )
+    return entries.groupBy("product_id").agg(
+        *(F.max(name).alias(name) for name in delivery),
+        *counters,
+        F.max_by("revenue", "deliveries").alias("revenue"),
     )
-    return _keep_result(totals, PRODUCTS, deployment, mode="update")
 
 
 def start_session_analytics(messages: DataFrame, deployment: Deployment) -> Job:
     """Keep each session's totals, for the user who was seen in it last."""
-    events = timed_events(messages, ["session_id", "user_id", "event_type", "total_amount"])
+    events = _events(messages, ["session_id", "user_id", "event_type", "total_amount"])
     return _keep_result(session_by_id(events), SESSIONS, deployment, mode="update")
 
 
@@ -98,9 +132,25 @@ AGGREGATIONS = {
 }
 
 
+def aggregation_stages(
+    messages: DataFrame, deployment: Deployment, results: Sequence[ResultSpec] = RESULTS
+) -> list[Iterator[StreamingQuery]]:
+    """The stages that keep ``results``. However many those are, each message is parsed once."""
+
+    def decode() -> Iterator[StreamingQuery]:
+        yield start_decoding(messages, deployment).query
+
+    def aggregate(source: DataFrame) -> Iterator[StreamingQuery]:
+        return (AGGREGATIONS[result.name](source, deployment).query for result in results)
+
+    if len(results) == 1:
+        return [aggregate(messages)]
+    return [decode(), aggregate(decoded_events(messages.sparkSession, deployment))]
+
+
 def run_event_analytics(messages: DataFrame, deployment: Deployment) -> DataFrame:
     """Run all three aggregations side by side; when they end, report what their tables hold."""
-    wait_for(start(messages, deployment).query for start in AGGREGATIONS.values())
+    run_stages(deployment, *aggregation_stages(messages, deployment))
     spark = messages.sparkSession
     return stack(*(summarize(result_table(spark, deployment, r).read(), r) for r in RESULTS))
 
@@ -110,7 +160,7 @@ def summarize(rows: DataFrame, result: ResultSpec) -> DataFrame:
     return rows.agg(
         F.lit(result.name).alias("result_table"),
         F.count("*").alias("row_count"),
-        sum_or_zero(_HEADLINE_FIGURES[result.name]).cast("double").alias("total"),
+        sum_or_zero(result.measure).cast("double").alias("total"),
     )
 
 
@@ -135,12 +185,23 @@ def start_approx_product_counts(events: DataFrame, deployment: Deployment) -> Jo
     return keep_table(totals, name, deployment, table, mode="update")
 
 
-def _keep_result(changes: DataFrame, result: ResultSpec, deployment: Deployment, mode: str) -> Job:
+def _events(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The timed events of a stream of messages, unless it is decoded already."""
+    return timed_events(messages, fields) if "payload" in messages.columns else messages
+
+
+def _keep_result(
+    changes: DataFrame,
+    result: ResultSpec,
+    deployment: Deployment,
+    mode: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> Job:
     table = result_table(changes.sparkSession, deployment, result)
     log = update_log(changes.sparkSession, deployment, result)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_id)
+        table.commit(finish(batch), batch_id)
         stored = table.read_batch(batch_id)
         log.commit(encode_updates(stored, result, batch_id * OFFSETS_PER_BATCH), batch_id)
 

@@ -1,15 +1,26 @@
-"""Keeping the dashboard fresh while its serving table grows."""
+"""Keeping the dashboard fresh while its serving table grows.
 
-from collections.abc import Callable
+A range is the name of a preset, which ends at the clock and so moves even while no rows arrive, or
+a fixed ``TimeRange`` such as custom dates. That is why a ticking source sets the pace, at the
+interval of the deployment. Each refresh replaces the table of panels as a whole.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType
 
+from clickledger.functions.events import has
 from clickledger.functions.times import instant
-from clickledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from clickledger.serving.panels import refresh_dashboard
+from clickledger.operators.keyed import newer_than, stack
+from clickledger.schemas import DOUBLE, LONG, PRODUCTS, STRING, TIMESTAMP, schema_of
+from clickledger.serving import panels
 from clickledger.serving.ranges import TimeRange
-from clickledger.sources.tables import SnapshotTable
+from clickledger.serving.versions import current
+from clickledger.session import releasing
+from clickledger.sources.tables import KeyedTable, SnapshotTable
 from clickledger.streaming.runtime import Deployment, Job, keep_table
 
 REFRESH_INTERVAL = timedelta(seconds=30)
@@ -26,31 +37,76 @@ PANELS = schema_of(
     purchases=LONG,
     revenue=DOUBLE,
     record_count=LONG,
+    total_revenue=DOUBLE,
+    view_to_cart=DOUBLE,
+    cart_to_purchase=DOUBLE,
+    top_ten=BooleanType(),
+    share_pct=DOUBLE,
+    revenue_rank=LONG,
 )
 
 
+def wall_clock() -> datetime:
+    return datetime.now(UTC)
+
+
+def start_live_dashboard(
+    product_versions: DataFrame,
+    deployment: Deployment,
+    ranges: Sequence[str | TimeRange] = ("last_24h",),
+    clock: Callable[[], datetime] = wall_clock,
+    interval: timedelta | None = REFRESH_INTERVAL,
+) -> Job:
+    """Keep the table ``live_dashboard`` over the current version of each product in a stream.
+
+    New versions are merged into a table of current ones, so a refresh costs as much as there are
+    products, however long their history. Without an ``interval`` it refreshes once.
+    """
+    name, spark = "live_dashboard", product_versions.sparkSession
+    shown = SnapshotTable(spark, deployment.table_path(name), PANELS)
+    products = KeyedTable(
+        spark, deployment.table_path(f"{name}_products"), PRODUCTS.serving_schema, PRODUCTS.keys
+    )
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        arrived, known = current(batch.where(has("log_offset")), PRODUCTS), products.read()
+        products.commit(newer_than(arrived, known, PRODUCTS.keys, "log_offset"), batch_id)
+        now, rows = clock(), products.read()
+        sums = (panels.panels_in_range(rows, period) for period in _periods(ranges, now))
+        _show(shown, stack(*sums), now, batch_id)
+
+    paced = stack(product_versions, _ticks(spark))
+    return keep_table(paced, name, replace(deployment, interval=interval), shown, refresh)
+
+
 def start_auto_refresh(
     spark: SparkSession,
     serving_path: str,
     deployment: Deployment,
-    preset: str = "last_24h",
-    latest_only: bool = False,
-    clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    ranges: Sequence[str | TimeRange] = ("last_24h",),
+    clock: Callable[[], datetime] = wall_clock,
 ) -> Job:
-    """Recompute all panels at the interval of ``deployment``, usually ``REFRESH_INTERVAL``.
-
-    The range ends at ``clock()`` and so moves even while no rows arrive, which is why a ticking
-    source sets the pace and not the serving table. Each refresh reads the table anew and
-    replaces the ``dashboard`` table as a whole.
-    """
+    """Keep the table ``dashboard`` over every stored version, reading only the days in range."""
     name = "dashboard"
-    table = SnapshotTable(spark, deployment.table_path(name), PANELS)
+    shown = SnapshotTable(spark, deployment.table_path(name), PANELS)
 
     def refresh(_tick: DataFrame, batch_id: int) -> None:
         now = clock()
-        period = TimeRange.preset(preset, now)
-        panels = refresh_dashboard(spark, serving_path, [period], latest_only)
-        table.commit(panels.withColumn("refreshed_at", instant(now)), batch_id)
+        sums = panels.refresh_dashboard(spark, serving_path, _periods(ranges, now))
+        _show(shown, sums, now, batch_id)
+
+    return keep_table(_ticks(spark), name, deployment, shown, refresh)
+
+
+def _ticks(spark: SparkSession) -> DataFrame:
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
+def _periods(ranges: Sequence[str | TimeRange], now: datetime) -> list[TimeRange]:
+    return [TimeRange.preset(r, now) if isinstance(r, str) else r for r in ranges]
+
 
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return keep_table(ticks, name, deployment, table, refresh)
+def _show(table: SnapshotTable, sums: DataFrame, now: datetime, batch_id: int) -> None:
+    with releasing():
+        complete = panels.with_derived_figures(sums)
+        table.commit(complete.withColumn("refreshed_at", instant(now)), batch_id)

@@ -1,8 +1,7 @@
-"""Recognizing what a stream has delivered before.
+"""An event stream in which each event id occurs once.
 
-``dropDuplicates`` sends every copy of a key to one task and keeps an arbitrary one. These
-functions use aggregates instead, which reduce the copies before the shuffle and remember one
-small entry per key. They need the ``update`` output mode.
+``dropDuplicates`` sends every copy of a key to one task and keeps an arbitrary one. An aggregate
+instead reduces the copies before the shuffle and remembers one small entry per key.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,36 +14,17 @@ from clickledger.sources.tables import AppendTable
 from clickledger.streaming.runtime import Deployment, Job, keep_table
 
 
-def first_sightings(keys: DataFrame) -> DataFrame:
-    """Each distinct row of the stream ``keys``, once, in the micro-batch where it first occurs."""
-    # On a stream this is the time of the batch, which a replay reads from the checkpoint.
-    seen = keys.withColumn("batch_time", F.current_timestamp())
-    only_now = F.min("batch_time") == F.max("batch_time")
-    return seen.groupBy(*keys.columns).agg(only_now.alias("is_new")).where("is_new").drop("is_new")
-
-
 def append_admitted(
-    rows: DataFrame,
-    admitted: DataFrame,
-    name: str,
-    deployment: Deployment,
-    table: AppendTable,
-    offsets_repeat: bool = False,
+    rows: DataFrame, admitted: DataFrame, name: str, deployment: Deployment, table: AppendTable
 ) -> Job:
-    """Append one of ``rows`` for each ``log_offset`` that ``admitted`` emits in the same batch.
+    """Append those of ``rows`` whose ``log_offset`` ``admitted`` emits in the same batch.
 
-    The two streams meet only within a batch, so the rows themselves never enter the state. If
-    ``offsets_repeat``, the copies of a row are reduced before the shuffle, at the cost of a sort.
+    The two streams meet only within a batch, so the rows themselves never enter the state.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        is_admitted = F.bool_or("admitted")
-        if offsets_repeat:
-            one_copy = F.first("row", ignorenulls=True).alias("row")
-            matched = batch.groupBy("log_offset").agg(one_copy, is_admitted.alias("admitted"))
-        else:
-            same_offset = Window.partitionBy("log_offset")
-            matched = batch.withColumn("admitted", is_admitted.over(same_offset))
+        is_admitted = F.bool_or("admitted").over(Window.partitionBy("log_offset"))
+        matched = batch.withColumn("admitted", is_admitted)
         table.commit(matched.where(has("row", "admitted")).select("row.*"), batch_id)
 
     both = stack(

@@ -1,5 +1,7 @@
 """Loading message logs into tables: events into storage, keyed updates into serving tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +10,13 @@ from pyspark.sql.types import ArrayType, DateType
 from clickledger.events.validation import ACCEPTED, INVALID, triage_messages, violations
 from clickledger.operators.keyed import stack
 from clickledger.schemas import EVENT_FIELDS, LOG_FIELDS, STRING, ResultSpec, schema_of
+from clickledger.serving.table import ServingTable
+from clickledger.serving.topics import TOPICS
 from clickledger.serving.updates import of_topic, to_serving_rows
-from clickledger.sources import kafka
+from clickledger.session import cached
+from clickledger.sources.kafka import Broker
 from clickledger.sources.tables import AppendTable
-from clickledger.streaming.deduplication import append_admitted, first_sightings
-from clickledger.streaming.runtime import Deployment, Job, cached, keep_table, start_query
+from clickledger.streaming.runtime import Deployment, Job, keep_table, start_query
 
 ACCEPTED_EVENTS = schema_of(**LOG_FIELDS, **EVENT_FIELDS, event_date=DateType())
 QUARANTINE = schema_of(
@@ -35,10 +39,9 @@ def quarantine_table(spark: SparkSession, deployment: Deployment) -> AppendTable
     return AppendTable(spark, deployment.table_path("quarantine"), QUARANTINE)
 
 
-def serving_table(spark: SparkSession, deployment: Deployment, result: ResultSpec) -> AppendTable:
+def serving_table(spark: SparkSession, deployment: Deployment, result: ResultSpec) -> ServingTable:
     """The append-only table of every received version of ``result``."""
-    path = deployment.table_path(f"serving/{result.name}")
-    return AppendTable(spark, path, result.serving_schema)
+    return ServingTable(spark, deployment.table_path(f"serving/{result.name}"), result)
 
 
 def start_event_ingest(messages: DataFrame, deployment: Deployment) -> Job:
@@ -68,26 +71,30 @@ def ingest_outcomes(spark: SparkSession, deployment: Deployment) -> DataFrame:
 
 
 def start_serving_ingest(
-    updates: DataFrame, deployment: Deployment, result: ResultSpec, fill_defaults: bool = True
+    updates: DataFrame,
+    deployment: Deployment,
+    result: ResultSpec,
+    fill_defaults: bool = True,
+    offsets_repeat: bool = True,
 ) -> Job:
-    """Append each readable update of ``result`` to its serving table, once per offset."""
-    return append_admitted(
-        to_serving_rows(updates, result, fill_defaults),
-        first_sightings(of_topic(updates, result).select("log_offset")),
-        f"serving_{result.name}",
-        deployment,
-        serving_table(updates.sparkSession, deployment, result),
-        offsets_repeat=True,
-    )
-
-
-def start_kafka_forwarding(
-    updates: DataFrame, deployment: Deployment, result: ResultSpec, servers: str
+    """Append each readable update of ``result`` to its serving table, once per offset.
+
+    The query has no state. Unless ``offsets_repeat``, nothing stored is read either.
+    """
+    table = serving_table(updates.sparkSession, deployment, result)
+    rows = to_serving_rows(updates, result, fill_defaults)
+    write = partial(table.commit, offsets_repeat=offsets_repeat)
+    return keep_table(rows, f"serving_{result.name}", deployment, table, write)
+
+
+def start_forwarding(
+    updates: DataFrame,
+    deployment: Deployment,
+    result: ResultSpec,
+    broker: Broker,
+    topic: str | None = None,
 ) -> StreamingQuery:
-    """Send the updates of ``result`` on to the Kafka topic of its name, at least once."""
-    return start_query(
-        of_topic(updates, result),
-        f"forward_{result.name}",
-        deployment,
-        lambda batch, _: kafka.send_updates(batch, servers),
-    )
+    """Send the updates of ``result`` on to ``topic``, or else to its usual one, at least once."""
+    addressed = of_topic(updates, result).withColumn("topic", F.lit(topic or TOPICS[result.name]))
+    name = f"forward_{result.name}"
+    return start_query(addressed, name, deployment, lambda batch, _: broker.send(batch))

@@ -1,44 +1,44 @@
 """The whole flow: event messages, aggregations, keyed updates and serving tables."""
 
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators.keyed import stack
 from clickledger.schemas import RESULTS, ResultSpec
+from clickledger.serving.topics import TOPICS
 from clickledger.serving.versions import current
-from clickledger.streaming.aggregations import AGGREGATIONS, summarize, update_log
-from clickledger.streaming.ingest import serving_table, start_kafka_forwarding, start_serving_ingest
-from clickledger.streaming.runtime import Deployment, wait_for
+from clickledger.sources.kafka import Broker
+from clickledger.streaming.aggregations import aggregation_stages, summarize, update_log
+from clickledger.streaming.ingest import serving_table, start_forwarding, start_serving_ingest
+from clickledger.streaming.runtime import Deployment, run_stages
 
 
 def run_pipeline(
     messages: DataFrame,
     deployment: Deployment,
     results: Sequence[ResultSpec] = RESULTS,
-    forward_to: str | None = None,
+    forward_to: Broker | None = None,
+    topics: Mapping[str, str] = TOPICS,
 ) -> None:
     """Carry event messages into the serving table of each of ``results``, until all stages end.
 
-    The keyed updates also go to the Kafka servers ``forward_to``, if given. Missing values stay
+    The keyed updates also go to their ``topics`` at ``forward_to``, if given. Missing values stay
     null in the serving tables, so that they remain apart from a product really called "null".
     """
 
-    def start_consumers(result: ResultSpec):
-        updates = update_log(messages.sparkSession, deployment, result).stream()
-        yield start_serving_ingest(updates, deployment, result, fill_defaults=False).query
-        if forward_to:
-            yield start_kafka_forwarding(updates, deployment, result, forward_to)
-
-    producers = (AGGREGATIONS[result.name](messages, deployment).query for result in results)
-    consumers = chain.from_iterable(map(start_consumers, results))
-    if deployment.interval is None:
-        # A consumer that started early would stop before the updates exist.
-        wait_for(producers)
-        wait_for(consumers)
-    else:
-        wait_for(chain(producers, consumers))
+    def start_consumers() -> Iterator[StreamingQuery]:
+        for result in results:
+            updates = update_log(messages.sparkSession, deployment, result).stream()
+            yield start_serving_ingest(
+                updates, deployment, result, fill_defaults=False, offsets_repeat=False
+            ).query
+            if forward_to:
+                topic = topics.get(result.name)
+                yield start_forwarding(updates, deployment, result, forward_to, topic)
+
+    run_stages(deployment, *aggregation_stages(messages, deployment, results), start_consumers())
 
 
 def serving_summary(spark: SparkSession, deployment: Deployment) -> DataFrame:

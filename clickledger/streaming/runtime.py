@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickledger.functions.times import duration
 from clickledger.session import is_single_machine, new_workspace
 from clickledger.sources.filesystem import FileSystem
-from clickledger.sources.tables import BatchedTable
+from clickledger.sources.tables import Table
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
@@ -21,6 +22,10 @@ _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 # rows of the first. The jobs in update mode have no watermark.
 _UPDATE_MODE_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
+# To allow for chained operators, Spark judges lateness by the watermark of one batch earlier, so a
+# closed window would take events for one more batch. The jobs in append mode have one operator.
+_APPEND_MODE_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 # Used unless the session says otherwise.
 _DEFAULT_SETTINGS = {
     # State on disk rather than on the heap, with checkpoints that cost as much as the changes.
@@ -77,7 +82,7 @@ class Job:
     """A started query and the table that it keeps."""
 
     query: StreamingQuery
-    table: BatchedTable
+    table: Table
 
     def finish(self) -> DataFrame:
         """Wait for the query to end, then read its table."""
@@ -89,7 +94,7 @@ def keep_table(
     stream: DataFrame,
     name: str,
     deployment: Deployment,
-    table: BatchedTable,
+    table: Table,
     write: Callable[[DataFrame, int], object] | None = None,
     mode: str = "append",
 ) -> Job:
@@ -131,7 +136,8 @@ def start_query(
     else:
         writer = writer.trigger(processingTime=duration(deployment.interval))
 
-    defaults = _DEFAULT_SETTINGS | (_UPDATE_MODE_SETTINGS if mode == "update" else {})
+    by_mode = _UPDATE_MODE_SETTINGS if mode == "update" else _APPEND_MODE_SETTINGS
+    defaults = _DEFAULT_SETTINGS | by_mode
     if is_single_machine(spark):
         # Each partition has a state store of its own, and 200 of them overwhelm a few cores.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -153,14 +159,13 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch at hand while it is used several times, so that it is decoded once."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
+def run_stages(deployment: Deployment, *stages: Iterable[StreamingQuery]) -> None:
+    """Run lazily started ``stages``, each of which reads what the one before it writes."""
+    if deployment.interval is not None:
+        return wait_for(chain(*stages))
+    # A query that stops by itself must not start before its input exists.
+    for stage in stages:
+        wait_for(stage)
 
 
 @contextmanager

@@ -12,8 +12,9 @@ from clickledger.functions.times import MINUTE_MS, duration, floor_ms
 from clickledger.metrics.active_users import WINDOW, sliding_active_users
 from clickledger.operators.keyed import stack
 from clickledger.schemas import ACTIVE_USERS, DOUBLE, LONG, PURCHASE, STRING, TIMESTAMP, schema_of
+from clickledger.session import cached
 from clickledger.sources.tables import AppendTable, SnapshotTable
-from clickledger.streaming.runtime import Deployment, Job, cached, keep_table
+from clickledger.streaming.runtime import Deployment, Job, keep_table
 
 SLIDING_MINUTES = 5
 VISIT_GAP = timedelta(minutes=30)
@@ -32,24 +33,20 @@ _USER_MINUTES = schema_of(user_id=STRING, minute_ms=LONG)
 _CLOCK_LEAD_MICROS = timedelta(days=730_485) // timedelta(microseconds=1)
 
 
-def windowed_active_users(
+def users_of_closed_windows(
     events: DataFrame, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
 ) -> DataFrame:
-    """Distinct known users of each closed window; events of closed windows are dropped.
+    """One event at the start of a window for each of its users, all in the batch that closes it.
 
-    The state has one entry per open window and user, so a busy minute is spread over all tasks.
+    Events of closed windows are dropped. The state has one entry per open window and user, so a
+    busy minute is spread over all tasks.
     """
+    aligned_to_epoch = duration(timedelta(microseconds=_CLOCK_LEAD_MICROS) % size)
     return (
         _with_clock(events, delay)
-        .groupBy(F.window("clock", duration(size)), "user_id")
+        .groupBy(F.window("clock", duration(size), startTime=aligned_to_epoch), "user_id")
         .count()
-        .groupBy("window")
-        .agg(F.count("user_id").alias("active_users"))
-        .select(
-            _event_time("window.start").alias("window_start"),
-            _event_time("window.end").alias("window_end"),
-            "active_users",
-        )
+        .select(_event_time("window.start").alias("event_timestamp"), "user_id")
     )
 
 
@@ -100,11 +97,13 @@ def start_sliding_active_users(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = stack(recent.read_before(batch_id), batch).distinct()
+        earlier = recent.read_before(batch_id)
+        rows = stack(earlier, batch).distinct()
         with cached(rows):
             first, last = rows.agg(F.min("closed_ms"), F.max("closed_ms")).first()
             is_closed = F.unix_millis("window_start").between(first, last)
-            counts.commit(sliding_active_users(rows, minutes).where(is_closed), batch_id)
+            # Earlier batches closed these windows, so this batch's events are too late for them.
+            counts.commit(sliding_active_users(earlier, minutes).where(is_closed), batch_id)
             is_needed = has("minute_ms") if last is None else F.col("minute_ms") > last
             recent.commit(rows.where(is_needed), batch_id)
 

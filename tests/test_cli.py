@@ -59,6 +59,17 @@ def test_the_pipeline_feeds_the_dashboard(spark, tmp_path, deployment, locations
     panels = ("categories", "products", "totals", "trend")
     assert tuples(shown, "panel", "revenue") == [(panel, 4.0) for panel in panels]
 
+    dates = ["--dates", "2000-01-01", "2999-12-31"]
+    main(["dashboard", "--serving", serving, "--once", "--latest-only", *dates, *locations])
+    live = spark.read.parquet(deployment.table_path("live_dashboard")).where("top_ten")
+    assert tuples(live, "range_name", "total_revenue", "revenue_rank") == [("custom", 4.0, 1)]
+
+
+def test_topics_can_be_seeded_into_a_log(spark, tmp_path):
+    data, log = write_tables(tmp_path, product_versions=[{"product_id": "p"}]), tmp_path / "log"
+    main(["republish", "--data", data, f"--log={log}", "--topic", "product_analytics", "mine"])
+    assert tuples(spark.read.parquet(str(log)), "topic", "row_key") == [("mine", "p")]
+
 
 def test_a_job_takes_a_backlog_in_portions(spark, tmp_path, deployment, locations):
     log = GrowingLog(spark, tmp_path, "raw_events")

@@ -1,13 +1,19 @@
 """Every named query against the plain SQL that states its result."""
 
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from clickledger.plans import all_plans, plain_sql
-from tests.support import assert_matches_sql, physical_plan, splitting_small_keys, write_tables
+from tests.support import (
+    assert_matches_sql,
+    check_together,
+    physical_plan,
+    splitting_small_keys,
+    write_tables,
+)
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if plain_sql(name)]
@@ -15,18 +21,16 @@ STATED = [name for name in PLANS if plain_sql(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def compare(spark, name: str, data_dir: str) -> None:
-    result = PLANS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, plain_sql(name))
-    assert not any(operator in physical_plan(result) for operator in UNSCALABLE_OPERATORS)
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not any(operator in plan for operator in UNSCALABLE_OPERATORS)
 
 
-def check_together(request, check: Callable[[str], None]) -> dict[str, Future]:
-    """Check the queries of the selected tests several at a time, as one leaves most cores idle."""
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(check, name) for name in names}
+def compare(spark, name: str, data_dir: str) -> None:
+    result = PLANS[name](spark, data_dir)
+    if name in STATED:
+        assert_matches_sql(result, data_dir, plain_sql(name))
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +40,14 @@ def sample_checks(request, spark, data_root):
 
 @pytest.fixture(scope="module")
 def awkward_checks(request, spark, awkward_dir):
-    with splitting_small_keys(spark):
+    """Also checks the plan of every intermediate result and every micro-batch that is written."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    with splitting_small_keys(spark), mock.patch.object(DataFrameWriter, "parquet", checked_write):
         return check_together(request, lambda name: compare(spark, name, awkward_dir))
 
 
@@ -59,8 +70,8 @@ def test_matches_its_sql_on_the_sample(sample_checks, name):
     sample_checks[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_awkward_rows_with_hot_keys_split(awkward_checks, name):
+@pytest.mark.parametrize("name", PLANS)
+def test_is_scalable_and_matches_any_sql_on_awkward_rows_with_hot_keys_split(awkward_checks, name):
     awkward_checks[name].result()
 
 

@@ -1,6 +1,8 @@
 """Streaming jobs over several batches: restarts, crashes, late events and published updates."""
 
 import json
+import math
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -14,11 +16,13 @@ from clickledger.functions.times import EPOCH, epoch_ms
 from clickledger.metrics.sessions import session_by_id
 from clickledger.plans import plain_sql
 from clickledger.schemas import ACTIVE_USERS, PRODUCTS, RESULTS, SESSIONS
+from clickledger.serving.ranges import TimeRange
+from clickledger.serving.table import ServingTable
 from clickledger.serving.versions import current
-from clickledger.sources.files import read_table, stream_lines
+from clickledger.sources.files import read_table, stream_lines, stream_parquet
 from clickledger.sources.tables import BatchedTable
 from clickledger.streaming import aggregations, carts, categories, deduplication, ingest, windows
-from clickledger.streaming.dashboard import start_auto_refresh
+from clickledger.streaming.dashboard import start_auto_refresh, start_live_dashboard
 from clickledger.streaming.pipeline import run_pipeline
 from tests.support import (
     GrowingLog,
@@ -75,14 +79,17 @@ def wait_until(read, expected: list[tuple]) -> None:
 
 def crash_after_first_write(monkeypatch, run) -> None:
     """Let ``run`` die when it has stored a batch, but before Spark records the batch as done."""
-    commit = BatchedTable.commit
 
-    def commit_and_crash(table, rows, batch_id):
-        commit(table, rows, batch_id)
-        raise RuntimeError("simulated crash")
+    def crashing(commit):
+        def commit_and_crash(*arguments, **options):
+            commit(*arguments, **options)
+            raise RuntimeError("simulated crash")
+
+        return commit_and_crash
 
     with monkeypatch.context() as patch:
-        patch.setattr(BatchedTable, "commit", commit_and_crash)
+        for kind in (BatchedTable, ServingTable):
+            patch.setattr(kind, "commit", crashing(kind.commit))
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             run()
 
@@ -124,6 +131,81 @@ def test_a_closed_minute_never_changes(spark, tmp_path, deployment):
     assert aggregations.update_log(spark, deployment, ACTIVE_USERS).read().count() == 2
 
 
+def back_to_back(log: GrowingLog, *deliveries: list[dict]):
+    """A stream with one batch for each delivery, and no idle batch between them."""
+    for age, rows in enumerate(deliveries, -len(deliveries)):
+        known = set(log.folder.iterdir())
+        log.deliver(rows)
+        (added,) = set(log.folder.iterdir()) - known
+        os.utime(added, (time.time() + 10 * age,) * 2)
+    return stream_parquet(log.spark, str(log.folder), log.schema, maxFilesPerTrigger="1")
+
+
+@pytest.mark.parametrize("together", [False, True])
+def test_a_closed_minute_takes_nothing_from_the_very_next_batch(
+    spark, tmp_path, deployment, together
+):
+    first, closing, late = (message("page_view", at(s), user_id=str(s)) for s in (10, 600, 59))
+    stream = back_to_back(GrowingLog(spark, tmp_path, "event_messages"), [first, closing], [late])
+    if together:
+        aggregations.run_event_analytics(stream, deployment)
+    else:
+        aggregations.start_active_users(stream, deployment).finish()
+    minutes = aggregations.result_table(spark, deployment, ACTIVE_USERS).read()
+    assert tuples(minutes, "window_start", "active_users") == [(at(0), 1)]
+
+
+def test_closed_windows_and_visits_take_nothing_from_the_next_batch(spark, tmp_path, deployment):
+    first, closing = event(None, at(10), user_id="u"), event(None, at(hours=2))
+    late = [event(None, at(59), user_id=user) for user in ("u", "other")]
+    stream = back_to_back(GrowingLog(spark, tmp_path, "raw_events"), [first, closing], late)
+    sliding = windows.start_sliding_active_users(stream, deployment, minutes=2)
+    visits = windows.start_visits(stream, deployment)
+    assert tuples(sliding.finish(), "window_start", "active_users") == [(at(-60), 1), (at(0), 1)]
+    assert tuples(visits.finish(), "user_id", "event_rows") == [("u", 1)]
+
+
+@pytest.mark.parametrize("as_lines", [False, True])
+def test_an_added_file_counts_however_old_it_is(spark, tmp_path, deployment, as_lines):
+    log = GrowingLog(spark, tmp_path, "event_messages")
+    for number, days_old in enumerate((0, 30)):
+        row = message("page_view", at(), session_id=str(number))
+        if as_lines:
+            (log.folder / f"{number}.jsonl").write_text(row["payload"])
+        stream = stream_lines(spark, str(log.folder)) if as_lines else log.deliver([row])
+        os.utime(next(log.folder.glob(f"{number}.*")), (time.time() - days_old * 86_400,) * 2)
+        sessions = aggregations.start_session_analytics(stream, deployment).finish()
+    assert tuples(sessions, "session_id") == [("0",), ("1",)]
+
+
+@pytest.mark.parametrize("results", [[PRODUCTS], RESULTS])
+def test_each_message_is_parsed_once(spark, tmp_path, deployment, results):
+    sale = message("purchase", at(), event_id="e", product_id="p")
+    stream, parses = GrowingLog(spark, tmp_path, "event_messages").deliver([sale]), 0
+    for stage in aggregations.aggregation_stages(stream, deployment, results):
+        for query in list(stage):
+            query.awaitTermination()
+            parses += query._jsq.explainInternal(False).count("from_json(")
+    assert parses == 1
+
+
+def test_outsized_revenue_reaches_its_category_and_leaves_again(spark, tmp_path, deployment):
+    log = GrowingLog(spark, tmp_path, "product_versions")
+
+    def totals_after(**revenues: float) -> list[tuple]:
+        rows = [
+            {"product_id": product, "product_category": product[0], "revenue": revenue}
+            for product, revenue in revenues.items()
+        ]
+        job = categories.start_category_totals(log.deliver(rows), deployment)
+        return tuples(job.finish(), "product_category", "revenue")
+
+    totals = totals_after(a1=1e31, b1=math.inf, b2=1.0, c1=math.nan, d1=-1e20, d2=0.25)
+    assert_same_rows(totals, [("a", 1e31), ("b", math.inf), ("c", math.nan), ("d", -1e20)])
+    totals = totals_after(b1=2.0, c1=None, d1=0.0)
+    assert totals == [("a", 1e31), ("b", 3.0), ("c", 0.0), ("d", 0.25)]
+
+
 def test_a_late_event_counts_only_in_sliding_windows_still_open(spark, tmp_path, deployment):
     log = GrowingLog(spark, tmp_path, "raw_events")
     for seconds_by_user in ({"first": 0, None: 65}, {"late": 30, "hopeless": -90, None: 600}):
@@ -252,6 +334,9 @@ def test_a_purchase_answers_a_cart_add_from_another_batch(spark, tmp_path, deplo
         shop("purchase", 1800.001, "too late"),
         event("page_view", at(1805.001)),
     ) == [("too late",)]
+    assert alerts_after(shop("add_to_cart", 0, "overdue")) == [("too late",)]
+    overdue = spark.read.parquet(deployment.table_path("abandoned_carts_overdue"))
+    assert tuples(overdue, "product_id") == [("overdue",)]
 
 
 def test_a_visit_survives_a_pause_of_exactly_the_gap(spark, tmp_path, deployment):
@@ -297,3 +382,30 @@ def test_a_running_dashboard_follows_the_table_and_the_clock(spark, tmp_path, de
         wait_for_revenue(2.0)
     finally:
         job.query.stop()
+
+
+def test_the_live_dashboard_replaces_versions_and_only_presets_move(spark, tmp_path, deployment):
+    log, now = GrowingLog(spark, tmp_path, "product_versions"), at(0)
+
+    def deliver(product: str, revenue: float, hours: int) -> None:
+        described = {"product_id": product, "product_category": product, "revenue": revenue}
+        log.deliver([described | {"update_time": epoch_ms(at(hours=hours))}])
+
+    def wait_for_shares(*expected: tuple) -> None:
+        columns, shown = ("range_name", "product_category", "share_pct"), "panel = 'categories'"
+        wait_until(lambda: tuples(job.table.read().where(shown), *columns), list(expected))
+
+    deliver("old", 1.0, hours=-24)
+    deliver("new", 1.0, hours=0)
+    ranges = ["last_24h", TimeRange.custom(*[at(hours=-24).date()] * 2)]
+    interval = timedelta(milliseconds=200)
+    job = start_live_dashboard(log.stream(), deployment, ranges, lambda: now, interval)
+    try:
+        fixed = ("custom", "old", 100.0)
+        wait_for_shares(fixed, ("last_24h", "new", 50.0), ("last_24h", "old", 50.0))
+        deliver("new", 3.0, hours=0)
+        wait_for_shares(fixed, ("last_24h", "new", 75.0), ("last_24h", "old", 25.0))
+        now = at(30)
+        wait_for_shares(fixed, ("last_24h", "new", 100.0))
+    finally:
+        job.query.stop()

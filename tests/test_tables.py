@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from clickledger.operators.graphs import connected_components
+from clickledger.plans import dashboard
 from clickledger.schemas import LONG, RESULT_MESSAGES, STRING, schema_of
-from clickledger.session import CHECKPOINT_DIR, materialize, new_workspace, shared_folder
+from clickledger.session import CHECKPOINT_DIR, materialize, new_workspace, releasing, shared_folder
 from clickledger.sources import kafka
-from clickledger.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from clickledger.sources.tables import AppendTable, KeyedTable, KeySet, SnapshotTable
 from tests.support import at, frame, physical_plan, tuples
 
 SCHEMA = schema_of(key=STRING, value=LONG)
@@ -87,6 +89,38 @@ def test_materialized_rows_are_read_back_from_the_shared_folder(spark):
     assert stored.distinct().count() == 100
 
 
+def intermediates(spark) -> set[Path]:
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("clickledger/intermediate-*"))
+
+
+def test_an_iteration_leaves_only_its_result(spark):
+    before = intermediates(spark)
+    connected_components(spark.range(16).selectExpr("id AS src", "id + 1 AS dst"))
+    assert len(intermediates(spark) - before) == 1
+
+
+def test_panels_leave_nothing_behind(spark, awkward_dir):
+    before = intermediates(spark)
+    assert tuples(dashboard.revenue_trend(spark, awkward_dir))
+    assert tuples(dashboard.revenue_by_category(spark, awkward_dir))
+    with releasing():
+        assert tuples(dashboard.product_performance(spark, awkward_dir))
+    assert intermediates(spark) == before
+
+
+def test_a_key_set_is_searched_without_shuffling_it(spark, tmp_path, rows, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    KeySet(spark, str(tmp_path), SCHEMA).commit(rows(*(("a", n) for n in range(0, 50, 2))), 0)
+    settings({"spark.sql.shuffle.partitions": "3"})
+    keys = KeySet(spark, str(tmp_path), SCHEMA)
+    keys.commit(rows(*(("a", n) for n in range(1, 50, 2))), 1)
+    unseen = keys.unseen(rows(*[("a", n) for n in range(52)] * 2))
+    below_join = physical_plan(unseen).partition("LeftSemi")[2].partition("Bucketed: true")
+    assert below_join[1] and "Exchange" not in below_join[0]
+    assert tuples(unseen) == [("a", 50), ("a", 51)]
+    assert not spark.catalog.listTables(pattern="clickledger_*")
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
