@@ -49,13 +49,14 @@ class QualityRules:
     """The limits of the fixed rules and the size of the forest.
 
     The forest is grown on at most ``training_rows`` labelled documents, chosen by a hash of their
-    ids. The threshold is calibrated on all labelled documents.
+    ids. Its trees are small so that many similar bad documents do not hide each other. The
+    threshold is calibrated on all labelled documents.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     trees: int = 200
-    rows_per_tree: int = 64
+    rows_per_tree: int = 32
     training_rows: int = 16_384
     seed: int = 0
 
@@ -107,18 +108,20 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def features() -> list[Column]:
-    """The statistics as rates, so that length alone makes no document anomalous."""
+    """The statistics as rates, so that length alone makes no document anomalous.
+
+    They are rounded to tenths, or one stray symbol would be isolated as quickly as a page of them.
+    Repetition is left to its own rule, below whose limit it is unusual but harmless.
+    """
     rates = (
-        ("word_chars", "n_words"),
+        ("n_words", "word_chars"),
         ("n_symbols", "n_words"),
         ("n_letters", "word_chars"),
         ("n_capitals", "n_letters"),
         ("n_short_words", "n_words"),
         ("n_unlettered_words", "n_words"),
-        ("n_dup_lines", "n_lines"),
-        ("n_repeat_words", "n_words"),
     )
-    return [F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in rates]
+    return [F.round(F.col(part) / F.greatest(whole, F.lit(1)), 1) for part, whole in rates]
 
 
 def anomaly_score(forest: IsolationForest) -> Column:
