@@ -9,6 +9,7 @@ Archives may lie on any file system that Arrow supports and all executors reach.
 
 import gzip
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -27,6 +28,7 @@ from clickledger.llm.arrays import PORTION_BYTES
 from clickledger.llm.frames import broadcast_if_small, identified, later_copies, settle
 from clickledger.llm.warc_format import read_chunks, write_record
 from clickledger.session import release
+from clickledger.sources.filesystem import FileSystem
 
 CHUNK_BYTES = 2**16
 ARCHIVE_BYTES = 2**28
@@ -112,14 +114,15 @@ def write_archives(
     lists ``path``, ``records`` and ``bytes`` and is stored in the folder. Spark commits it, so it
     names each record once, and never a file that a failed or repeated task left behind.
     """
-    folder = folder.rstrip("/")
+    # Without its scheme, the folder would mean the local disk of each executor.
+    folder = FileSystem(chunks.sparkSession, folder).absolute(folder)
     write = partial(_write_partition, folder, archive_bytes, level)
     chunks.select(*_WRITTEN).mapInArrow(write, _ARCHIVES).write.parquet(f"{folder}/{MANIFEST}")
     return chunks.sparkSession.read.schema(_ARCHIVES).parquet(f"{folder}/{MANIFEST}")
 
 
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of the plain or gzipped archives that the column ``path`` lists.
+    """The chunks of the plain or gzipped archives whose URIs the column ``path`` lists.
 
     ``running_sha256`` is the digest of the payload up to and including the chunk. On the chunk that
     ``is_last``, ``verified`` tells whether the payload has the digest that its header declares, and
@@ -170,7 +173,7 @@ def _page_id(record_id: Column) -> Column:
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(location).scheme in ("", "file"):
         return fs.LocalFileSystem(), location.removeprefix("file:").removeprefix("//")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
 
 
 def _write_partition(
