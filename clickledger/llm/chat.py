@@ -19,8 +19,10 @@ table without participants gives an empty result.
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import quote
 
@@ -46,6 +48,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging takes quadratic time in the length of a run, so very long ones are encoded in stretches.
+_LONG_RUN = re.compile(r"\S{2048}|\s{2048}")
+
 _EXAMPLES = (
     "conv_id long, part long, speaker string, n_messages int, text string,"
     " loss_spans array<struct<start int, end int>>, token_ids array<int>, loss_mask array<boolean>"
@@ -114,7 +119,7 @@ def _render_parts(
 def _perspectives(messages: list[dict], encoding: tiktoken.Encoding) -> Iterator[dict]:
     """The examples of one part. Each message is encoded once for all of them."""
     encode = partial(encoding.encode_to_numpy, disallowed_special=())
-    bodies = [encode(message["text"]) for message in messages]
+    bodies = [np.concatenate([*map(encode, _stretches(m["text"]))]) for m in messages]
     closing = encode(f"{END}\n", allowed_special="all")
     speakers = {message["speaker"] for message in messages}
     for assistant in sorted(speakers - {SYSTEM, None}):
@@ -139,6 +144,11 @@ def _perspectives(messages: list[dict], encoding: tiktoken.Encoding) -> Iterator
         }
 
 
+def _stretches(text: str) -> list[str]:
+    cuts = [0, *(run.end() for run in _LONG_RUN.finditer(text)), len(text)]
+    return [text[start:end] for start, end in pairwise(cuts)]
+
+
 def _header(speaker: str | None, assistant: str) -> str:
     if speaker in (assistant, SYSTEM):
         return f"{START}{SYSTEM if speaker == SYSTEM else 'assistant'}\n"

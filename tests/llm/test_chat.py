@@ -63,7 +63,7 @@ def test_nulls_ties_and_repeated_rows(spark, vocabulary):
         (1, 0, "ann", "twice"),
         (1, 1, None, "who"),
         (2, 0, "system", "alone"),
-        (None, 0, "ann", "word " * 40_000),
+        (None, 0, "ann", "word " * 40_000 + "he" * 600_000 + " " * 1_200_000),
     ]
     found = examples(spark, vocabulary, rows)
     assert found.keys() == {(1, 0, "ann"), (1, 0, "bob"), (None, 0, "ann")}
