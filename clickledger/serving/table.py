@@ -21,7 +21,7 @@ from clickledger.serving.ranges import TimeRange
 from clickledger.session import cached
 from clickledger.sources.files import no_rows, read_parquet, stream_parquet
 from clickledger.sources.filesystem import FileSystem
-from clickledger.sources.tables import BATCH, Table
+from clickledger.sources.tables import BATCH, SCHEMA_FILE, Table
 
 DAY = "serving_date"
 
@@ -184,7 +184,7 @@ def read_served(
     spark: SparkSession, path: str, result: ResultSpec, period: TimeRange | None = None
 ) -> DataFrame:
     """The versions in ``period``, or all, from a serving table or a plain Parquet export of one."""
-    if FileSystem(spark, path).exists(f"{path}/{_MANIFESTS}"):
+    if FileSystem(spark, path).exists(f"{path}/{SCHEMA_FILE}"):
         return ServingTable(spark, path, result).read(period)
     rows = read_parquet(spark, path, result.serving_schema)
     return rows.where(period.contains(F.col(result.time_column))) if period else rows

@@ -22,6 +22,7 @@ from clickledger.sources.files import no_rows, read_parquet, stream_parquet
 from clickledger.sources.filesystem import FileSystem
 
 BATCH = "batch"
+SCHEMA_FILE = "_schema.json"
 
 
 class Table(ABC):
@@ -33,7 +34,7 @@ class Table(ABC):
         self.path = path.rstrip("/")
         self.schema = schema
         self._files = FileSystem(spark, path)
-        if StructType.fromJson(json.loads(self._declare("_schema.json", schema.json()))) != schema:
+        if StructType.fromJson(json.loads(self._declare(SCHEMA_FILE, schema.json()))) != schema:
             raise ValueError(f"the table at {self.path} was created with another schema")
 
     @abstractmethod
@@ -210,7 +211,8 @@ class KeyedTable(BatchedTable):
 
     Writing costs as much as the batch, whatever the size of the table. Reading merges the last
     snapshot with the batches after it, and every ``compact_every`` batches that merge is stored
-    as the next snapshot. Batches are numbered from 0 without gaps.
+    as the next snapshot. Batches are numbered from 0 without gaps. Without ``keep_history``, a
+    writer removes the batches that it wrote itself once two snapshots cover them.
     """
 
     def __init__(
@@ -221,10 +223,13 @@ class KeyedTable(BatchedTable):
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         compact_every: int = 32,
+        keep_history: bool = True,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self._compact_every = compact_every
+        self._keep_history = keep_history
+        self._removable: list[int] = []
         self._snapshots = SnapshotTable(spark, f"{self.path}/_snapshots", schema, partition_by)
 
     def read(self) -> DataFrame:
@@ -253,6 +258,11 @@ class KeyedTable(BatchedTable):
         self.require_next(batch_id)
         if not super().commit(rows, batch_id):
             return False
-        if batch_id - max(self._snapshots.batch_ids(), default=0) >= self._compact_every:
+        if not self._keep_history:
+            self._removable.append(batch_id)
+        covered = max(self._snapshots.batch_ids(), default=0)
+        if batch_id - covered >= self._compact_every:
             self._snapshots.commit(self.read_before(batch_id + 1), batch_id)
+            while self._removable and self._removable[0] < covered:
+                self._files.remove(self._folder(self._removable.pop(0)))
         return True

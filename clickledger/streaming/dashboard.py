@@ -64,9 +64,8 @@ def start_live_dashboard(
     """
     name, spark = "live_dashboard", product_versions.sparkSession
     shown = SnapshotTable(spark, deployment.table_path(name), PANELS)
-    products = KeyedTable(
-        spark, deployment.table_path(f"{name}_products"), PRODUCTS.serving_schema, PRODUCTS.keys
-    )
+    path = deployment.table_path(f"{name}_products")
+    products = KeyedTable(spark, path, PRODUCTS.serving_schema, PRODUCTS.keys, keep_history=False)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived, known = current(batch.where(has("log_offset")), PRODUCTS), products.read()

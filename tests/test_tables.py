@@ -65,6 +65,14 @@ def test_upserts_keep_the_last_row_of_each_key(spark, tmp_path, rows, compact_ev
     assert table.changelog().count() == 7
 
 
+def test_a_table_without_history_keeps_only_recent_batches(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2, keep_history=False)
+    for number in range(5):
+        table.commit(rows((str(number), number)), number)
+    assert table.batch_ids() == [2, 3, 4]
+    assert tuples(table.read()) == [(str(number), number) for number in range(5)]
+
+
 def test_upserts_may_not_skip_a_batch(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="lacks batch 0"):
         KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).commit(rows(("a", 1)), 1)
