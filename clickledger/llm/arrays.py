@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 # Texts are worked on in portions of about this size, which bounds a task's temporary arrays.
 PORTION_BYTES = 2**20
 
+# A task gathers so many bytes of parcels before it merges those for the same bucket.
+MAILING_BYTES = 2**24
+
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,6 +138,28 @@ def parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[starts].astype(np.int32), **fields})
 
 
+def bundled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge ``parcels`` for the same bucket, so that they stay large among many buckets."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= MAILING_BYTES:
+            yield _merged(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _merged(waiting)
+
+
+def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(batches).sort_by("bucket")
+    starts = run_starts(rows["bucket"].to_numpy())
+    columns = {"bucket": rows["bucket"].take(starts)}
+    for name in rows.column_names[1:]:
+        field = Texts.of(rows[name])
+        columns[name] = as_binary(field.data, field.bounds[np.append(starts, len(rows))])
+    return pa.record_batch(columns)
+
+
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of the ``values`` from each bound to the next."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]

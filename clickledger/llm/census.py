@@ -11,7 +11,6 @@ as shared, since it only names tokens that it saw in several documents.
 
 from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from clickledger.llm.arrays import (
     Texts,
     bounds_of,
+    bundled,
     by_bucket,
     lists_of,
     parcels,
@@ -85,7 +85,7 @@ def shared_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     buckets = max(2 * shuffle_partitions(spark), postings // POSTINGS_PER_BUCKET)
     known = spark.sparkContext.broadcast(astuple(common))
     return (
-        texts.mapInArrow(partial(_post, tokenizer, known, buckets), _PARCELS)
+        texts.mapInArrow(lambda rows: bundled(_post(rows, tokenizer, known, buckets)), _PARCELS)
         .groupBy("bucket")
         .applyInArrow(lambda rows: _keep_shared(rows, known, buckets // 2), _PARCELS)
         .groupBy("bucket")
@@ -127,7 +127,7 @@ def _distinct_tokens(tokenizer: Tokenizer, batch: pa.RecordBatch) -> tuple[np.nd
 
 
 def _post(
-    tokenizer: Tokenizer, known: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, known: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         tokens, counts = _distinct_tokens(tokenizer, batch)

@@ -15,7 +15,6 @@ gives an empty result.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from clickledger.llm.arrays import (
     Texts,
     as_binary,
     bounds_of,
+    bundled,
     by_bucket,
     lists_of,
     overlapping,
@@ -166,7 +166,7 @@ def _repeated_spans(texts: DataFrame, depth: int) -> DataFrame:
     buckets = max(least, (segments or 0) // SEGMENTS_PER_BUCKET)
     spans = settle(
         texts.join(seeded, "doc_id")
-        .mapInArrow(partial(_send_segments, depth, buckets), _PARCELS)
+        .mapInArrow(lambda batches: bundled(_send_segments(batches, depth, buckets)), _PARCELS)
         .groupBy("bucket")
         .applyInArrow(sort_bucket, _SPANS)
         .groupBy("doc_id")
@@ -210,7 +210,7 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _send_segments(
-    depth: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch], depth: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of the segments whose seed is ``shared``, for the bucket of that seed."""
     for batch in portions(batches):
@@ -239,7 +239,7 @@ def _send_segments(
 def _send_hot_segments(segments: Segments, buckets: int) -> Iterator[pa.RecordBatch]:
     """Sort hot segments where they are, and spread the suffixes that remain by their own bytes.
 
-    Those already found to be repeats go along without any text.
+    Those already found to be repeats go along without any text, to buckets of their own.
     """
     repeated = segments.repeated()
     singles, places = (values[~repeated] for values in segments.suffixes())
@@ -250,7 +250,7 @@ def _send_hot_segments(segments: Segments, buckets: int) -> Iterator[pa.RecordBa
 
     settled = segments.runs(repeated)
     order, numbers = by_bucket(scramble(settled["doc_id"].astype(np.uint64)), buckets)
-    rows = parcels(numbers, segments=settled[order])
+    rows = parcels(-1 - numbers.astype(np.int32), segments=settled[order])
     yield rows.append_column("text", pa.repeat(b"", len(rows)))
 
 
