@@ -6,8 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators.skew import join_lookup
-from clickledger.session import materialize
+from clickledger.session import materialize, shuffle_partitions
 
 # A join side is broadcast only while it holds no more fixed-width values than this.
 MAX_BROADCAST_VALUES = 1_000_000
@@ -85,11 +84,19 @@ def without(docs: DataFrame, written_ids: DataFrame) -> DataFrame:
 
 
 def later_copies(written: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``original`` of each row whose ``digest`` a row with a lesser key has too."""
+    """``key`` and ``original`` of each row whose ``digest`` a row with a lesser key has too.
+
+    Rows are salted by their key and each original goes to the salts that its copies have, so a
+    group of any size is spread over all tasks.
+    """
+    salt = F.pmod(F.xxhash64(key), F.lit(4 * shuffle_partitions(written.sparkSession)))
+    salted = written.select(key, "digest", salt.alias("salt"))
     originals = (
-        written.groupBy("digest")
-        .agg(F.min(key).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        salted.groupBy("digest")
+        .agg(F.min(key), F.max(key), F.collect_set("salt"))
+        .toDF("digest", "original", "last", "salt")
+        .where("original < last")
+        .withColumn("salt", F.explode("salt"))
     )
-    copies = join_lookup(written.select(key, "digest"), originals, "digest")
+    copies = salted.join(originals, ["digest", "salt"])
     return copies.where(F.col(key) != F.col("original")).select(key, "original")
