@@ -81,7 +81,7 @@ def shared_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     ``texts`` has one row per ``doc_id`` and no null ``text``.
     """
     spark = texts.sparkSession
-    common, postings = _survey(texts, tokenizer)
+    common, postings = _sample_tokens(texts, tokenizer)
     buckets = max(2 * shuffle_partitions(spark), postings // POSTINGS_PER_BUCKET)
     known = spark.sparkContext.broadcast(astuple(common))
     return (
@@ -93,7 +93,7 @@ def shared_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def _survey(texts: DataFrame, tokenizer: Tokenizer) -> tuple[CommonTokens, int]:
+def _sample_tokens(texts: DataFrame, tokenizer: Tokenizer) -> tuple[CommonTokens, int]:
     """The common tokens and the number of all postings, as a sample suggests them."""
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +103,16 @@ def _survey(texts: DataFrame, tokenizer: Tokenizer) -> tuple[CommonTokens, int]:
 
     drawn = texts.where(F.xxhash64("doc_id") % DOCUMENTS_PER_DRAW == 0)
     counts = settle(drawn.mapInArrow(tokens_of, "token long").groupBy("token").count())
-    (postings,) = counts.agg(F.sum("count")).first()
-    top = (
-        counts.where(F.col("count") >= MIN_COMMON_DRAWS)
-        .orderBy(F.desc("count"), "token")
-        .limit(MAX_COMMON_TOKENS)
-        .toArrow()
-    )
+    by_magnitude = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count"))
+    least_draws, named, postings = MIN_COMMON_DRAWS, 0, 0
+    for bits, n_tokens, n_postings in sorted(by_magnitude.collect(), reverse=True):
+        named, postings = named + n_tokens, postings + n_postings
+        if named > MAX_COMMON_TOKENS:
+            least_draws = max(least_draws, 2**bits)
+    top = counts.where(F.col("count") >= least_draws).toArrow()
     release(counts)
     tokens, draws = top["token"].to_numpy().view(np.uint64), top["count"].to_numpy()
-    return CommonTokens.of(tokens, draws * DOCUMENTS_PER_DRAW), (postings or 0) * DOCUMENTS_PER_DRAW
+    return CommonTokens.of(tokens, draws * DOCUMENTS_PER_DRAW), postings * DOCUMENTS_PER_DRAW
 
 
 def _distinct_tokens(tokenizer: Tokenizer, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
