@@ -23,6 +23,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.numbers import or_zero
 from clickledger.llm.frames import (
     broadcast_if_small,
     constant,
@@ -63,8 +64,8 @@ class Matching:
     def __post_init__(self):
         if self.shingle_words < 1 or self.radius < 0 or not 0 < self.threshold <= 1:
             raise ValueError("the shingle size, the radius or the threshold is out of range")
-        if self.blocks < 1 or FINGERPRINT_BITS % self.blocks:
-            raise ValueError(f"the blocks must divide {FINGERPRINT_BITS} bits evenly")
+        if self.blocks < 2 or FINGERPRINT_BITS % self.blocks:
+            raise ValueError(f"two or more blocks must divide {FINGERPRINT_BITS} bits evenly")
 
 
 def find_passages(
@@ -107,8 +108,7 @@ def decontaminate(
 def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Join ``windows`` to each ``part`` of the written ``items`` with a near ``fingerprint``.
 
-    Both need the same ``size``. Adds the ``distance``. A pair comes out once, from the first block
-    that finds it.
+    Both need the same ``size``. Each pair comes out once, with its ``distance``.
     """
     width, slack = FINGERPRINT_BITS // matching.blocks, matching.radius // matching.blocks
     flips = [
@@ -117,31 +117,30 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
         for bits in combinations(range(width), flipped)
     ]
 
-    def block_of(fingerprint: Column, block: Column) -> Column:
-        return F.call_function("shiftright", fingerprint, block * width).bitwiseAND(2**width - 1)
+    def blocks_of(bits: Column) -> list[Column]:
+        shifts = range(0, FINGERPRINT_BITS, width)
+        return [F.shiftright(bits, shift).bitwiseAND(2**width - 1).cast("int") for shift in shifts]
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        numbers = constant(list(range(matching.blocks)), "array<int>")
-        rows = rows.withColumn("block", F.explode(numbers))
-        return rows.withColumn("bits", block_of(F.col("fingerprint"), F.col("block")))
+        blocks = F.array(*blocks_of(F.col("fingerprint")))
+        rows = rows.select("*", F.posexplode(blocks).alias("block", "bits"))
+        # Keys that fit in one long together are looked up fastest.
+        return rows.withColumns({name: F.col(name).cast("short") for name in ("size", "block")})
 
     index = (
         in_blocks(items.select("part", "size", "fingerprint"))
-        .withColumn("flip", F.explode(constant(flips, "array<long>")))
+        .withColumn("flip", F.explode(constant(flips, "array<int>")))
         .withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip")))
         .select("part", "size", "block", "bits", F.col("fingerprint").alias("wanted"))
     )
     difference = F.col("fingerprint").bitwiseXOR(F.col("wanted"))
-    finders = (
-        F.when(F.bit_count(block_of(difference, F.lit(block))) <= slack, block)
-        for block in range(matching.blocks)
-    )
     return (
         in_blocks(windows)
         .join(broadcast_if_small(index), ["size", "block", "bits"])
         .withColumn("distance", F.bit_count(difference))
-        .where((F.col("distance") <= matching.radius) & (F.col("block") == F.coalesce(*finders)))
+        .where(F.col("distance") <= matching.radius)
         .drop("block", "bits", "wanted")
+        .distinct()
     )
 
 
@@ -263,23 +262,26 @@ def _windows(tiles: DataFrame, items: DataFrame) -> DataFrame:
     sizes = items.groupBy("stride").agg(F.collect_set("size").alias("sizes"))
     along = Window.partitionBy(*_TILE).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     sums = (F.sum(_votes(F.col("word"), shift)).over(along) for shift in range(LANE_BITS))
-    before = F.struct("place", F.array(*(F.coalesce(s, F.lit(0)) for s in sums)).alias("votes"))
+    lanes = [f"votes_{shift}" for shift in range(LANE_BITS)]
+    before = F.struct("place", *(or_zero(total).alias(lane) for lane, total in zip(lanes, sums)))
     # One more word gives the sums a place after the last real one.
     words = F.posexplode(F.array_append("words", "")).alias("place", "word")
-    votes = [F.col("after")[shift] - F.col("before")[shift] for shift in range(LANE_BITS)]
+    votes = [F.col("after")[lane] - F.col("before")[lane] for lane in lanes]
+    # Known not to be null, the fingerprint is not computed again by a filter below the join.
+    fingerprint = or_zero(_fingerprint(votes, F.col("size")))
     return (
         tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
         .select(*_TILE, words)
         .select(*_TILE, before.alias("before"))
         .groupBy(*_TILE)
-        .agg(F.sort_array(F.collect_list("before"))["votes"].alias("sums"))
+        .agg(F.sort_array(F.collect_list("before")).alias("sums"))
         # There is a row per power of two, and ``MAX_ITEM_WORDS`` sizes in all.
         .join(F.broadcast(sizes), "stride")
         .select("*", F.posexplode(F.slice("sums", 1, F.col("stride"))).alias("start", "before"))
         .withColumn("size", F.explode("sizes"))
         .where(F.col("start") + F.col("size") < F.size("sums"))
         .withColumn("after", F.col("sums")[F.col("start") + F.col("size")])
-        .select(*_TILE, "start", "size", _fingerprint(votes, F.col("size")).alias("fingerprint"))
+        .select(*_TILE, "start", "size", fingerprint.alias("fingerprint"))
     )
 
 
