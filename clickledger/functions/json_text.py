@@ -2,6 +2,8 @@
 
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,29 +17,41 @@ _TIME = r"\A\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d(\.\d++)?+\z"
 _LENGTH_TO_MILLISECONDS = len("yyyy-MM-dd HH:mm:ss.SSS")
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 _NUMBER_TOKEN = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_RESPELLED = r'\A(?:-?+\d++\.\d++(?:E-?+\d++)?+|0|"?+-?+Infinity"?+)\z'
 _ESCAPED_NAME = r"\w*+(?:\\u\w++)++"
 
 # Random, so that no message can contain it.
 _END_MARK = secrets.token_hex(8)
 
 
-def parse_object(text: Column, fields: Iterable[str] | None = None) -> Column:
+def parse_object(
+    text: Column, fields: Iterable[str] | None = None, verbatim: Sequence[str] = ()
+) -> Column:
     """A generator of one value: the JSON object ``text``, or null if it is anything else.
 
     The object becomes a struct of ``fields``, or a map without them; all values are text.
     ``from_json`` ignores whatever follows the first value, so the text is read as the head of an
     array that must end with a mark of ours. Being a generator keeps the optimizer from copying
     the parse into each filter on its fields, so a message is parsed once.
+
+    Spark's reader respells numbers: ``1.50`` as "1.5" and ``0.0001`` as "1.0E-4". The rare message
+    in which that may have hit one of the ``verbatim`` fields is read again with those quoted.
     """
     as_map = MapType(STRING, STRING)
     shape = as_map if fields is None else schema_of(**dict.fromkeys([*fields, "_end"], STRING))
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
-    values = F.from_json(wrapped, ArrayType(shape), _STRICT_SYNTAX)
+
+    def read(earlier: Column, again: Column) -> Column:
+        respelled = (F.get(earlier, 0)[name].rlike(_RESPELLED) for name in verbatim)
+        source = F.when(again, _quote_numbers(text, verbatim)).otherwise(text)
+        wrapped = F.concat(F.lit("["), source, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+        values = F.from_json(wrapped, ArrayType(shape), _STRICT_SYNTAX)
+        return F.when(reduce(or_, respelled, ~again), values).otherwise(earlier)
 
     def head(array: Column) -> Column:
-        return F.when(F.get(array, 1)["_end"] == _END_MARK, F.get(array, 0))
+        return F.array(F.when(F.get(array, 1)["_end"] == _END_MARK, F.get(array, 0)))
 
-    return F.explode(F.transform(F.array(values), head))
+    unread = F.lit(None).cast(ArrayType(shape))
+    return F.explode(F.aggregate(F.lit([False, True]), unread, read, head))
 
 
 def may_have_field(text: Column, name: str) -> Column:
@@ -45,18 +59,6 @@ def may_have_field(text: Column, name: str) -> Column:
     return text.contains(f'"{name}"') | text.contains("\\u00")
 
 
-def quote_numbers(text: Column, names: Sequence[str]) -> Column:
-    """JSON ``text`` with quotes around each number that is the value of one of the keys ``names``.
-
-    Spark's reader would respell such a number: ``1.50`` as "1.5" and ``0.0001`` as "1.0E-4".
-    Within a string the quote that ends a key would be escaped, so strings stay as they are.
-    """
-    if not names:
-        return text
-    key = rf'"(?:{"|".join(names)}|{_ESCAPED_NAME})"\s*+:\s*+'
-    return F.regexp_replace(text, f"({key})({_NUMBER_TOKEN})", '$1"$2"')
-
-
 def convert(text: Column, kind: DataType, time_separator: str) -> Column:
     """The text of a JSON value as ``kind``, or null if it cannot be one.
 
@@ -84,9 +86,9 @@ def with_json_fields(
     """
     parsed = F.col("_parsed")
     typed = {name: convert(parsed[name], kind, time_separator) for name, kind in fields.items()}
-    text = quote_numbers(F.col(column), [name for name, kind in fields.items() if kind == STRING])
+    texts = [name for name, kind in fields.items() if kind == STRING]
     return (
-        rows.withColumn("_parsed", parse_object(text, fields))
+        rows.withColumn("_parsed", parse_object(F.col(column), fields, texts))
         .withColumns({"is_object": parsed.isNotNull(), **typed})
         .drop("_parsed")
     )
@@ -126,3 +128,12 @@ def to_json_object(fields: tuple[str, ...], time_format: str) -> Column:
     """``fields`` as one JSON object, with nulls spelled out and times in UTC."""
     options = {"ignoreNullFields": "false", "timestampFormat": time_format, "timeZone": "UTC"}
     return F.to_json(F.struct(*fields), options)
+
+
+def _quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """JSON ``text`` with quotes around each number that is the value of one of the keys ``names``.
+
+    Within a string the quote that ends a key would be escaped, so strings stay as they are.
+    """
+    key = "|".join([*names, _ESCAPED_NAME])
+    return F.regexp_replace(text, rf'("(?:{key})"\s*+:\s*+)({_NUMBER_TOKEN})', '$1"$2"')

@@ -47,7 +47,7 @@ def test_only_single_json_objects_give_a_row(spark):
             "product_name",
             {'" Mug "': " Mug ", '""': "", r'"caf\u00e9\t\""': 'café\t"', "null": None}
             | {"42": "42", "9" * 25: "9" * 25, "2.25": "2.25", "true": "true"}
-            | {number: number for number in ("1.50", "12345678.5", "0.0001", "-0", "1E+2")}
+            | {number: number for number in ("1.50", "12345678.5", "0.0001", "-0", "1E+2", "1e999")}
             | {r'"\"product_name\": 1.50"': '"product_name": 1.50'},
         ),
         (
