@@ -28,14 +28,16 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_small(written: DataFrame, values_per_row: Column | None = None) -> DataFrame:
-    """Measure a ``written`` table, and mark it for broadcast if it is within the bound.
-
-    A larger one is left to a shuffle join. Tables with arrays must say how many values a row has.
-    """
+def is_small(written: DataFrame, values_per_row: Column | None = None) -> bool:
+    """Whether a ``written`` table may be broadcast. Rows that vary must state their size."""
     per_row = F.lit(len(written.columns)) if values_per_row is None else values_per_row
     (values,) = written.agg(F.sum(per_row)).first()
-    return F.broadcast(written) if (values or 0) <= MAX_BROADCAST_VALUES else written
+    return (values or 0) <= MAX_BROADCAST_VALUES
+
+
+def broadcast_if_small(written: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+    """Mark a ``written`` table for broadcast if it ``is_small``, or leave it to a shuffle join."""
+    return F.broadcast(written) if is_small(written, values_per_row) else written
 
 
 def constant(value: object, data_type: str) -> Column:

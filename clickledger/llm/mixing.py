@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickledger.llm.frames import constant, identified, own_columns, settle
+from clickledger.llm.frames import constant, identified, is_small, own_columns, settle
 from clickledger.operators.ordered import scan, sum_before
 from clickledger.operators.skew import join_lookup
 from clickledger.session import release
@@ -61,41 +61,30 @@ def mixture_schedule(
     row. Ordering by ``progress`` interleaves the sources so that every stretch has the weights. A
     source misses its quota by at most half of a document.
     """
-    count = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
-    n_tokens = F.greatest(count.cast("long"), F.lit(0)).alias("n_tokens")
-    sized = settle(identified(docs).select("doc_id", "source", n_tokens))
-    totals = settle(sized.groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
-    quotas = source_weights(totals, recipe)
-
-    # Wrapped in a struct, the null source joins like any other.
-    key = F.struct("source").alias("key")
-    dealt = join_lookup(sized.select("*", key), quotas.select("*", key).drop("source"), "key")
-    seed, blocks = F.lit(recipe.seed), F.ceil(F.col("tokens") / recipe.block_tokens)
-    last_epoch = F.expr("int((quota - 1) div tokens)")
-    offered = settle(
-        dealt.where("quota > 0")
-        .withColumn("block", F.pmod(F.xxhash64(seed, "doc_id"), blocks))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .drop("key")
-    )
-    release(sized, totals)
-    order = ["epoch", F.xxhash64(seed, "source", "epoch", "block"), "block"]
-    order += [F.xxhash64(seed, "epoch", "doc_id"), "doc_id"]
-    queued = scan(offered, ["source"], order, before=sum_before("n_tokens")).fillna(0, "before")
-    in_whole_epoch = (F.col("epoch") + 1) * F.col("tokens") <= F.col("quota")
-    mostly_fits = 2 * F.col("before") + F.col("n_tokens") <= 2 * F.col("quota")
     progress = (F.col("before") / F.col("quota")).alias("progress")
-    return queued.where(in_whole_epoch | mostly_fits).select(
+    return _uses(identified(docs), recipe, tokens).select(
         "doc_id", "source", "n_tokens", "epoch", "block", "weight", "exponent", progress
     )
 
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
-    """Each document, with all its columns, as many times as the schedule uses it."""
-    docs = identified(docs)
-    uses = mixture_schedule(docs, recipe, tokens).select(F.col("doc_id").alias("used"))
-    uses = settle(uses)
-    return docs.join(uses, docs["doc_id"] == uses["used"]).select(*own_columns(docs))
+    """Each document, with all its columns, as many times as the schedule uses it.
+
+    A source's uses are the beginning of an order that hashes define. The texts therefore only
+    meet the last position of their source, and are not shuffled unless the sources are very many.
+    """
+    docs, position = identified(docs), F.struct(*_order(recipe))
+    cuts = _uses(docs, recipe, tokens).groupBy(_source_key(), "tokens")
+    cuts = settle(cuts.agg(F.max(position).alias("last")))
+    rows = docs.select(F.struct(*own_columns(docs)).alias("row"), "doc_id", "source", _source_key())
+    width = F.coalesce(F.octet_length("key.source"), F.lit(0)) / 8 + 8
+    few = is_small(cuts, width)
+    met = rows.join(F.broadcast(cuts), "key") if few else join_lookup(rows, cuts, "key")
+    return (
+        met.withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
+        .where(position <= F.col("last"))
+        .select("row.*")
+    )
 
 
 def source_weights(totals: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -123,6 +112,41 @@ def source_weights(totals: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return totals.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
 
 
+def _source_key() -> Column:
+    """Wrapped in a struct, the null source joins like any other."""
+    return F.struct("source").alias("key")
+
+
+def _block(recipe: Recipe) -> Column:
+    blocks = F.ceil(F.col("tokens") / recipe.block_tokens)
+    return F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id"), blocks)
+
+
+def _order(recipe: Recipe) -> list[Column]:
+    """Epoch by epoch, with the blocks and the documents in each block permuted anew."""
+    seed, block = F.lit(recipe.seed), _block(recipe)
+    blocks_permuted = F.xxhash64(seed, "source", "epoch", block)
+    documents_permuted = F.xxhash64(seed, "epoch", "doc_id")
+    return [F.col("epoch"), blocks_permuted, block, documents_permuted, F.col("doc_id")]
+
+
+def _uses(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    """The documents of each epoch that fit their source's quota, and the tokens ``before`` each."""
+    count = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
+    n_tokens = F.greatest(count.cast("long"), F.lit(0)).alias("n_tokens")
+    sized = settle(docs.select("doc_id", "source", n_tokens))
+    totals = settle(sized.groupBy(_source_key()).agg(F.sum("n_tokens").alias("tokens")))
+    dealt = join_lookup(sized.select("*", _source_key()), source_weights(totals, recipe), "key")
+    epochs = F.sequence(F.lit(0), F.expr("int((quota - 1) div tokens)"))
+    offered = settle(dealt.where("quota > 0").withColumn("epoch", F.explode(epochs)).drop("key"))
+    release(sized, totals)
+    queued = scan(offered, ["source"], _order(recipe), before=sum_before("n_tokens"))
+    in_whole_epoch = (F.col("epoch") + 1) * F.col("tokens") <= F.col("quota")
+    mostly_fits = 2 * F.col("before") + F.col("n_tokens") <= 2 * F.col("quota")
+    used = queued.fillna(0, "before").where(in_whole_epoch | mostly_fits)
+    return used.withColumn("block", _block(recipe))
+
+
 def _least_exponent(totals: DataFrame, is_high_enough: Callable[[Row], bool]) -> float:
     """Bisect between 0 and 1. Entropy and repetition both fall as the exponent rises."""
     low, high, intervals = 0.0, 1.0, 2**HALVINGS_PER_PASS

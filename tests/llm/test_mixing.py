@@ -46,7 +46,7 @@ def test_a_budget_beyond_the_limit_is_refused(spark):
         weights(spark, Recipe(budget=5_000_000, max_epochs=4))
 
 
-def test_quotas_are_filled_epoch_by_epoch_in_permuted_blocks(spark, eager_splitting):
+def test_quotas_are_filled_epoch_by_epoch_in_permuted_blocks(spark, as_if_large):
     sources = [*["hot"] * 8, None, "b"]
     rows = [(n, sources[n % 10], "x" * (5 + n % 11)) for n in range(900)]
     docs, recipe = table(spark, rows, DOCS), Recipe(target_entropy=0.97, block_tokens=100)
@@ -65,6 +65,7 @@ def test_quotas_are_filled_epoch_by_epoch_in_permuted_blocks(spark, eager_splitt
     assert sorted(first) == sorted(second) and first != second
     again = mixture_schedule(docs.repartition(3), recipe, F.length("text"))
     assert tuples(again, "doc_id", "progress") == tuples(schedule, "doc_id", "progress")
+    assert tuples(mix(docs, recipe, F.length("text")), "doc_id") == tuples(schedule, "doc_id")
 
 
 def test_odd_rows_of_one_source_are_each_used_once(spark):
