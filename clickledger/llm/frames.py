@@ -11,21 +11,25 @@ from clickledger.session import materialize, shuffle_partitions
 # A join side is broadcast only while it holds no more fixed-width values than this.
 MAX_BROADCAST_VALUES = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # After a lost executor the written table is read again, so nothing needs its shuffles.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on in small portions, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows``, and let Spark drop the shuffles that led to them at once.
-
-    After a lost executor the written table is read again, so nothing needs those shuffles.
-    """
+    """Materialize ``rows`` in little memory, and drop the shuffles that led to them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def is_small(written: DataFrame, values_per_row: Column | None = None) -> bool:
