@@ -151,8 +151,10 @@ def calibrate(scored: DataFrame) -> float:
 
 
 def _grow_forest(labelled: DataFrame, rules: QualityRules) -> IsolationForest:
-    ticket = F.xxhash64("doc_id", F.lit(rules.seed))
-    drawn = labelled.select(ticket.alias("ticket"), F.array(*features()).alias("features"))
+    ticket = F.pmod(F.xxhash64("doc_id", F.lit(rules.seed)), F.lit(labelled.count() + 1))
+    drawn = labelled.where(ticket < rules.training_rows).select(
+        ticket.alias("ticket"), F.array(*features()).alias("features")
+    )
     rows = drawn.orderBy("ticket", "features").limit(rules.training_rows).collect()
     sample = np.array([row.features for row in rows]).reshape(-1, len(features()))
     return IsolationForest.grow(sample, rules.trees, rules.rows_per_tree, rules.seed)
