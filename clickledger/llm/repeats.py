@@ -46,8 +46,8 @@ from clickledger.session import release, shuffle_partitions
 
 SEGMENTS_PER_BUCKET = 2**13
 
-# The suffixes of a seed that so many documents hold are too many for one bucket.
-HOT_SEED_DOCUMENTS = 2**14
+# A seed that so many documents hold would take up too much of one bucket.
+HOT_SEED_DOCUMENTS = SEGMENTS_PER_BUCKET // 4
 
 # Seeds are searched in blocks of so many suffixes; a position in a block fits in these bits.
 _BLOCK = 2**15
