@@ -36,6 +36,7 @@ from clickledger.operators.graphs import connected_components
 from clickledger.operators.skew import HotKeys, join_lookup
 from clickledger.session import release
 
+# Subsets are pairs. Above a threshold of one half, different sets that link always share one.
 SUBSET_SIZE = 2
 
 # Sets of this size and more always scan lists, which bounds the table of costs.
@@ -44,6 +45,10 @@ ALWAYS_LARGE = 4096
 # Lists are scanned to the end once that takes no more steps per entry than this.
 STEPS_PER_ENTRY = 4
 
+# Each shared shingle of a set flips one bit of these longs. Two sets differ in at least as many
+# shingles as bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -138,9 +143,7 @@ def size_boundary(prefixed: DataFrame) -> int:
     doubling of its length, since pivots thin a long list out before it is read.
     """
     length = F.size("prefix").cast("long")
-    scanning = F.aggregate(
-        "prefix", length, lambda cost, token: cost + F.shiftright(token, HASH_BITS)
-    )
+    scanning = length + _ranks("prefix")
     by_size = sorted(
         prefixed.where(F.col("size") < ALWAYS_LARGE)
         .groupBy("size")
@@ -186,7 +189,8 @@ def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     A set is ``probing`` for partners up to its own size and ``indexed`` for larger ones, which
     takes a shorter prefix. A pair needs ``SUBSET_SIZE`` ``hits``. ``reach`` is the greatest size
-    of a partner for which the shingles from the signature on can still be enough.
+    of a partner for which the shingles from the signature on can still be enough. Two sets that
+    link differ in no more shared shingles than they have ``leeway`` together.
     """
     part, whole = similarity.ratio
     size, n_shared = F.col("size"), F.size("shared").cast("long")
@@ -202,7 +206,9 @@ def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
             signature.alias("signature"),
             "doc_id",
             "size",
-            (size - n_shared).alias("unshared"),
+            "commonness",
+            *_BITMAP,
+            (size * ((whole - part) / (whole + part)) - (size - n_shared) + 1e-6).alias("leeway"),
             F.expr(f"overlap * {whole + part} div {part} - size").alias("reach"),
             (last < prefix_length(2 * part, whole + part)).alias("indexed"),
             probing.alias("probing"),
@@ -211,7 +217,8 @@ def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     prefixed = sets.withColumn("prefix", F.slice("shared", 1, prefix_length(part, whole)))
     boundary = size_boundary(prefixed)
-    singles = prefixed.select("*", F.posexplode("prefix").alias("first", "token"))
+    described = prefixed.withColumns(_bitmap()).withColumn("commonness", _ranks("shared") / size)
+    singles = described.select("*", F.posexplode("prefix").alias("first", "token"))
     pairs = singles.where(size < boundary).select(
         "*", F.posexplode("prefix").alias("second", "other")
     )
@@ -223,9 +230,26 @@ def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(subsets.union(listed).where("indexed OR probing"))
 
 
+def _ranks(tokens: str) -> Column:
+    """The sum of the binary logarithms of how many documents hold each of some tokens."""
+    zero = F.lit(0).cast("long")
+    return F.aggregate(tokens, zero, lambda total, token: total + F.shiftright(token, HASH_BITS))
+
+
+def _bitmap() -> dict[str, Column]:
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def flipped(number: int) -> Column:
+        own = F.filter("shared", lambda token: F.shiftright(token, 6) % len(_BITMAP) == number)
+        masks = F.transform(own, lambda t: F.call_function("shiftleft", one, (t % 64).cast("int")))
+        return F.aggregate(masks, zero, lambda bits, mask: bits.bitwiseXOR(mask))
+
+    return {name: flipped(number) for number, name in enumerate(_BITMAP)}
+
+
 def _pairs_with_pivots(entries: DataFrame, hot: HotKeys, attempt: int) -> DataFrame:
     """Pair each entry with one set of its list: first the most typical, later any."""
-    preference = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.col("unshared")
+    preference = F.xxhash64("doc_id", F.lit(attempt)) if attempt else -F.col("commonness")
     pivot = F.struct(
         preference.alias("preference"),
         F.col("doc_id").alias("partner_id"),
@@ -242,23 +266,31 @@ def _pairs_across_components(entries: DataFrame, hot: HotKeys) -> DataFrame:
     """All candidates whose two sets are not connected yet.
 
     A probe first meets each component of its list as a whole, and then only the members of those
-    that it does not belong to.
+    that it could link with. Sizes and bitmaps turn most others down before a row is made for them.
     """
+    traits = ("component", "size", "reach", "leeway", *_BITMAP)
     indexed = entries.where("indexed").select(
         "signature",
-        F.col("component").alias("partner_component"),
         F.col("doc_id").alias("partner_id"),
-        F.col("size").alias("partner_size"),
-        F.col("reach").alias("partner_reach"),
+        *(F.col(name).alias(f"partner_{name}") for name in traits),
     )
     cells = indexed.groupBy("signature", "partner_component").agg(
-        F.min("partner_size").alias("partner_size"), F.max("partner_reach").alias("partner_reach")
+        F.min("partner_size").alias("partner_size"),
+        *(F.max(name).alias(name) for name in ("partner_reach", "partner_leeway")),
+        *(F.bit_and(f"partner_{name}").alias(f"all_{name}") for name in _BITMAP),
+        *(F.bit_or(f"partner_{name}").alias(f"any_{name}") for name in _BITMAP),
     )
-    visits = hot.join(entries.where("probing"), cells).where(_may_link())
-    visits = visits.drop("partner_size", "partner_reach")
+    visits = hot.join(entries.where("probing"), cells).where(_may_link() & _is_near("all", "any"))
+    visits = visits.select(*entries.columns, "partner_component")
     met = join_lookup(indexed, visits, "signature", "partner_component")
-    partner_is_lesser = F.expr("(partner_size, partner_id) < (size, doc_id)")
-    return _with_enough_hits(met.where(_may_link() & partner_is_lesser))
+    is_lesser = F.expr("partner_size < size OR partner_size = size AND partner_id < doc_id")
+    return _with_enough_hits(met.where(is_lesser & _may_link() & _is_near("partner", "partner")))
+
+
+def _is_near(set_by_all: str, set_by_any: str) -> Column:
+    """Whether few enough bits of an entry's bitmap differ from those of all of some partners."""
+    differing = (f"bit_count(~{b} & {set_by_all}_{b} | {b} & ~{set_by_any}_{b})" for b in _BITMAP)
+    return F.expr(f"{' + '.join(differing)} <= leeway + partner_leeway")
 
 
 def _may_link() -> Column:

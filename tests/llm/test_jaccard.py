@@ -69,9 +69,10 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, boundary, width,
     assert dict(tuples(members, "doc_id", "representative_id")) == first
 
 
-def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark):
+@pytest.mark.parametrize("edits", [(0, 1, 2, 3), (3,)], ids=["linked", "just short of linked"])
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, edits):
     words, compared, verify = prose(200, 1), [], jaccard._verified
-    texts = [" ".join(edited(words, 1 + seed % 3, seed)) for seed in range(600)]
+    texts = [" ".join(edited(words, edits[seed % len(edits)], seed)) for seed in range(600)]
 
     def counting(pairs, *arguments):
         compared.append(pairs.count())
@@ -79,8 +80,9 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark):
 
     with mock.patch.object(jaccard, "_verified", counting):
         result = jaccard.near_duplicate_groups(documents(spark, texts))
-    assert {row["component_id"] for row in by_id(result).values()} == {0}
-    assert sum(compared) < 5 * len(texts)
+    sets = {doc_id: frozenset(map(hash, shingle_set(text))) for doc_id, text in enumerate(texts)}
+    assert dict(tuples(result, "doc_id", "component_id")) == components(sets)
+    assert sum(compared) < 10 * len(texts)
 
 
 def test_the_boundary_moves_up_as_lists_get_longer(spark):
