@@ -8,7 +8,8 @@ weight, where a shingle weighs less the more items have it.
 
 Windows are formed in overlapping tiles of a document. A tile is skipped only if all benchmark
 shingles in it, of whatever items, weigh too little for any window to pass. That cannot change the
-result, and it leaves a clean document with one lookup per word.
+result, and it leaves a clean document with one lookup per word. A document with fewer words than
+an item is one window as a whole.
 
 Words are runs of letters and digits in lower case. Null texts hold nothing, and items without an id
 or shorter than a shingle are no evidence and are ignored. Repeated items count once. Only the ids
@@ -267,8 +268,9 @@ def _windows(tiles: DataFrame, items: DataFrame) -> DataFrame:
     # One more word gives the sums a place after the last real one.
     words = F.posexplode(F.array_append("words", "")).alias("place", "word")
     votes = [F.col("after")[lane] - F.col("before")[lane] for lane in lanes]
+    length = F.least("size", F.size("sums") - 1 - F.col("start"))
     # Known not to be null, the fingerprint is not computed again by a filter below the join.
-    fingerprint = or_zero(_fingerprint(votes, F.col("size")))
+    fingerprint = or_zero(_fingerprint(votes, length))
     return (
         tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
         .select(*_TILE, words)
@@ -279,8 +281,8 @@ def _windows(tiles: DataFrame, items: DataFrame) -> DataFrame:
         .join(F.broadcast(sizes), "stride")
         .select("*", F.posexplode(F.slice("sums", 1, F.col("stride"))).alias("start", "before"))
         .withColumn("size", F.explode("sizes"))
-        .where(F.col("start") + F.col("size") < F.size("sums"))
-        .withColumn("after", F.col("sums")[F.col("start") + F.col("size")])
+        .where((length == F.col("size")) | F.expr("tile = 0 AND start = 0"))
+        .withColumn("after", F.col("sums")[F.col("start") + length])
         .select(*_TILE, "start", "size", fingerprint.alias("fingerprint"))
     )
 
@@ -296,6 +298,7 @@ def _verified(
         candidates.join(tiles, list(_TILE))
         .withColumn("first_word", first_word)
         .withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
+        .withColumn("size", F.size("words"))
         .select(*window, F.explode(_shingles(F.col("words"), matching)).alias("shingle"))
         .join(broadcast_if_small(weights.drop("stride")), ["part", "shingle"])
         .groupBy("item_id", *window)

@@ -51,7 +51,7 @@ def best_similarities(texts, items):
     for doc_id, words in enumerate(map(words_of, texts)):
         for item_id, wanted in sets.items():
             size = len(words_of(items[item_id]))
-            for start in range(len(words) - size + 1):
+            for start in range(max(len(words) - size, 0) + 1):
                 share = weight(wanted & shingles_of(words[start : start + size])) / weight(wanted)
                 best[doc_id, item_id] = max(best.get((doc_id, item_id), 0), share)
     return {pair: share for pair, share in best.items() if share >= 0.8}
@@ -79,6 +79,29 @@ def test_planted_items_are_found_with_their_exact_similarity(spark, as_if_large)
             assert (window, row["distance"]) == (words_of(ITEMS[row["item_id"]]), 0)
 
 
+def test_a_document_shorter_than_the_item_is_one_window(spark):
+    words = ITEMS[6].split()
+    texts = [*map(" ".join, (words[:-1], words[2:], words[:30] + words[31:], words[:40]))]
+    found = by_id(find_passages(documents(spark, texts), benchmark(spark, ITEMS.items())))
+    similarities = {(doc_id, row["item_id"]): row["similarity"] for doc_id, row in found.items()}
+    assert similarities == pytest.approx(best_similarities(texts, ITEMS))
+    assert {doc_id: row["n_words"] for doc_id, row in found.items()} == {0: 63, 1: 62, 2: 63}
+
+
+def test_items_that_are_cut_off_just_above_the_threshold_are_recalled(spark):
+    items = {n: text(19 + n % 12 * 5, 300 + n) for n in range(120)}
+    texts = []
+    for n, words in enumerate(map(str.split, items.values())):
+        lost = (len(words) - 5) // 5
+        quoted = words[lost:] if n % 2 else words[:-lost]
+        texts.append(" ".join(prose(15, 500 + n) + quoted + prose(15, 700 + n)))
+    expected = {(n, n) for n, body in enumerate(texts) if best_similarities([body], {n: items[n]})}
+    found = find_passages(documents(spark, texts), benchmark(spark, items.items()))
+    pairs = set(tuples(found, "doc_id", "item_id"))
+    assert len(expected) == len(items) and pairs <= expected
+    assert len(pairs) >= 0.9 * len(expected)
+
+
 def test_skipping_tiles_changes_nothing(spark):
     docs, items = documents(spark, planted_texts()), benchmark(spark, ITEMS.items())
     loose = Matching(shingle_words=3, threshold=0.4)
