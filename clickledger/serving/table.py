@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from clickledger.functions.times import DAY_MS, date_of_ms
 from clickledger.schemas import LONG, STRING, ResultSpec
 from clickledger.serving.ranges import TimeRange
-from clickledger.session import cached
+from clickledger.session import cached, overriding
 from clickledger.sources.files import no_rows, read_parquet, stream_parquet
 from clickledger.sources.filesystem import FileSystem
 from clickledger.sources.tables import BATCH, SCHEMA_FILE, Table
@@ -29,6 +29,9 @@ DAY = "serving_date"
 FULL_PIECE_ROWS = 4_000_000
 MAX_SMALL_PIECES = 16
 
+# Even a small batch opens a file for each of its days, which is worth sharing among the cores.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 _MANIFESTS = "_manifests"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -127,8 +130,9 @@ class ServingTable(Table):
 
     def _write(self, rows: DataFrame) -> list[Piece]:
         staged, name = self._staging_path(), f"piece={uuid.uuid4().hex}"
-        # Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
-        rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staged)
+        with overriding(rows.sparkSession, _SMALL_TASKS):
+            # Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
+            rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staged)
         days = (
             self.spark.read.schema(rows.schema)
             .parquet(staged)
