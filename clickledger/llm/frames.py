@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.session import materialize, shuffle_partitions
+from clickledger.session import materialize, overriding, shuffle_partitions
 
 # A join side is broadcast only while it holds no more fixed-width values than this.
 MAX_BROADCAST_VALUES = 1_000_000
@@ -21,15 +21,8 @@ _WHILE_WRITING = {
 
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` in little memory, and drop the shuffles that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_WRITING}
-    try:
-        for name, value in _WHILE_WRITING.items():
-            settings.set(name, value)
+    with overriding(rows.sparkSession, _WHILE_WRITING):
         return materialize(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def is_small(written: DataFrame, values_per_row: Column | None = None) -> bool:
