@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.events import has, is_type, page_of
 from clickledger.functions.numbers import or_zero, sum_or_zero
 from clickledger.operators.graphs import find_hubs, shortest_depths
-from clickledger.operators.keyed import stack, top_per_group
+from clickledger.operators.keyed import shuffled, stack, top_per_group
 from clickledger.operators.linear import solve
 from clickledger.operators.ordered import max_before, place, previous, scan, total
 from clickledger.operators.skew import join_lookup
@@ -98,15 +98,15 @@ def page_importance(events: DataFrame, damping: float = DAMPING) -> DataFrame:
     pages, links = _link_graph(events)
     links = materialize(links)
     outgoing = links.groupBy("src").agg(F.sum("count").alias("outgoing"))
-    edges = join_lookup(links, outgoing, "src").withColumn(
+    edges = join_lookup(links, shuffled(outgoing), "src").withColumn(
         "weight", damping * F.col("count") / F.col("outgoing")
     )
     values = solve(pages.withColumn("constant", F.lit(1.0)), edges, IMPORTANCE_TOLERANCE)
     inbound = links.groupBy(F.col("dst").alias("node")).agg(F.sum("count").alias("inbound"))
     score = F.col("value") / values.agg(F.sum("value")).scalar()
     return (
-        pages.join(values, "node")
-        .join(inbound, "node", "left")
+        pages.join(shuffled(values), "node")
+        .join(shuffled(inbound), "node", "left")
         .select("page", score.alias("score"), or_zero("inbound").alias("inbound_links"))
     )
 
@@ -115,7 +115,7 @@ def page_click_depth(events: DataFrame, home_page: str) -> DataFrame:
     """The fewest links that lead from ``home_page`` to each page; null if none do."""
     pages, links = _link_graph(events)
     depths = shortest_depths(materialize(links), pages.where(F.col("page") == home_page))
-    return pages.join(depths, "node", "left").select("page", "depth")
+    return pages.join(shuffled(depths), "node", "left").select("page", "depth")
 
 
 def page_purchase_probability(events: DataFrame) -> DataFrame:
@@ -137,14 +137,13 @@ def page_purchase_probability(events: DataFrame) -> DataFrame:
     # Value flows against the direction of travel, from the next page to the one before it.
     origins = pages.selectExpr("page AS came_from", "node AS dst", "departures")
     hubs = find_hubs(moves, "came_from", "page")
-    edges = hubs.on("came_from").join(moves.where("came_from <> page"), origins)
-    edges = hubs.on("page").join(edges, pages.selectExpr("page", "node AS src"))
+    edges = hubs.on("came_from").join(moves.where("came_from <> page"), shuffled(origins))
+    edges = hubs.on("page").join(edges, shuffled(pages.selectExpr("page", "node AS src")))
     edges = edges.withColumn("weight", count / F.col("departures"))
     constants = pages.withColumn("constant", F.col("bought") / F.col("departures"))
+    values = solve(constants, edges, PROBABILITY_TOLERANCE)
     probability = F.least("value", F.lit(1.0)).alias("purchase_probability")
-    return pages.join(solve(constants, edges, PROBABILITY_TOLERANCE), "node").select(
-        "page", "visits", probability
-    )
+    return pages.join(shuffled(values), "node").select("page", "visits", probability)
 
 
 def _path_moves(events: DataFrame) -> DataFrame:
@@ -177,7 +176,7 @@ def _link_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = arrivals.where("referrer <> page")
     hubs = find_hubs(links, "referrer", "page")
     for column, end in (("referrer", "src"), ("page", "dst")):
-        links = hubs.on(column).join(links, pages.toDF(column, end))
+        links = hubs.on(column).join(links, shuffled(pages.toDF(column, end)))
     return pages, links.select("src", "dst", "count")
 
 

@@ -7,7 +7,7 @@ collects the neighbours of a node: a hub is only a hot key in an aggregate or a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.keyed import stack
+from clickledger.operators.keyed import shuffled, stack
 from clickledger.operators.skew import HotKeys
 from clickledger.session import materialize, release, supersede
 
@@ -58,7 +58,7 @@ def shortest_depths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         found = reached.where(F.col("depth") == horizon)
         for _ in range(HOPS_PER_PASS):
             found = (
-                hubs.join(steps, found)
+                hubs.join(steps, shuffled(found))
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.min(F.col("depth") + F.col("cost")).alias("depth"))
             )

@@ -50,6 +50,15 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Have the next join to ``lookup``, which has few rows per key, broadcast neither side.
+
+    Spark judges a table by its compressed files, so it takes millions of numbered edges for small.
+    It would gather them in one process to broadcast them, and again in every pass of an iteration.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, matched by column name, with null where a part lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

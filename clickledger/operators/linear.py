@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.keyed import stack
+from clickledger.operators.keyed import shuffled, stack
 from clickledger.operators.skew import HotKeys
 from clickledger.session import materialize, release, supersede
 
@@ -57,7 +57,7 @@ def _propagate(state: DataFrame, steps: DataFrame, hubs: HotKeys, step: int) ->
     """Add the residual of the next iterate, which is ``W`` times that of the last one."""
     history = [name for name in state.columns if name != "node"]
     return (
-        hubs.join(steps, state)
+        hubs.join(steps, shuffled(state))
         .groupBy(F.col("dst").alias("node"))
         .agg(
             *(F.expr(f"max({name}) FILTER (WHERE loop) AS {name}") for name in history),

@@ -6,9 +6,10 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from clickledger.plans import reports
-from tests.support import stored_rows, tuples
+from tests.support import at, event, physical_plan, stored_rows, tuples, write_tables
 
 HOME = "https://shop.example/"
 
@@ -92,3 +93,32 @@ def test_purchase_probability_solves_the_absorbing_chain(spark, data_dir):
     assert [row[:2] for row in found] == list(visits.items())
     expected = np.linalg.solve(equations, bought)
     assert [row[2] for row in found] == pytest.approx(expected, rel=1e-3, abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    "report", [reports.page_importance, reports.page_click_depth, reports.page_purchase_probability]
+)
+def test_pages_and_links_are_not_broadcast_however_small_their_files(
+    spark, tmp_path, monkeypatch, report
+):
+    # A visit that is made up for the test.
+    urls = [None, HOME, f"{HOME}a", f"{HOME}b", HOME, f"{HOME}cart"]
+    rows = [
+        event("page_view", at(second), session_id="s", referrer_url=referrer, page_url=url)
+        for second, (referrer, url) in enumerate(pairwise(urls))
+    ]
+    folder = write_tables(tmp_path, raw_events=[*rows, event("purchase", at(9), session_id="s")])
+    write = DataFrameWriter.parquet
+
+    def run_without_broadcast(result: DataFrame) -> list:
+        # Adaptive execution may still choose a broadcast, so the plan is read after the run.
+        found = result.collect()
+        assert "BroadcastExchange" not in physical_plan(result)
+        return found
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        run_without_broadcast(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    assert len(run_without_broadcast(report(spark, folder))) == 4
