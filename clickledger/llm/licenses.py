@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from clickledger.llm.frames import broadcast_if_small, constant, constant_rows, settle, texts_of
 from clickledger.llm.notices import TEMPLATES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks up the characters that a class lists in one table, but tries its ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # A shorter template is a single gram of its own length.
 GRAM_WORDS = 3

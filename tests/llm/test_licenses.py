@@ -6,7 +6,7 @@ from clickledger.llm import queries
 from clickledger.llm.licenses import find_notices, scan_licenses
 from clickledger.llm.notices import NOTICES, Template
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, text, unruly_documents
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -46,6 +46,20 @@ def test_base_phrases_equal_brute_force(spark, as_if_large):
         assert rows[doc_id]["score"] == bool(rows[doc_id]["n_base"])
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    characters = [*map(chr, range(0x180)), "\u2028", "漢", "😀"]
+    texts = [f"{character}Cc{character}bY{character * 2}end" for character in characters]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    for doc_id, body in enumerate(texts):
+        assert brute_force(body).items() <= rows[doc_id].items(), body
+
+
+def test_texts_are_split_once_and_by_a_class_without_ranges(spark):
+    plan = physical_plan(find_notices(documents(spark, ["cc by"]).repartition(2)))
+    (separators,) = re.findall(r"regexp_extract_all\(.*?\[\^(.*?)\]", plan)
+    assert "-" not in separators
+
+
 def test_neighbouring_diagonals_are_merged_and_their_span_verified(spark):
     words = [f"w{number}" for number in range(20)]
     variants = [
