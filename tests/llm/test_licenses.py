@@ -60,6 +60,39 @@ def test_texts_are_split_once_and_by_a_class_without_ranges(spark):
     assert "-" not in separators
 
 
+def test_places_are_filtered_before_grams_are_formed_and_no_whole_text_is_translated(spark):
+    plan = physical_plan(find_notices(documents(spark, ["cc by"]).repartition(2)))
+    _, before_grams = re.split(r"Generate explode\(\[2,3\]\)", plan)
+    assert "Filter (opens_gram" in before_grams
+    assert "translate(" not in before_grams
+
+
+def test_case_is_ignored_for_a_to_z_only(spark):
+    templates = [Template("made-up", phrase) for phrase in ("Keep it", "École Libre", "ΟΔΟΣ A")]
+    same = ["KEEP IT", "x ÉCOLE LIBRE", "ΟΔΟΣ a"]
+    other = ["\N{KELVIN SIGN}eep it", "keep İt", "x école libre", "οδος a"]
+    found = find_notices(documents(spark, same + other), templates)
+    assert tuples(found, "doc_id", "start", "votes") == [(0, 0, 1), (1, 1, 1), (2, 0, 1)]
+
+
+def test_templates_of_any_width_that_open_alike_vote_once_each(spark):
+    phrases = ["free", "free use", "free use only", "free art only", "É x", "é x"]
+    templates = [Template(phrase, phrase) for phrase in phrases]
+    found = find_notices(documents(spark, ["a Free use only, é x FREE", None, ""]), templates)
+    assert tuples(found, "start", "label", "votes") == [
+        (1, "free", 1),
+        (1, "free use", 1),
+        (1, "free use only", 1),
+        (4, "é x", 1),
+        (6, "free", 1),
+    ]
+
+
+def test_words_are_counted_without_any_template(spark):
+    result = scan_licenses(documents(spark, [None, "", "...", "cc by"]), [])
+    assert tuples(result, "n_words", "labels") == [(0, []), (0, []), (0, []), (2, [])]
+
+
 def test_neighbouring_diagonals_are_merged_and_their_span_verified(spark):
     words = [f"w{number}" for number in range(20)]
     variants = [
