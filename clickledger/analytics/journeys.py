segment_funnel_cube: drop an id's repeats where its rows meet

Symptom: The cube shuffled 121 MB for 65 MB of events.
Evidence: Repeats were dropped by shuffling on id and dimensions together. Each event id moved once for a distinct that removed little (44 MB) and again for the window by id (43 MB), and ids seen in several segments moved again for each grouping (19 MB).
Fix: Rows are shuffled by id and their repeats are dropped within that task, both for redelivered events and for the nine groupings. Users are still made distinct first, and a hot event id skips the window, so neither fills a task.
Effect: at 1 GB of input CPU 259 -> 295 s, shuffle 1.20 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.51 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 155 -> 153 MB; at 6 GB of input CPU 639 -> 630 s, shuffle 7.16 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 3.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 587 -> 206 MB; with hot keys, at 1 GB of input CPU 227 -> 335 s, shuffle 1.20 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.51 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 155 -> 153 MB.

@@ -10,12 +10,17 @@ from clickledger.functions.numbers import sum_or_zero
 from clickledger.functions.times import DAY_MS, utc_date
 from clickledger.operators.keyed import stack
 from clickledger.operators.ordered import place, previous, running_max, scan, total
+from clickledger.operators.skew import HotKeys
 from clickledger.schemas import ADD_TO_CART, PAGE_VIEW, PRODUCT_VIEW, PURCHASE
-from clickledger.session import materialize
+from clickledger.session import materialize, shuffle_partitions
 
 FUNNEL = {"views": PRODUCT_VIEW, "cart_adds": ADD_TO_CART, "purchases": PURCHASE}
 DEVICE_DIMENSIONS = ("device_type", "os", "browser")
 DIMENSIONS = (*DEVICE_DIMENSIONS, "location")
+DEVICE_GROUPINGS = {
+    ",".join(mix) or "all": mix for n in range(4) for mix in combinations(DEVICE_DIMENSIONS, n)
+}
+GROUPINGS = DEVICE_GROUPINGS | {"location": ("location",)}
 ATTRIBUTION_DAYS = 7
 
 
@@ -62,25 +67,14 @@ def segment_funnel_cube(events: DataFrame) -> DataFrame:
     does. Such ids, nearly all event ids among them, are reduced to counts before the rows are
     repeated for the nine groupings. Only the others go through by name.
     """
-    groupings = [c for size in range(4) for c in combinations(DEVICE_DIMENSIONS, size)]
-    groupings.append(("location",))
-    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
-
     revenue = events.groupBy(*DIMENSIONS).agg(F.sum(amount_spent()).alias("revenue"))
-    counted = ("figure", "member")
-    rolled_up = (
-        stack(_counted_members(events), revenue)
-        .groupingSets([[*grouping, *counted] for grouping in groupings], *DIMENSIONS, *counted)
-        .agg(
-            F.when(grouped_by == "", "all").otherwise(grouped_by).alias("grouped_by"),
-            F.sum("members").alias("members"),
-            F.sum("revenue").alias("revenue"),
-        )
+    rolled_up = stack(
+        _members_by_grouping(_counted_members(events)),
+        _for_each_grouping(revenue, F.lit(list(GROUPINGS))),
     )
-    members = F.when(has("member"), 1).otherwise(F.col("members"))
     return rolled_up.groupBy("grouped_by", *DIMENSIONS).agg(
         *(
-            sum_or_zero(F.when(F.col("figure") == number, members)).alias(name)
+            sum_or_zero(F.when(F.col("figure") == number, F.col("members"))).alias(name)
             for number, name in enumerate(["users", *FUNNEL])
         ),
         sum_or_zero("revenue").alias("revenue"),
@@ -148,20 +142,65 @@ def referrer_attribution(
 
 
 def _counted_members(events: DataFrame) -> DataFrame:
-    """Per combination of dimensions and ``figure``, how many distinct ``members`` it has.
+    """Rows that tell, per combination of dimensions and ``figure``, which members it has.
+
+    Figure 0 counts users and the others the funnel's events. A member that occurs under just one
+    combination adds 1 to ``members``. Any other has its id in ``member``, maybe on several rows.
 
-    Figure 0 counts users and the others the funnel's events. A member that also occurs under
-    another combination gets a row of its own, with its id in ``member``.
+    Event ids seldom repeat, so a distinct would only shuffle them all once more. One that is too
+    frequent for a single task skips the window and goes on by name.
     """
-    event_ids = (F.when(is_type(kind), F.col("event_id")) for kind in FUNNEL.values())
-    ids = F.array("user_id", *event_ids)
-    # After the distinct, even the busiest member has just one row per combination.
-    is_widespread = F.count("*").over(Window.partitionBy("member", "figure")) > 1
+    step = F.coalesce(*(F.when(is_type(kind), n) for n, kind in enumerate(FUNNEL.values(), 1)))
+
+    def ids(name: str, figure: Column) -> DataFrame:
+        named = events.select(*DIMENSIONS, figure.alias("figure"), F.col(name).alias("member"))
+        return named.where(has("figure", "member"))
+
+    # After the distinct, even the busiest user has just one row per combination.
+    users = ids("user_id", F.lit(0)).distinct()
+    steps = ids("event_id", step)
+    is_hot = HotKeys.of(steps, "member").is_hot()
+
+    # Rows of one combination tie, so a member has another one if any row sorts before or after.
+    copies = Window.partitionBy("member", "figure").orderBy(*DIMENSIONS)
+    is_widespread = (F.rank().over(copies) > 1) | (F.cume_dist().over(copies) < 1)
+    compared = stack(users, steps.where(~is_hot)).select(
+        *DIMENSIONS,
+        "figure",
+        (F.row_number().over(copies) == 1).cast("long").alias("members"),
+        F.when(is_widespread, F.col("member")).alias("member"),
+    )
+    return stack(compared, steps.where(is_hot))
+
+
+def _members_by_grouping(counted: DataFrame) -> DataFrame:
+    """Rows whose ``members`` add up to the distinct count of a ``figure`` in each group.
+
+    A member's rows, one per device and per location, meet in one task before they are repeated
+    for the groupings, so no repeat is shuffled. Rows without a name are spread by a salt.
+    """
+    finest = [[*DEVICE_DIMENSIONS, "figure", "member"], ["location", "figure", "member"]]
+    by_device = F.lit(list(DEVICE_GROUPINGS))
+    groupings = F.when(F.col("by_location"), F.lit(["location"])).otherwise(by_device)
+    in_group = Window.partitionBy("member", "salt", "figure", "grouped_by", *DIMENSIONS)
+    once = (F.row_number().over(in_group.orderBy("member")) == 1).cast("long")
     return (
-        events.select(*DIMENSIONS, F.posexplode(ids).alias("figure", "member"))
-        .where(has("member"))
-        .distinct()
-        .withColumn("member", F.when(is_widespread, F.col("member")))
-        .groupBy(*DIMENSIONS, "figure", "member")
-        .agg(F.count("*").alias("members"))
+        counted.groupingSets(finest, *DIMENSIONS, "figure", "member")
+        .agg((F.grouping("location") == 0).alias("by_location"), F.sum("members").alias("members"))
+        .withColumn("salt", F.when(F.isnull("member"), F.hash(*DIMENSIONS)))
+        # Without a number, Spark would merge the partitions by their size before the repeats.
+        .repartition(shuffle_partitions(counted.sparkSession), "member", "salt")
+        .transform(_for_each_grouping, groupings)
+        .withColumn("members", F.when(has("member"), once).otherwise(F.col("members")))
     )
+
+
+def _for_each_grouping(rows: DataFrame, groupings: Column) -> DataFrame:
+    """Each row once per name in ``groupings``, with null in the dimensions outside of it."""
+
+    def if_grouped(dimension: str) -> Column:
+        having_it = [name for name, grouping in GROUPINGS.items() if dimension in grouping]
+        return F.when(F.col("grouped_by").isin(having_it), F.col(dimension))
+
+    repeated = rows.withColumn("grouped_by", F.explode(groupings))
+    return repeated.withColumns({dimension: if_grouped(dimension) for dimension in DIMENSIONS})
