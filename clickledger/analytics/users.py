user_lifetime_value: shuffle each session and order id once

Symptom: The user profiles shuffled 71 MB for 65 MB of events.
Evidence: Three distinct counts in one aggregate made Spark copy every row for each of them. The 201,105 rows (20 MB) of the first shuffle became 668,570 rows (36 MB) in a second, before a third gathered them by user.
Fix: Days, sessions, orders and categories are each reduced on their own columns, then stacked and counted in one aggregate by user, which also replaces the join to the favorites. A busy user's ids stay spread over all tasks.
Effect: at 1 GB of input CPU 345 -> 212 s, shuffle 0.77 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.28 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 176 -> 201 MB; at 6 GB of input CPU 794 -> 626 s, shuffle 4.91 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.70 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 338 -> 333 s, shuffle 0.77 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 176 -> 201 MB.

@@ -63,39 +63,40 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def user_lifetime_value(events: DataFrame) -> DataFrame:
-    """Each user's time span, active days, sessions, orders, spending and favorite category."""
+    """Each user's time span, active days, sessions, orders, spending and favorite category.
+
+    Days, sessions, orders and categories are reduced apart, as several distinct counts in one
+    aggregate would copy every row for each of them. An id is thus shuffled once and then only
+    counted, and no task has to hold all ids of a busy user.
+    """
     known = events.where(has("user_id"))
-    profiles = (
-        known.groupBy(
-            "user_id",
-            "session_id",
-            utc_date("event_timestamp").alias("day"),
-            F.when(is_type(PURCHASE), F.col("order_id")).alias("order_id"),
-        )
-        .agg(
-            F.min("event_timestamp").alias("first_seen"),
-            F.max("event_timestamp").alias("last_seen"),
-            F.sum(amount_spent()).alias("spent"),
-        )
-        .groupBy("user_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.count_distinct("day").alias("active_days"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.count_distinct("order_id").alias("order_count"),
-            sum_or_zero("spent").alias("total_spent"),
-        )
+    bought = known.where(is_type(PURCHASE))
+    days = known.groupBy("user_id", utc_date("event_timestamp").alias("day")).agg(
+        F.min("event_timestamp").alias("first_seen"),
+        F.max("event_timestamp").alias("last_seen"),
+        F.sum(amount_spent()).alias("spent"),
+    )
+    sessions = known.where(has("session_id")).select("user_id", "session_id").distinct()
+    orders = bought.where(has("order_id")).select("user_id", "order_id").distinct()
+    categories = (
+        bought.where(has("product_category")).groupBy("user_id", "product_category").count()
     )
     most_then_least = F.struct(-F.col("count"), "product_category")
-    favorites = (
-        known.where(is_type(PURCHASE) & has("product_category"))
-        .groupBy("user_id", "product_category")
-        .count()
-        .groupBy("user_id")
-        .agg(F.min_by("product_category", most_then_least).alias("favorite_category"))
+    parts = stack(
+        days,
+        sessions.select("user_id", F.lit(True).alias("is_session")),
+        orders.select("user_id", F.lit(True).alias("is_order")),
+        categories.select("user_id", most_then_least.alias("standing")),
+    )
+    return parts.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("day").alias("active_days"),
+        F.count_if("is_session").alias("sessions"),
+        F.count_if("is_order").alias("order_count"),
+        sum_or_zero("spent").alias("total_spent"),
+        F.min("standing")["product_category"].alias("favorite_category"),
     )
-    return profiles.join(favorites, "user_id", "left")
 
 
 def identity_groups(events: DataFrame) -> DataFrame:

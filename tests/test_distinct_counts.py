@@ -65,3 +65,27 @@ def test_the_cube_counts_null_empty_repeated_and_shared_ids(report):
     rows += [event("product_view", at(), event_id="moved", location=town) for town in "aabbc"]
     rows += [event(None, None, device_type="nobody's", location="nowhere")]
     report(reports.segment_funnel_cube, rows)
+
+
+def test_lifetime_value_shuffles_the_ids_of_a_busy_user_once_and_then_only_counts(report):
+    sales = [
+        event("purchase", at(), user_id="u", session_id=f"s{n}", order_id=f"o{n}")
+        for n in range(250)
+    ]
+    *parts, by_user = shuffled_rows(report(reports.user_lifetime_value, sales * 2))
+    days, sessions, orders = 1, len(sales), len(sales)
+    assert sum(parts) == days + sessions + orders
+    assert by_user < len(sales) / 10
+
+
+def test_lifetime_value_counts_null_empty_and_repeated_values(report):
+    kinds, values = ("purchase", "Purchase", None), (None, "", "a")
+    rows = [
+        event(kind, time, user_id=user, session_id=name, order_id=name, product_category=name)
+        for kind, time, user, name in product(kinds, (None, at(), at(days=1)), values, values)
+    ]
+    rows += [event("purchase", None, user_id="no order", total_amount=-2.5)] * 2
+    rows += [event("purchase", at(), user_id="tie", product_category=name) for name in "Abbéé"]
+    rows += [event("product_view", at(), user_id="looks", product_category="a", total_amount=1.0)]
+    rows += [event(None, None, user_id="nothing known")]
+    report(reports.user_lifetime_value, rows)
